@@ -25,8 +25,15 @@ from paytally.functions import ascii_lower
 from paytally.sources.schemas import LEADERBOARD, LEADERBOARD_COLUMNS, RETIRED_LEADERBOARD_COLUMNS
 from paytally.settings import DEFAULT_AS_OF
 
-_ZERO_AMOUNT = F.lit(0).cast(DecimalType(20, 6))
-_ZERO_COUNT = F.lit(0).cast(LongType())
+
+def _zero_amount() -> F.Column:
+    return F.lit(0).cast(DecimalType(20, 6))
+
+
+def _zero_count() -> F.Column:
+    return F.lit(0).cast(LongType())
+
+
 STAT_TARGETS = {
     "total_usdc_received": "total_usdc",
     "transaction_count": "tx_count",
@@ -44,9 +51,9 @@ def schema_conform(leaderboard: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF)
     """The current eleven columns: retired columns dropped, missing totals, counts and audit times filled."""
     lb = leaderboard.drop(*[c for c in RETIRED_LEADERBOARD_COLUMNS if c in leaderboard.columns])
     fill = {
-        "total_usdc_received": _ZERO_AMOUNT,
-        "transaction_count": _ZERO_COUNT,
-        "unique_sender_count": _ZERO_COUNT,
+        "total_usdc_received": _zero_amount(),
+        "transaction_count": _zero_count(),
+        "unique_sender_count": _zero_count(),
         "created_at": _ts(as_of),
         "updated_at": _ts(as_of),
     }
@@ -62,8 +69,8 @@ def _new_provider_rows(providers: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return providers.select(
         "provider_entry_namehash", "provider_entry_name", "provider_id",
         ascii_lower("wallet_address").alias("wallet_address"),
-        _ZERO_AMOUNT.alias("total_usdc_received"), _ZERO_COUNT.alias("transaction_count"),
-        _ZERO_COUNT.alias("unique_sender_count"),
+        _zero_amount().alias("total_usdc_received"), _zero_count().alias("transaction_count"),
+        _zero_count().alias("unique_sender_count"),
         F.lit(None).cast("timestamp_ntz").alias("first_transaction_at"),
         F.lit(None).cast("timestamp_ntz").alias("last_transaction_at"),
         _ts(as_of).alias("created_at"), _ts(as_of).alias("updated_at"),
@@ -135,9 +142,9 @@ def leaderboard_upsert(base: DataFrame, providers: DataFrame, totals: DataFrame,
 def leaderboard_reset(base: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every provider kept with identity and ``created_at``; totals and counts 0, times null."""
     return base.withColumns({
-        "total_usdc_received": _ZERO_AMOUNT,
-        "transaction_count": _ZERO_COUNT,
-        "unique_sender_count": _ZERO_COUNT,
+        "total_usdc_received": _zero_amount(),
+        "transaction_count": _zero_count(),
+        "unique_sender_count": _zero_count(),
         "first_transaction_at": F.lit(None).cast("timestamp_ntz"),
         "last_transaction_at": F.lit(None).cast("timestamp_ntz"),
         "updated_at": _ts(as_of),
@@ -148,9 +155,9 @@ def leaderboard_audit(leaderboard: DataFrame, stats: DataFrame) -> DataFrame:
     """Leaderboard rows whose statistics differ from the ledger's for their lower-cased wallet."""
     s = stats.select(F.col("to_address").alias("_to"), *STAT_TARGETS.values())
     j = leaderboard.join(s, ascii_lower(leaderboard.wallet_address) == s._to, "left")
-    ledger_total = F.coalesce("total_usdc", _ZERO_AMOUNT)
-    ledger_count = F.coalesce("tx_count", _ZERO_COUNT)
-    ledger_senders = F.coalesce("unique_senders", _ZERO_COUNT)
+    ledger_total = F.coalesce("total_usdc", _zero_amount())
+    ledger_count = F.coalesce("tx_count", _zero_count())
+    ledger_senders = F.coalesce("unique_senders", _zero_count())
     times_match = (F.col("first_transaction_at").eqNullSafe(F.col("first_tx"))
                    & F.col("last_transaction_at").eqNullSafe(F.col("last_tx")))
     differs = ((F.col("total_usdc_received") != ledger_total) | (F.col("transaction_count") != ledger_count)

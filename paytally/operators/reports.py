@@ -14,7 +14,6 @@ from pyspark.sql.types import LongType
 from paytally.functions import fixed_two_decimals, whole_seconds_between
 from paytally.settings import DEFAULT_AS_OF, DEFAULT_STALE_AFTER
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def leaderboard_ranked(leaderboard: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def run_overlaps(runs: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     earlier buckets taken over per-bucket totals (one row per bucket), so no window
     spans the whole log and no pair of runs is formed.
     """
-    secs = F.timestamp_diff("SECOND", _EPOCH, F.col("t"))
+    secs = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("t"))
     starts = runs.select(F.col("started_at").alias("t"), F.lit(1).alias("kind"), "run_id",
                          F.when(F.col("finished_at").isNotNull(), 1).otherwise(0).alias("delta"),
                          F.col("finished_at").alias("fin"), F.col("started_at").alias("start"))
