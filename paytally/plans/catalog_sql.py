@@ -543,5 +543,6 @@ TRANSFER_LANDING = """
 SELECT DISTINCT ON (seq) seq, hash, blockNumber, timeStamp, "from", "to", value, gasUsed, contract, chain_id,
        landed_at, try_cast(blockNumber AS BIGINT) AS block_number,
        translate("from", 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS from_address,
-       translate("to", 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS to_address
-FROM transfers WHERE regexp_full_match(blockNumber, '[0-9]+')"""
+       translate("to", 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS to_address,
+       floor(try_cast(blockNumber AS BIGINT) / 10000)::BIGINT AS block_bucket
+FROM transfers WHERE regexp_full_match(blockNumber, '[0-9]+') AND try_cast(blockNumber AS BIGINT) IS NOT NULL"""
