@@ -94,15 +94,17 @@ touching AS (
      OR from_address IN (SELECT wallet_address FROM providers))"""
 
 
-def _chain(lo: str, hi: str, stored: str = "stored_ledger") -> str:
+def _chain(lo: str, hi: str, stored: str = "stored_ledger", scan: str | None = None,
+           senders: str = "senders") -> str:
     """Candidate CTEs for blocks ``lo``..``hi`` (SQL expressions over ``win``), deduplicated against ``stored``."""
+    scan = scan or f"SELECT t.* FROM touching t, win WHERE t.block_number BETWEEN {lo} AND {hi}"
     return f"""
-scan AS (SELECT t.* FROM touching t, win WHERE t.block_number BETWEEN {lo} AND {hi}),
+scan AS ({scan}),
 incoming AS (
   SELECT s.*, p.provider_entry_namehash, p.provider_entry_name, p.provider_id
   FROM scan s JOIN providers p ON s.to_address = p.wallet_address),
 verified AS (
-  SELECT i.*, se.full_name AS from_entry_name FROM incoming i JOIN senders se ON i.from_address = se.tba),
+  SELECT i.*, se.full_name AS from_entry_name FROM incoming i JOIN {senders} se ON i.from_address = se.tba),
 normalized AS (
   SELECT seq, provider_entry_namehash, hash AS tx_hash, block_number,
          CASE WHEN regexp_full_match(timeStamp, '[0-9]+') AND try_cast(timeStamp AS BIGINT) <= 253402300799
@@ -546,3 +548,13 @@ SELECT DISTINCT ON (seq) seq, hash, blockNumber, timeStamp, "from", "to", value,
        translate("to", 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS to_address,
        floor(try_cast(blockNumber AS BIGINT) / 10000)::BIGINT AS block_bucket
 FROM transfers WHERE regexp_full_match(blockNumber, '[0-9]+') AND try_cast(blockNumber AS BIGINT) IS NOT NULL"""
+
+WALLET_INCREMENTAL_RUN = _with(REGISTRY_CTES, TRANSFER_CTES, f"""
+wcur AS (
+  SELECT w.wallet_address, coalesce(max(l.block_number) + 1, 0) AS fb
+  FROM (SELECT DISTINCT wallet_address FROM providers) w
+  LEFT JOIN stored_ledger l ON {low('l.to_address')} = w.wallet_address GROUP BY 1),
+cand AS (SELECT DISTINCT ON (seq) * FROM tracked)""", _chain(
+    "0", "0", scan="SELECT c.* FROM cand c JOIN wcur ON c.to_address = wcur.wallet_address AND c.block_number >= wcur.fb",
+    senders="accounts")) + f"""
+SELECT {LEDGER_COLS} FROM added"""
