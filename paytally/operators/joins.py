@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from paytally.settings import DEFAULT_BROADCAST_ROWS
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def bounded_broadcast(lookup: DataFrame, bound: int | bool = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it is proven small, else unchanged.
 
-    The count is a cheap aggregate over the lookup (partial counts per task); pass a
-    materialised lookup (checkpointed or cached) to avoid computing it twice.
+    ``bound`` is either a row limit, checked by counting the lookup (a cheap aggregate of
+    partial counts per task), or a boolean when the caller has already counted the
+    lookup it derives from: ``True`` broadcasts, ``False`` keeps a shuffle join.
     """
-    if max_rows <= 0:
+    if isinstance(bound, bool):
+        return F.broadcast(lookup) if bound else lookup
+    if bound <= 0:
         return lookup
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    return F.broadcast(lookup) if lookup.count() <= bound else lookup

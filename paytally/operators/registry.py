@@ -87,7 +87,7 @@ def namespace_row(spark: SparkSession, entries: DataFrame, path: str = DEFAULT_N
 
 
 def provider_directory(entries: DataFrame, notes: DataFrame, namespace_hash: str,
-                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       broadcast_rows: int | bool = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Providers: direct children of the namespace with a wallet note and a provider-id note.
 
     ``wallet_address`` is the highest wallet value, then ASCII lower-cased; ``provider_id``

@@ -43,7 +43,7 @@ def _provider_wallets(providers: DataFrame) -> DataFrame:
 
 
 def wallet_totals(ledger: DataFrame, providers: DataFrame,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  broadcast_rows: int | bool = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The five statistics for each provider wallet; zeros and null times when never paid.
 
     The ledger is first restricted to provider wallets, so payments to other wallets
@@ -62,7 +62,7 @@ def wallet_totals(ledger: DataFrame, providers: DataFrame,
 
 
 def wallet_cursors(ledger: DataFrame, providers: DataFrame,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   broadcast_rows: int | bool = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Next block to read per provider wallet: one past its highest stored payment block, else 0."""
     wallets = bounded_broadcast(_provider_wallets(providers), broadcast_rows)
     low = ledger.select(ascii_lower("to_address").alias("_to"), "block_number")

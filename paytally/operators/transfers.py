@@ -68,7 +68,7 @@ def _touching_wallets(t: DataFrame, wallets: DataFrame, broadcast_rows: int) ->
 
 def transfer_scan(transfers: DataFrame, wallets: DataFrame, from_block: int, to_block: int,
                   contract: str = DEFAULT_CONTRACT, chain_id: int = DEFAULT_CHAIN_ID,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS, typed: bool = False) -> DataFrame:
+                  broadcast_rows: int | bool = DEFAULT_BROADCAST_ROWS, typed: bool = False) -> DataFrame:
     """Tracked transfers in blocks ``from_block``..``to_block`` (inclusive) touching a provider wallet.
 
     One row per ``seq``: copies and transfers touching two wallets appear once. With
@@ -84,7 +84,7 @@ def transfer_scan(transfers: DataFrame, wallets: DataFrame, from_block: int, to_
 
 
 def incoming_transfers(scanned: DataFrame, providers: DataFrame,
-                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       broadcast_rows: int | bool = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Scanned transfers paid to a provider's wallet (case ignored), one row per (transfer, provider)."""
     s = typed_transfers(scanned)
     p = bounded_broadcast(providers.select("provider_entry_namehash", "provider_entry_name", "provider_id",
@@ -101,7 +101,7 @@ INCOMING_COLUMNS = ["seq", "provider_entry_namehash", "hash", "block_number", "f
 
 
 def verified_payments(incoming: DataFrame, senders: DataFrame,
-                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      broadcast_rows: int | bool = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Incoming transfers whose lower-cased sender is an allowed account, with the sender's entry name.
 
     Zero and malformed amounts and self-payments are kept; validation comes later.
@@ -115,13 +115,14 @@ VERIFIED_COLUMNS = INCOMING_COLUMNS + ["from_entry_name"]
 
 
 def unverified_incoming(incoming: DataFrame, senders: DataFrame, accounts: DataFrame,
-                        broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        senders_bound: int | bool = DEFAULT_BROADCAST_ROWS,
+                        accounts_bound: int | bool = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Incoming payments not credited because the sender is not allowed.
 
     ``reason`` is ``other_account`` when the sender owns some entry, else ``unknown_sender``.
     """
-    s = bounded_broadcast(senders.select(F.col("tba").alias("_tba")), broadcast_rows)
-    a = bounded_broadcast(accounts.select(F.col("tba").alias("_acct")), broadcast_rows)
+    s = bounded_broadcast(senders.select(F.col("tba").alias("_tba")), senders_bound)
+    a = bounded_broadcast(accounts.select(F.col("tba").alias("_acct")), accounts_bound)
     rest = incoming.join(s, incoming.from_address == s._tba, "left_anti")
     return (rest.join(a, rest.from_address == a._acct, "left")
             .select("seq", "provider_entry_namehash", "hash", "from", "provider_entry_name", "value",
@@ -131,7 +132,7 @@ def unverified_incoming(incoming: DataFrame, senders: DataFrame, accounts: DataF
 
 def pending_transfers(transfers: DataFrame, wallets: DataFrame, head_block: int, buffer: int,
                       contract: str = DEFAULT_CONTRACT, chain_id: int = DEFAULT_CHAIN_ID,
-                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      broadcast_rows: int | bool = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Provider transfers in blocks beyond ``head_block - buffer``, with how far past the safe block."""
     safe = head_block - buffer
     t = tracked(transfers, contract, chain_id).where(F.col("block_number") > safe)

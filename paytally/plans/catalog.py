@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paytally.operators import leaderboard as lb
 from paytally.operators import ledger, registry, reports, stats, transfers
+from paytally.operators.joins import bounded_broadcast
 from paytally.operators.progress import window_frame
 from paytally.plans.context import RunContext
 from paytally.settings import RunSettings
@@ -98,7 +99,7 @@ def verified_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unverified_incoming(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
     inc = c.incoming(c.scanned(c.window.from_block, c.window.to_block))
-    return transfers.unverified_incoming(inc, c.senders, c.accounts, c.settings.broadcast_rows)
+    return transfers.unverified_incoming(inc, c.senders, c.accounts, c.senders_small, c.accounts_small)
 
 
 def payment_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def pending_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
     s = c.settings
     return transfers.pending_transfers(c.tables.transfers, c.providers, c.head, s.buffer, s.contract, s.chain_id,
-                                       s.broadcast_rows)
+                                       c.providers_small)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +146,8 @@ def payments_by_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
     to_block = c.head - c.settings.buffer
     new = ledger.ledger_dedup(c.accepted(1, to_block), c.empty_ledger(), c.settings.as_of)
-    s = stats.wallet_stats(new)
+    # Every new row pays a provider wallet, so there are no more stats rows than providers.
+    s = bounded_broadcast(stats.wallet_stats(new), c.providers_small)
     p = c.providers
     zero = F.lit(0).cast("bigint")
     return (p.join(s, p.wallet_address == s.to_address, "left")
@@ -175,12 +177,12 @@ def wallet_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wallet_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
-    return stats.wallet_totals(c.tables.stored_ledger, c.providers, c.settings.broadcast_rows)
+    return stats.wallet_totals(c.tables.stored_ledger, c.providers, c.providers_small)
 
 
 def wallet_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
-    return stats.wallet_cursors(c.tables.stored_ledger, c.providers, c.settings.broadcast_rows)
+    return stats.wallet_cursors(c.tables.stored_ledger, c.providers, c.providers_small)
 
 
 def address_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +217,7 @@ def leaderboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaderboard_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
-    totals = stats.wallet_totals(c.tables.stored_ledger, c.providers, c.settings.broadcast_rows)
+    totals = stats.wallet_totals(c.tables.stored_ledger, c.providers, c.providers_small)
     base = lb.schema_conform(c.tables.stored_leaderboard, c.settings.as_of)
     return lb.leaderboard_upsert(base, c.providers, totals, c.settings.as_of)
 

@@ -508,7 +508,6 @@ INCREMENTAL_RUN = AFTER_RUN_CTES + f"""
 SELECT {LEDGER_COLS} FROM ledger_after"""
 
 LEDGER_APPEND = INCREMENTAL_RUN
-TABLE_PUBLISH = INCREMENTAL_RUN
 INCREMENTAL_RESTART = INCREMENTAL_RUN
 
 INCREMENTAL_LEADERBOARD = AFTER_RUN_CTES + f"""

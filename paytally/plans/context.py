@@ -36,23 +36,56 @@ class RunContext:
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True) if self.materialize else df
 
+    def _lookup(self, df: DataFrame) -> tuple[DataFrame, bool]:
+        """A registry lookup kept for the run, and whether it is small enough to broadcast.
+
+        The lookup is checkpointed (jobs) or cached (reports) and counted once; every
+        join of the run reuses that one decision.
+        """
+        kept = df.checkpoint(eager=True) if self.materialize else df.cache()
+        return kept, kept.count() <= self.settings.broadcast_rows
+
     # registry -------------------------------------------------------------------
     @cached_property
     def namespace_hash(self) -> str:
         return registry.resolve_namespace(self.tables.entries, self.settings.namespace)
 
     @cached_property
+    def _providers(self) -> tuple[DataFrame, bool]:
+        return self._lookup(registry.provider_directory(self.tables.entries, self.tables.notes,
+                                                        self.namespace_hash, self.settings.broadcast_rows))
+
+    @property
     def providers(self) -> DataFrame:
-        return self._keep(registry.provider_directory(self.tables.entries, self.tables.notes, self.namespace_hash,
-                                                      self.settings.broadcast_rows))
+        return self._providers[0]
+
+    @property
+    def providers_small(self) -> bool:
+        return self._providers[1]
 
     @cached_property
+    def _senders(self) -> tuple[DataFrame, bool]:
+        return self._lookup(registry.sender_allowlist(self.tables.entries, self.settings.sender_prefix))
+
+    @property
     def senders(self) -> DataFrame:
-        return self._keep(registry.sender_allowlist(self.tables.entries, self.settings.sender_prefix))
+        return self._senders[0]
+
+    @property
+    def senders_small(self) -> bool:
+        return self._senders[1]
 
     @cached_property
+    def _accounts(self) -> tuple[DataFrame, bool]:
+        return self._lookup(registry.account_lookup(self.tables.entries))
+
+    @property
     def accounts(self) -> DataFrame:
-        return self._keep(registry.account_lookup(self.tables.entries))
+        return self._accounts[0]
+
+    @property
+    def accounts_small(self) -> bool:
+        return self._accounts[1]
 
     # chain head, cursor and window ------------------------------------------------
     @cached_property
@@ -75,14 +108,16 @@ class RunContext:
     def scanned(self, from_block: int, to_block: int, transfers: DataFrame | None = None) -> DataFrame:
         s = self.settings
         return transfer_scan(self.tables.transfers if transfers is None else transfers, self.providers,
-                             from_block, to_block, s.contract, s.chain_id, s.broadcast_rows, typed=True)
+                             from_block, to_block, s.contract, s.chain_id, self.providers_small, typed=True)
 
     def incoming(self, scanned: DataFrame) -> DataFrame:
-        return incoming_transfers(scanned, self.providers, self.settings.broadcast_rows)
+        return incoming_transfers(scanned, self.providers, self.providers_small)
 
-    def verified(self, incoming: DataFrame, senders: DataFrame | None = None) -> DataFrame:
-        return verified_payments(incoming, self.senders if senders is None else senders,
-                                 self.settings.broadcast_rows)
+    def verified(self, incoming: DataFrame, senders: DataFrame | None = None,
+                 senders_small: bool | None = None) -> DataFrame:
+        if senders is None:
+            return verified_payments(incoming, self.senders, self.senders_small)
+        return verified_payments(incoming, senders, bool(senders_small))
 
     def normalized(self, from_block: int, to_block: int, transfers: DataFrame | None = None) -> DataFrame:
         return payment_normalize(self.verified(self.incoming(self.scanned(from_block, to_block, transfers))))

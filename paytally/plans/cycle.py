@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from paytally.operators import leaderboard as lb
 from paytally.operators import ledger, stats
 from paytally.operators.progress import BlockWindow, block_window, cursor_advance
-from paytally.operators.registry import account_lookup
 from paytally.operators.transfers import tracked, typed_transfers
 from paytally.plans.context import RunContext
 from paytally.plans.store import LedgerStore
@@ -176,13 +175,12 @@ def wallet_candidates(ctx: RunContext, prior_ledger: DataFrame) -> DataFrame:
     one), with no finality bound; any entry-owned account is an accepted sender.
     """
     s = ctx.settings
-    cursors = stats.wallet_cursors(prior_ledger, ctx.providers, s.broadcast_rows)
+    cursors = stats.wallet_cursors(prior_ledger, ctx.providers, ctx.providers_small)
     t = tracked(typed_transfers(ctx.tables.transfers), s.contract, s.chain_id).dropDuplicates(["seq"])
     c = cursors.select(F.col("wallet_address").alias("_w"), F.col("from_block").alias("_from"))
     resumed = t.join(c, (t.to_address == c._w) & (t.block_number >= c._from)).drop("_w", "_from")
     incoming = ctx.incoming(resumed)
-    owners = ctx._keep(account_lookup(ctx.tables.entries))
-    return ledger.payment_normalize(ctx.verified(incoming, owners))
+    return ledger.payment_normalize(ctx.verified(incoming, ctx.accounts, ctx.accounts_small))
 
 
 def run_wallet_cycle(spark: SparkSession, tables: Tables | str, state_dir: str,
@@ -209,7 +207,7 @@ def run_wallet_cycle(spark: SparkSession, tables: Tables | str, state_dir: str,
         new = store.new_rows(batch)
         touched = ctx.providers.join(new.select(F.col("to_address").alias("wallet_address")).distinct(),
                                      "wallet_address", "left_semi")
-        totals = stats.wallet_totals(prior.unionByName(new), touched, s.broadcast_rows)
+        totals = stats.wallet_totals(prior.unionByName(new), touched, ctx.providers_small)
         upserted = lb.leaderboard_upsert(store.leaderboard(committed, s.as_of), touched, totals, s.as_of)
         store.write("leaderboard", batch, upserted, schemas.LEADERBOARD)
         store.write("cursor", batch, store.cursor_frame(committed, s.as_of), schemas.CURSOR)

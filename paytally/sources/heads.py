@@ -17,20 +17,24 @@ class NoValidHead(RuntimeError):
 
 
 def decoded_polls(head_responses: DataFrame) -> DataFrame:
-    """Each poll with its decoded ``height`` (null when rejected) and the rejection ``reason``."""
-    v = F.expr("try_parse_json(body)")
-    is_object = F.json_object_keys("body").isNotNull()
-    err = F.expr("try_parse_json(body):error")
-    has_error = err.isNotNull() & ~F.expr("is_variant_null(try_parse_json(body):error)")
-    result_is_string = F.expr("schema_of_variant(try_parse_json(body):result)") == "STRING"
-    result = F.expr("try_variant_get(try_parse_json(body), '$.result', 'string')")
-    height = hex_height(result)
+    """Each poll with its decoded ``height`` (null when rejected) and the rejection ``reason``.
+
+    The body is parsed once into a VARIANT; a body is a JSON object when it parses and
+    its first non-blank character is ``{``.
+    """
+    parsed = head_responses.withColumn("_v", F.expr("try_parse_json(body)"))
+    v = F.col("_v")
+    is_object = v.isNotNull() & F.ltrim("body").startswith("{")
+    err = F.expr("_v:error")
+    has_error = err.isNotNull() & ~F.expr("is_variant_null(_v:error)")
+    result_is_string = F.expr("schema_of_variant(_v:result)") == "STRING"
+    height = hex_height(F.expr("try_variant_get(_v, '$.result', 'string')"))
     reason = (F.when(F.col("http_status") != 200, "http_status")
-              .when(~is_object | v.isNull(), "not_json_object")
+              .when(~is_object, "not_json_object")
               .when(has_error, "error_member")
               .when(~F.coalesce(result_is_string, F.lit(False)) | height.isNull(), "bad_result"))
-    return head_responses.select("poll_id", "chain_id", "http_status", "body", "fetched_at",
-                                 F.when(reason.isNull(), height).alias("height"), reason.alias("reason"))
+    return parsed.select("poll_id", "chain_id", "http_status", "body", "fetched_at",
+                        F.when(reason.isNull(), height).alias("height"), reason.alias("reason"))
 
 
 def chain_head(head_responses: DataFrame) -> DataFrame:

@@ -21,10 +21,8 @@ TRANSFER_FIELDS = ["hash", "blockNumber", "timeStamp", "from", "to", "value", "g
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    return responses.withColumns({
-        "_v": F.expr("try_parse_json(body)"),
-        "_is_object": F.json_object_keys("body").isNotNull(),
-    })
+    parsed = responses.withColumn("_v", F.expr("try_parse_json(body)"))
+    return parsed.withColumn("_is_object", F.col("_v").isNotNull() & F.ltrim("body").startswith("{"))
 
 
 def _outcome() -> F.Column:
