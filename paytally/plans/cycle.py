@@ -68,6 +68,10 @@ def _write_batch(store: LedgerStore, batch: int, ctx: RunContext, normalized: Da
         if stop_after == name:
             raise RunInterrupted(f"stopped after writing {name}")
 
+    # The candidates feed both the rejects and the ledger write; checkpointing them once
+    # keeps the transfer scan and registry joins from running twice.
+    if normalized.sparkSession.sparkContext.getCheckpointDir():
+        normalized = normalized.checkpoint(eager=True)
     store.write("rejects", batch, ledger.rejected_rows(normalized), schemas.REJECTS)
     step("rejects")
     prior = store.ledger(committed)

@@ -46,6 +46,11 @@ def quarantined_transfers(raw: DataFrame) -> DataFrame:
 
 
 def write_landed(landed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write landed transfers partitioned by bucket, each bucket's rows clustered by block."""
-    (landed.repartition("block_bucket").sortWithinPartitions("block_bucket", "block_number", "seq")
+    """Write landed transfers partitioned by bucket, each file's rows sorted by block.
+
+    Rows are range-partitioned on (block number, seq), so every task writes a contiguous
+    block range of balanced size (a busy bucket is split over several tasks rather than
+    gathered in one), and Parquet row-group statistics prune blocks inside a bucket.
+    """
+    (landed.repartitionByRange("block_number", "seq").sortWithinPartitions("block_number", "seq")
      .write.mode(mode).partitionBy("block_bucket").parquet(path))
