@@ -161,7 +161,9 @@ def approx_unique_senders(transfers: DataFrame, contract: str = DEFAULT_CONTRACT
     five-sigma event. Sketches merge map-side, so a hot wallet never gathers its
     senders in one task.
     """
-    t = typed_transfers(transfers)
+    t = transfers
+    if "to_address" not in t.columns:
+        t = t.withColumns({"from_address": ascii_lower("from"), "to_address": ascii_lower("to")})
     t = t.where((F.col("chain_id") == chain_id) & (ascii_lower("contract") == contract.lower())
                 & F.col("to").isNotNull())
     return (t.select("seq", "to_address", "from_address").dropDuplicates(["seq"])

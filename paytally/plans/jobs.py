@@ -17,7 +17,7 @@ from paytally.plans import cycle, maintenance
 from paytally.plans.context import RunContext
 from paytally.plans.store import LedgerStore, new_state_dir
 from paytally.settings import RunSettings
-from paytally.sources import landing, schemas
+from paytally.sources import landing, responses, schemas
 from paytally.sources.tables import Tables
 
 # Block range re-read by the backfill job: from the first block of 2024 to the cursor
@@ -114,3 +114,9 @@ def incremental_run_on_landed(spark: SparkSession, tables_dir: str, settings: Ru
     landing.write_landed(landing.transfer_landing(t.transfers), os.path.join(out, "transfers"))
     landed = spark.read.parquet(os.path.join(out, "transfers"))
     return cycle.run_cycle(spark, t, new_state_dir(spark), settings, transfers=landed).ledger()
+
+
+def response_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Explorer answers landed as raw transfer rows, with outcomes, owed ranges and quarantine written."""
+    raw = Tables(spark, tables_dir).responses
+    return responses.land_responses(raw, new_state_dir(spark, "responses"))

@@ -10,6 +10,8 @@ null is an ``error``. Bodies are parsed once into Spark's VARIANT type.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -142,3 +144,20 @@ def fetch_plan(wallets: DataFrame, window_from: int, window_to: int, window_empt
     window_rows = w.select("wallet", F.lit(window_from).cast(LongType()).alias("from_block"),
                            F.lit(window_to).cast(LongType()).alias("to_block"), F.lit("window").alias("reason"))
     return window_rows.unionByName(planned)
+
+
+def land_responses(responses: DataFrame, out_dir: str, contract: str = DEFAULT_CONTRACT,
+                   chain_id: int = DEFAULT_CHAIN_ID) -> DataFrame:
+    """Land explorer answers under ``out_dir`` and return the landed transfer rows read back.
+
+    Writes ``outcomes`` (one row per response), ``owed`` (the ranges still owed),
+    ``quarantine`` (HTTP 200 bodies that are not JSON objects, with their response id)
+    and ``transfers`` (one raw row per element of each ``ok`` answer).
+    """
+    spark = responses.sparkSession
+    response_classify(responses).write.mode("overwrite").parquet(os.path.join(out_dir, "outcomes"))
+    failed_ranges(responses, contract, chain_id).write.mode("overwrite").parquet(os.path.join(out_dir, "owed"))
+    unreadable_responses(responses).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    landed = os.path.join(out_dir, "transfers")
+    response_landing(responses).write.mode("overwrite").parquet(landed)
+    return spark.read.parquet(landed)
