@@ -22,8 +22,11 @@ def bounded_broadcast(lookup: DataFrame, bound: int | bool = DEFAULT_BROADCAST_R
     partial counts per task), or a boolean when the caller has already counted the
     lookup it derives from: ``True`` broadcasts, ``False`` keeps a shuffle join.
     """
+    return F.broadcast(lookup) if is_small(lookup, bound) else lookup
+
+
+def is_small(df: DataFrame, bound: int | bool = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` is proven to have at most ``bound`` rows (or the caller's decision when a boolean)."""
     if isinstance(bound, bool):
-        return F.broadcast(lookup) if bound else lookup
-    if bound <= 0:
-        return lookup
-    return F.broadcast(lookup) if lookup.count() <= bound else lookup
+        return bound
+    return bound > 0 and df.count() <= bound

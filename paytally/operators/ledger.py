@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from paytally.operators.joins import is_small
 from paytally.functions import amount_from_micro_units, ascii_lower, epoch_seconds_to_utc, parse_digits
 from paytally.sources.schemas import LEDGER_COLUMNS
 from paytally.settings import DEFAULT_AS_OF
@@ -101,16 +102,25 @@ def _winner_per_hash(accepted: DataFrame) -> DataFrame:
 
 
 def ledger_dedup(accepted: DataFrame, stored_ledger: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF,
-                 keep_keys: bool = False) -> DataFrame:
+                 keep_keys: bool = False, winners_bound: int | bool = False) -> DataFrame:
     """New ledger rows: one per hash not already stored, stamped ``created_at = updated_at = as_of``.
 
     Candidates are reduced to one row per hash before the anti-join with the stored
-    hashes, so both sides meet already partitioned by hash. ``keep_keys`` keeps the
-    winner's ``seq`` and provider namehash for run reports.
+    hashes, so both sides meet already partitioned by hash. When the winners are proven
+    small (``winners_bound``, see ``bounded_broadcast``), the stored ledger is instead
+    scanned once against the broadcast winners' hashes, map-side, and only the few
+    colliding hashes meet the winners: an incremental run then never shuffles the whole
+    ledger. ``keep_keys`` keeps the winner's ``seq`` and provider namehash for run reports.
     """
     winners = _winner_per_hash(accepted)
     stored = stored_ledger.select(F.col("tx_hash").alias("_stored"))
-    new = winners.join(stored, winners.tx_hash == stored._stored, "left_anti")
+    if is_small(winners, winners_bound):
+        hashes = F.broadcast(winners.select(F.col("tx_hash").alias("_w")))
+        collided = stored.join(hashes, stored._stored == hashes._w, "left_semi")
+        # at most one stored row per winner hash, so the collisions are as small as the winners
+        new = winners.join(F.broadcast(collided), winners.tx_hash == collided._stored, "left_anti")
+    else:
+        new = winners.join(stored, winners.tx_hash == stored._stored, "left_anti")
     ts = F.lit(as_of).cast("timestamp_ntz")
     new = new.withColumns({"created_at": ts, "updated_at": ts})
     cols = LEDGER_COLUMNS + (["seq", "provider_entry_namehash"] if keep_keys else [])

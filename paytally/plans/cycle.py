@@ -75,7 +75,7 @@ def _write_batch(store: LedgerStore, batch: int, ctx: RunContext, normalized: Da
     store.write("rejects", batch, ledger.rejected_rows(normalized), schemas.REJECTS)
     step("rejects")
     prior = store.ledger(committed)
-    added = ledger.ledger_dedup(ledger.accepted_rows(normalized), prior, s.as_of)
+    added = ledger.ledger_dedup(ledger.accepted_rows(normalized), prior, s.as_of, winners_bound=s.broadcast_rows)
     store.write("ledger", batch, added, schemas.LEDGER)
     step("ledger")
     after = prior.unionByName(store.new_rows(batch))
