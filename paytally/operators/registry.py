@@ -160,13 +160,18 @@ def registry_paths(entries: DataFrame, checkpoint: bool = True) -> DataFrame:
     when the chain ends at the root; ``name_matches`` when it does and the resolved name
     equals the stored full name.
 
-    Only chains still walking take part in a pass, joined to the parents by hash; the
-    number of passes is the registry's greatest depth. Each pass is checkpointed (when
-    a checkpoint directory is set) so the plan does not grow with the depth.
+    The parent side is hash-partitioned by namehash once and kept, so a pass shuffles
+    only the chains still walking; the number of passes is the registry's greatest
+    depth. With a checkpoint directory each pass is checkpointed, so the plan does not
+    grow with the depth and a lost executor only repeats the current pass.
     """
+    spark = entries.sparkSession
+    use_ckpt = checkpoint and spark.sparkContext.getCheckpointDir() is not None
+    keep = (lambda df: df.checkpoint(eager=True)) if use_ckpt else (lambda df: df)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = entries.select("namehash", "parent_hash", "label", "full_name")
-    parents = nodes.select(F.col("namehash").alias("p_hash"), F.col("parent_hash").alias("p_parent"),
-                           F.col("label").alias("p_label"))
+    parents = keep(nodes.select(F.col("namehash").alias("p_hash"), F.col("parent_hash").alias("p_parent"),
+                                F.col("label").alias("p_label")).repartition(parts, "p_hash"))
     walk = nodes.select(
         "namehash", "full_name",
         F.col("parent_hash").alias("next_hash"),
@@ -175,27 +180,21 @@ def registry_paths(entries: DataFrame, checkpoint: bool = True) -> DataFrame:
         F.array("namehash").alias("visited"),
     )
     finished = []
-    spark = entries.sparkSession
-    use_ckpt = checkpoint and spark.sparkContext.getCheckpointDir() is not None
     while True:
         step = walk.join(parents, walk.next_hash == parents.p_hash, "left")
-        stop_root = F.col("next_hash") == ROOT_HASH
-        stop_broken = F.col("p_hash").isNull()
-        stop_loop = F.array_contains("visited", F.col("next_hash"))
-        ended = step.where(stop_root | stop_broken | stop_loop).select(
+        stop = ((F.col("next_hash") == ROOT_HASH) | F.col("p_hash").isNull()
+                | F.array_contains("visited", F.col("next_hash")))
+        step = keep(step.withColumn("_stop", stop))
+        finished.append(step.where("_stop").select(
             "namehash", "full_name", "depth", "resolved_name",
-            (F.col("next_hash") == ROOT_HASH).alias("reaches_root"))
-        going = step.where(~(stop_root | stop_broken | stop_loop)).select(
+            (F.col("next_hash") == ROOT_HASH).alias("reaches_root")))
+        going = step.where(~F.col("_stop")).select(
             "namehash", "full_name",
             F.col("p_parent").alias("next_hash"),
             F.concat_ws(".", "resolved_name", "p_label").alias("resolved_name"),
             (F.col("depth") + 1).alias("depth"),
             F.array_append("visited", F.col("next_hash")).alias("visited"),
         )
-        if use_ckpt:
-            ended = ended.checkpoint()
-            going = going.checkpoint()
-        finished.append(ended)
         if going.isEmpty():
             break
         walk = going
