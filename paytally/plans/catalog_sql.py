@@ -9,6 +9,7 @@ namespace and the block window down to the deduplicated ledger.
 
 from __future__ import annotations
 
+from paytally.sources.landing import BLOCK_BUCKET_WIDTH
 from paytally.settings import (
     DEFAULT_AS_OF,
     DEFAULT_CHAIN_ID,
@@ -540,12 +541,12 @@ SELECT provider_entry_namehash, provider_entry_name, provider_id, wallet_address
        NULL::TIMESTAMP AS last_transaction_at, created_at, {AS_OF} AS updated_at
 FROM conformed"""
 
-TRANSFER_LANDING = """
+TRANSFER_LANDING = f"""
 SELECT DISTINCT ON (seq) seq, hash, blockNumber, timeStamp, "from", "to", value, gasUsed, contract, chain_id,
        landed_at, try_cast(blockNumber AS BIGINT) AS block_number,
        translate("from", 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS from_address,
        translate("to", 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS to_address,
-       floor(try_cast(blockNumber AS BIGINT) / 10000)::BIGINT AS block_bucket
+       floor(try_cast(blockNumber AS BIGINT) / {BLOCK_BUCKET_WIDTH})::BIGINT AS block_bucket
 FROM transfers WHERE regexp_full_match(blockNumber, '[0-9]+') AND try_cast(blockNumber AS BIGINT) IS NOT NULL"""
 
 WALLET_INCREMENTAL_RUN = _with(REGISTRY_CTES, TRANSFER_CTES, f"""

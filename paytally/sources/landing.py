@@ -15,8 +15,10 @@ from pyspark.sql.types import LongType
 from paytally.functions import is_digits
 from paytally.operators.transfers import typed_transfers
 
-# Width of a block bucket: 10,000 blocks, about 5.5 hours of chain time.
-BLOCK_BUCKET_WIDTH = 10_000
+# Width of a block bucket: 100,000 blocks, about 2.3 days of chain time at 2 s a block.
+# Within a bucket, each file holds a sorted block range, so file and row-group statistics
+# prune a run's window further.
+BLOCK_BUCKET_WIDTH = 100_000
 
 LANDED_COLUMNS = ["seq", "hash", "blockNumber", "timeStamp", "from", "to", "value", "gasUsed", "contract",
                   "chain_id", "landed_at", "block_number", "from_address", "to_address", "block_bucket"]
