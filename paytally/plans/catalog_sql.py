@@ -1,4 +1,4 @@
-"""Reference SQL of the catalog's queries, for DuckDB over the same input tables.
+"""Plain SQL statements of what the catalog's queries return, for DuckDB over the same input tables.
 
 Each constant states in plain SQL what the query of the same name in
 ``paytally.plans.catalog`` (or the jobs) returns with the default settings, with the

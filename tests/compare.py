@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result."""
+"""Comparing a Spark result with the result of a DuckDB SQL statement."""
 
 from __future__ import annotations
 
@@ -51,6 +51,6 @@ def assert_same(df, con, sql, ordered: bool = False):
     if not ordered:
         got = sorted(got, key=_key)
         want = sorted(want, key=_key)
-    assert len(got) == len(want), f"row count {len(got)} != reference {len(want)}"
+    assert len(got) == len(want), f"row count {len(got)} != expected {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i} differs:\n  got  {dict(zip(cols, g))}\n  want {dict(zip(cols, w))}"

@@ -1,4 +1,4 @@
-"""Every catalog query against its reference SQL, on the regular and the odd tables."""
+"""Every catalog query against its SQL statement, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def tables(request):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference(spark, tables, name):
+def test_matches_sql(spark, tables, name):
     d, con = tables
     df = getattr(catalog, name)(spark, d)
     assert_same(df, con, getattr(catalog_sql, name.upper()), ordered=name in ORDERED)

@@ -1,4 +1,4 @@
-"""Writing jobs against the reference SQL of the state they leave."""
+"""Writing jobs against SQL statements of the state they leave."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def tables(request):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_reference(spark, tables, name):
+def test_job_matches_sql(spark, tables, name):
     d, con = tables
     df = getattr(jobs, name)(spark, d)
     assert_same(df, con, getattr(catalog_sql, name.upper()))

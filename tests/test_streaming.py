@@ -18,7 +18,7 @@ def _without_stamps(df):
     return df.select(*[c for c in df.columns if c not in STAMPS])
 
 
-def _reference_without_stamps(con, sql, columns):
+def _expected_without_stamps(con, sql, columns):
     keep = ", ".join(c for c in columns if c not in STAMPS)
     return sorted(duck_rows(con, f"SELECT {keep} FROM ({sql})"), key=repr)
 
@@ -27,10 +27,10 @@ def test_stream_of_one_file_equals_batch_cycle(spark, sf001):
     con = duck(sf001)
     ledger = payment_stream(spark, sf001)
     got = sorted(spark_rows(_without_stamps(ledger)), key=repr)
-    assert got == _reference_without_stamps(con, catalog_sql.INCREMENTAL_RUN, ledger.columns)
+    assert got == _expected_without_stamps(con, catalog_sql.INCREMENTAL_RUN, ledger.columns)
     board = leaderboard_stream(spark, sf001)
     got = sorted(spark_rows(_without_stamps(board)), key=repr)
-    assert got == _reference_without_stamps(con, catalog_sql.INCREMENTAL_LEADERBOARD, board.columns)
+    assert got == _expected_without_stamps(con, catalog_sql.INCREMENTAL_LEADERBOARD, board.columns)
 
 
 def test_stream_restarted_from_checkpoint_equals_batch_cycle(spark, sf001, tmp_path):
@@ -55,5 +55,5 @@ def test_stream_restarted_from_checkpoint_equals_batch_cycle(spark, sf001, tmp_p
     con = duck(sf001)
     ledger = stream.ledger()
     got = sorted(spark_rows(_without_stamps(ledger)), key=repr)
-    assert got == _reference_without_stamps(con, catalog_sql.INCREMENTAL_RUN, ledger.columns)
+    assert got == _expected_without_stamps(con, catalog_sql.INCREMENTAL_RUN, ledger.columns)
     assert stream.store.committed_batch() >= 2
