@@ -18,6 +18,7 @@ from paytally.operators import registry
 from paytally.operators.progress import BlockWindow, block_window, stored_cursor
 from paytally.operators.transfers import incoming_transfers, transfer_scan, verified_payments
 from paytally.operators.ledger import accepted_rows, payment_normalize
+from paytally.plans.store import checkpoint_root
 from paytally.settings import RunSettings
 from paytally.sources import heads
 from paytally.sources.tables import Tables
@@ -31,7 +32,9 @@ class RunContext:
         self.spark = spark
         self.tables = tables if isinstance(tables, Tables) else Tables(spark, tables)
         self.settings = settings or RunSettings()
-        self.materialize = materialize and spark.sparkContext.getCheckpointDir() is not None
+        self.materialize = materialize
+        if materialize:
+            checkpoint_root(spark)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True) if self.materialize else df

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def new_state_dir(spark: SparkSession, name: str = "paytally-state") -> str:
-    """A fresh directory under the session's checkpoint directory (a shared location on a cluster)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint directory, a shared location on a cluster.
+
+    Only a local-mode session without one gets a fresh temporary folder; on a cluster
+    ``spark.checkpoint.dir`` must name a shared folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job state")
-    return os.path.join(root, name, uuid.uuid4().hex)
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="paytally-"))
+    return sc.getCheckpointDir()
+
+
+def new_state_dir(spark: SparkSession, name: str = "paytally-state") -> str:
+    """A fresh directory for one job's state under the session's checkpoint directory."""
+    return os.path.join(checkpoint_root(spark), name, uuid.uuid4().hex)
 
 
 class LedgerStore:
