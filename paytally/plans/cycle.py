@@ -2,9 +2,10 @@
 
 A run resolves the chain head and the namespace first and fails before writing when
 either is missing. It then reads the registry once (providers, allowed senders), finds
-the verified payments of the window, and writes, in order: rejected candidates, new
-ledger rows, the refreshed leaderboard, and last the cursor, which commits the run
-(see ``paytally.plans.store``). A run log row records every attempt.
+the verified payments of the window, and writes, in order: rejected head polls and
+rejected candidates with their reasons, new ledger rows, the refreshed leaderboard, and
+last the cursor, which commits the run (see ``paytally.plans.store``). A run log row
+records every attempt.
 
 * ``run_cycle``: the window after the cursor up to the head minus the finality buffer.
 * ``run_backfill``: an explicit block range against today's registry; the cursor never moves back.
@@ -28,7 +29,7 @@ from paytally.operators.transfers import tracked, typed_transfers
 from paytally.plans.context import RunContext
 from paytally.plans.store import LedgerStore
 from paytally.settings import RunSettings
-from paytally.sources import schemas
+from paytally.sources import heads, schemas
 from paytally.sources.tables import Tables
 
 WRITE_STEPS = ("rejects", "ledger", "leaderboard", "cursor")
@@ -126,6 +127,8 @@ def run_cycle(spark: SparkSession, tables: Tables | str, state_dir: str, setting
             return
         normalized = ctx.normalized(window.from_block, window.to_block, transfers)
         new_cursor = cursor_advance(spark, cursor, cursor_at, window, s.as_of)
+        store.write("rejected_polls", batch, heads.rejected_polls(ctx.chain_filter(t.head_responses)),
+                    schemas.REJECTED_POLLS)
         _write_batch(store, batch, ctx, normalized, committed, new_cursor, stop_after)
         result.committed = True
 

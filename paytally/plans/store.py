@@ -3,6 +3,7 @@
 Parquet tables take no transactional updates, so every run N writes only its own
 ``batch_id=N`` partitions, in a fixed order:
 
+    rejected_polls/batch_id=N  chain-head polls that were rejected, with the reason
     rejects/batch_id=N      candidates that failed validation, with the reason
     ledger/batch_id=N       the run's new ledger rows
     leaderboard/batch_id=N  the whole leaderboard after the run

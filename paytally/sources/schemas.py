@@ -99,6 +99,11 @@ REJECTS = _schema(
     ("seq", L, False), ("provider_entry_namehash", S, False), ("tx_hash", S, True), ("reason", S, False),
 )
 
+REJECTED_POLLS = _schema(
+    ("poll_id", L, False), ("chain_id", L, False), ("http_status", I, False), ("body", S, True),
+    ("fetched_at", TS, False), ("reason", S, False),
+)
+
 INPUT_TABLES = {
     "entries": ENTRIES,
     "notes": NOTES,

@@ -89,15 +89,21 @@ class PaymentStream:
             return None
         cursor, cursor_at = store.cursor(committed)
         window = block_window(cursor, int(row.head_block), s.buffer)
-        late = (F.lit(False) if epoch is None
-                else (F.col("epoch") == epoch) & F.col("block_number").between(self.first_block, cursor))
         if window.is_empty and epoch is None:
             return None
         lo = min(self.first_block, window.from_block)
         hi = max(window.to_block, cursor)
         in_window = F.col("block_number").between(window.from_block, window.to_block)
-        rows = (landed.where(landing.bucket_range_filter(lo, hi))
-                .where(in_window | late).drop("epoch"))
+        window_buckets = landing.bucket_range_filter(window.from_block, window.to_block)
+        if epoch is None:
+            rows = landed.where(window_buckets & in_window)
+        else:
+            # Late rows can only be in this micro-batch's own partition; the partition-only
+            # predicate lets Spark read just that partition plus the window's buckets.
+            mine = F.col("epoch") == epoch
+            late = mine & F.col("block_number").between(self.first_block, cursor)
+            rows = landed.where((mine | window_buckets) & ((window_buckets & in_window) | late))
+        rows = rows.drop("epoch")
         result = RunResult(batch, window, False, store)
 
         def body():
