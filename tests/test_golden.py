@@ -60,6 +60,8 @@ def test_leaderboard_after_a_cycle(spark, golden):
     stale = reports.stale_providers(run.leaderboard(), dt.datetime(2024, 1, 6, 4)).collect()
     assert [r.provider_id for r in stale] == ["p-alpha"]
     assert run.store.cursor(run.store.committed_batch())[0] == 200
+    polls = spark.read.parquet(run.store.path("rejected_polls", run.batch)).collect()
+    assert sorted((p.poll_id, p.reason) for p in polls) == [(2, "bad_result"), (3, "http_status")]
 
 
 def test_a_later_head_adds_the_next_block(spark, tmp_path):
