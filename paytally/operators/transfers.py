@@ -32,6 +32,15 @@ RAW_TRANSFER_COLUMNS = ["seq", "hash", "block_number", "timeStamp", "from", "to"
                         "contract", "chain_id", "landed_at"]
 
 
+def one_per_seq(rows: DataFrame) -> DataFrame:
+    """One row per landed transfer.
+
+    Rows with equal ``seq`` are exact copies of one landing, so a full-row ``distinct``
+    keeps one of each; it runs as a hash aggregate that combines map-side, with no sort.
+    """
+    return rows.distinct()
+
+
 def typed_transfers(raw: DataFrame) -> DataFrame:
     """Raw transfers plus ``block_number`` (null unless all digits) and lower-cased addresses.
 
@@ -63,7 +72,7 @@ def _touching_wallets(t: DataFrame, wallets: DataFrame, broadcast_rows: int) ->
                .join(w_from, t.from_address == w_from._w_from, "left")
                .where(F.col("_w_to").isNotNull() | F.col("_w_from").isNotNull())
                .drop("_w_to", "_w_from"))
-    return matched.dropDuplicates(["seq"])
+    return one_per_seq(matched)
 
 
 def transfer_scan(transfers: DataFrame, wallets: DataFrame, from_block: int, to_block: int,
@@ -149,8 +158,7 @@ def late_arrivals(transfers: DataFrame, late_after_seconds: int = DEFAULT_LATE_A
          .where(F.col("block_time").isNotNull())
          .withColumn("lateness_seconds", whole_seconds_between("block_time", "landed_at"))
          .where(F.col("lateness_seconds") > late_after_seconds))
-    return (t.dropDuplicates(["seq"])
-            .select("seq", "hash", "block_number", "block_time", "landed_at", "lateness_seconds"))
+    return one_per_seq(t.select("seq", "hash", "block_number", "block_time", "landed_at", "lateness_seconds"))
 
 
 def approx_unique_senders(transfers: DataFrame, contract: str = DEFAULT_CONTRACT,
@@ -166,7 +174,7 @@ def approx_unique_senders(transfers: DataFrame, contract: str = DEFAULT_CONTRACT
         t = t.withColumns({"from_address": ascii_lower("from"), "to_address": ascii_lower("to")})
     t = t.where((F.col("chain_id") == chain_id) & (ascii_lower("contract") == contract.lower())
                 & F.col("to").isNotNull())
-    return (t.select("seq", "to_address", "from_address").dropDuplicates(["seq"])
+    return (one_per_seq(t.select("seq", "to_address", "from_address"))
             .groupBy(F.col("to_address"))
             .agg(F.count(F.lit(1)).alias("transfer_count"),
                  F.approx_count_distinct("from_address", rsd).cast("double").alias("sender_estimate")))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from paytally.operators import leaderboard as lb
 from paytally.operators import ledger, stats
 from paytally.operators.progress import BlockWindow, block_window, cursor_advance
-from paytally.operators.transfers import tracked, typed_transfers
+from paytally.operators.transfers import one_per_seq, tracked, typed_transfers
 from paytally.plans.context import RunContext
 from paytally.plans.store import LedgerStore
 from paytally.settings import RunSettings
@@ -183,7 +183,7 @@ def wallet_candidates(ctx: RunContext, prior_ledger: DataFrame) -> DataFrame:
     """
     s = ctx.settings
     cursors = stats.wallet_cursors(prior_ledger, ctx.providers, ctx.providers_small)
-    t = tracked(typed_transfers(ctx.tables.transfers), s.contract, s.chain_id).dropDuplicates(["seq"])
+    t = one_per_seq(tracked(typed_transfers(ctx.tables.transfers), s.contract, s.chain_id))
     c = cursors.select(F.col("wallet_address").alias("_w"), F.col("from_block").alias("_from"))
     resumed = t.join(c, (t.to_address == c._w) & (t.block_number >= c._from)).drop("_w", "_from")
     incoming = ctx.incoming(resumed)

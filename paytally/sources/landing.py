@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from paytally.functions import is_digits
-from paytally.operators.transfers import typed_transfers
+from paytally.operators.transfers import one_per_seq, typed_transfers
 
 # Width of a block bucket: 100,000 blocks, about 2.3 days of chain time at 2 s a block.
 # Within a bucket, each file holds a sorted block range, so file and row-group statistics
@@ -38,13 +38,13 @@ def transfer_landing(raw: DataFrame, width: int = BLOCK_BUCKET_WIDTH) -> DataFra
     """Typed, deduplicated transfers with a block bucket; rows with unreadable blocks are left out."""
     t = typed_transfers(raw.where(is_digits("blockNumber")))
     t = t.where(F.col("block_number").isNotNull()).withColumn("block_bucket", block_bucket("block_number", width))
-    return t.dropDuplicates(["seq"]).select(*LANDED_COLUMNS)
+    return one_per_seq(t.select(*LANDED_COLUMNS))
 
 
 def quarantined_transfers(raw: DataFrame) -> DataFrame:
     """Rows whose block number is not all digits (or overflows), one per seq."""
     bad = ~is_digits("blockNumber") | F.col("blockNumber").try_cast(LongType()).isNull()
-    return raw.where(bad).dropDuplicates(["seq"])
+    return one_per_seq(raw.where(bad))
 
 
 def write_landed(landed: DataFrame, path: str, mode: str = "overwrite") -> None:
