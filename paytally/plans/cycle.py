@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.operators import leaderboard as lb
+from paytally.operators.joins import bounded_broadcast
 from paytally.operators import ledger, stats
 from paytally.operators.progress import BlockWindow, block_window, cursor_advance
 from paytally.operators.transfers import one_per_seq, tracked, typed_transfers
@@ -184,7 +185,9 @@ def wallet_candidates(ctx: RunContext, prior_ledger: DataFrame) -> DataFrame:
     s = ctx.settings
     cursors = stats.wallet_cursors(prior_ledger, ctx.providers, ctx.providers_small)
     t = one_per_seq(tracked(typed_transfers(ctx.tables.transfers), s.contract, s.chain_id))
-    c = cursors.select(F.col("wallet_address").alias("_w"), F.col("from_block").alias("_from"))
+    # one resume point per provider wallet, so the providers' size decision applies
+    c = bounded_broadcast(cursors.select(F.col("wallet_address").alias("_w"), F.col("from_block").alias("_from")),
+                          ctx.providers_small)
     resumed = t.join(c, (t.to_address == c._w) & (t.block_number >= c._from)).drop("_w", "_from")
     incoming = ctx.incoming(resumed)
     return ledger.payment_normalize(ctx.verified(incoming, ctx.accounts, ctx.accounts_small))
