@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paytally.plans import catalog_sql
 from paytally.plans.store import new_state_dir
 from paytally.streaming.payment_stream import PaymentStream, leaderboard_stream, payment_stream, run_stream_to_end
 from tests.compare import duck, duck_rows, spark_rows
+from tests.conftest import data_dir
 
 STAMPS = {"created_at", "updated_at"}
 
@@ -23,7 +25,9 @@ def _expected_without_stamps(con, sql, columns):
     return sorted(duck_rows(con, f"SELECT {keep} FROM ({sql})"), key=repr)
 
 
-def test_stream_of_one_file_equals_batch_cycle(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_of_one_file_equals_batch_cycle(spark, scale):
+    sf001 = data_dir(scale)
     con = duck(sf001)
     ledger = payment_stream(spark, sf001)
     got = sorted(spark_rows(_without_stamps(ledger)), key=repr)
