@@ -12,6 +12,7 @@ from paytally.functions.columns import (
     hex_height,
     is_digits,
     parse_digits,
+    utc_literal,
     whole_seconds_between,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "hex_height",
     "is_digits",
     "parse_digits",
+    "utc_literal",
     "whole_seconds_between",
 ]

@@ -6,6 +6,7 @@ token micro-units, and block times are UTC wall-clock timestamps without a zone.
 
 from __future__ import annotations
 
+import datetime as _dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -69,6 +70,14 @@ def hex_height(c: Column | str) -> Column:
     return F.when(valid, F.conv(F.substring(_col(c), 3, 1 << 20), 16, 10).try_cast(LongType()))
 
 
+def utc_literal(value: _dt.datetime) -> Column:
+    """A timestamp-without-zone literal holding ``value``'s wall clock (UTC by convention).
+
+    Built from text, so neither the Python process's nor the session's time zone shifts it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in whole seconds, rounded down."""
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))

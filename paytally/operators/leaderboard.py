@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
-from paytally.functions import ascii_lower
+from paytally.functions import ascii_lower, utc_literal
 from paytally.sources.schemas import LEADERBOARD, LEADERBOARD_COLUMNS, RETIRED_LEADERBOARD_COLUMNS
 from paytally.settings import DEFAULT_AS_OF
 
@@ -44,7 +44,7 @@ STAT_TARGETS = {
 
 
 def _ts(as_of: _dt.datetime) -> F.Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return utc_literal(as_of)
 
 
 def schema_conform(leaderboard: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from paytally.operators.joins import is_small
-from paytally.functions import amount_from_micro_units, ascii_lower, epoch_seconds_to_utc, parse_digits
+from paytally.functions import (
+    amount_from_micro_units,
+    ascii_lower,
+    epoch_seconds_to_utc,
+    parse_digits,
+    utc_literal,
+)
 from paytally.sources.schemas import LEDGER_COLUMNS
 from paytally.settings import DEFAULT_AS_OF
 
@@ -121,7 +127,7 @@ def ledger_dedup(accepted: DataFrame, stored_ledger: DataFrame, as_of: _dt.datet
         new = winners.join(F.broadcast(collided), winners.tx_hash == collided._stored, "left_anti")
     else:
         new = winners.join(stored, winners.tx_hash == stored._stored, "left_anti")
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = utc_literal(as_of)
     new = new.withColumns({"created_at": ts, "updated_at": ts})
     cols = LEDGER_COLUMNS + (["seq", "provider_entry_namehash"] if keep_keys else [])
     return new.select(*cols)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from paytally.functions import fixed_two_decimals, whole_seconds_between
+from paytally.functions import fixed_two_decimals, utc_literal, whole_seconds_between
 from paytally.settings import DEFAULT_AS_OF, DEFAULT_STALE_AFTER
 
 
@@ -34,8 +34,8 @@ def active_providers(leaderboard: DataFrame) -> DataFrame:
 def stale_providers(leaderboard: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF,
                     age: _dt.timedelta = DEFAULT_STALE_AFTER) -> DataFrame:
     """Providers last paid strictly more than ``age`` before ``as_of``, oldest first."""
-    now = F.lit(as_of).cast("timestamp_ntz")
-    cutoff = F.lit(as_of - age).cast("timestamp_ntz")
+    now = utc_literal(as_of)
+    cutoff = utc_literal(as_of - age)
     return (leaderboard.where(F.col("last_transaction_at") < cutoff)
             .orderBy("last_transaction_at", "provider_entry_namehash")
             .select("provider_entry_namehash", "provider_id", "wallet_address", "last_transaction_at",

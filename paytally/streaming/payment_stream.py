@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paytally.functions import utc_literal
 from paytally.operators.progress import block_window, cursor_advance, stored_cursor
 from paytally.plans.context import RunContext
 from paytally.plans.cycle import RunResult, _attempt, _write_batch
@@ -82,7 +83,7 @@ class PaymentStream:
         ctx = RunContext(self.spark, self.tables, s, materialize=True)
         polls = ctx.chain_filter(self.tables.head_responses)
         if head_until is not None:
-            polls = polls.where(F.col("fetched_at") <= F.lit(head_until).cast("timestamp_ntz"))
+            polls = polls.where(F.col("fetched_at") <= utc_literal(head_until))
         row = heads.chain_head(polls).first()
         landed = self._landed()
         if row is None or row.head_block is None or landed is None:
