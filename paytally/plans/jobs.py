@@ -104,7 +104,7 @@ def transfer_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_state_dir(spark, "landed")
     landing.write_landed(landing.transfer_landing(raw), os.path.join(out, "transfers"))
     landing.quarantined_transfers(raw).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "transfers")).select(*landing.LANDED_COLUMNS)
+    return landing.read_landed(spark, os.path.join(out, "transfers")).select(*landing.LANDED_COLUMNS)
 
 
 def incremental_run_on_landed(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def incremental_run_on_landed(spark: SparkSession, tables_dir: str, settings: Ru
     t = Tables(spark, tables_dir)
     out = new_state_dir(spark, "landed")
     landing.write_landed(landing.transfer_landing(t.transfers), os.path.join(out, "transfers"))
-    landed = spark.read.parquet(os.path.join(out, "transfers"))
+    landed = landing.read_landed(spark, os.path.join(out, "transfers"))
     return cycle.run_cycle(spark, t, new_state_dir(spark), settings, transfers=landed).ledger()
 
 

@@ -8,11 +8,12 @@ all digits cannot be placed in a bucket and go to a quarantine instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from paytally.functions import is_digits
+from paytally.sources import schemas
 from paytally.operators.transfers import one_per_seq, typed_transfers
 
 # Width of a block bucket: 100,000 blocks, about 2.3 days of chain time at 2 s a block.
@@ -24,6 +25,19 @@ LANDED_COLUMNS = ["seq", "hash", "blockNumber", "timeStamp", "from", "to", "valu
                   "chain_id", "landed_at", "block_number", "from_address", "to_address", "block_bucket"]
 
 
+LANDED = StructType(
+    [f for f in schemas.TRANSFERS.fields]
+    + [StructField("block_number", LongType(), True), StructField("from_address", StringType(), True),
+       StructField("to_address", StringType(), True), StructField("block_bucket", LongType(), True)]
+)
+
+
+def read_landed(spark: SparkSession, path: str, extra_partitions: tuple[str, ...] = ()) -> DataFrame:
+    """The landed transfer table with its explicit schema (partition columns typed as bigint)."""
+    fields = list(LANDED.fields) + [StructField(p, LongType(), True) for p in extra_partitions]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def block_bucket(block: F.Column | str = "block_number", width: int = BLOCK_BUCKET_WIDTH) -> F.Column:
     c = F.col(block) if isinstance(block, str) else block
     return F.floor(c / F.lit(width)).cast(LongType())

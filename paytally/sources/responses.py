@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from paytally.functions import ascii_lower
+from paytally.sources import schemas
 from paytally.settings import DEFAULT_CHAIN_ID, DEFAULT_CONTRACT
 
 TRANSFER_FIELDS = ["hash", "blockNumber", "timeStamp", "from", "to", "value", "gasUsed"]
@@ -160,4 +161,4 @@ def land_responses(responses: DataFrame, out_dir: str, contract: str = DEFAULT_C
     unreadable_responses(responses).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     landed = os.path.join(out_dir, "transfers")
     response_landing(responses).write.mode("overwrite").parquet(landed)
-    return spark.read.parquet(landed)
+    return spark.read.schema(schemas.RESPONSE_TRANSFERS).parquet(landed)

@@ -99,6 +99,13 @@ REJECTS = _schema(
     ("seq", L, False), ("provider_entry_namehash", S, False), ("tx_hash", S, True), ("reason", S, False),
 )
 
+# Transfers landed from successful explorer answers: text exactly as the answer gave it.
+RESPONSE_TRANSFERS = _schema(
+    ("response_id", L, False), ("position", L, False), ("hash", S, True), ("blockNumber", S, True),
+    ("timeStamp", S, True), ("from", S, True), ("to", S, True), ("value", S, True), ("gasUsed", S, True),
+    ("contract", S, True), ("chain_id", L, False),
+)
+
 REJECTED_POLLS = _schema(
     ("poll_id", L, False), ("chain_id", L, False), ("http_status", I, False), ("body", S, True),
     ("fetched_at", TS, False), ("reason", S, False),

@@ -69,7 +69,7 @@ class PaymentStream:
     def _landed(self) -> DataFrame | None:
         if not path_exists(self.spark, self.landed_path):
             return None
-        return self.spark.read.parquet(self.landed_path)
+        return landing.read_landed(self.spark, self.landed_path, ("epoch",))
 
     def _settings_now(self) -> RunSettings:
         return self.settings.with_(as_of=_now()) if self.batch_time_stamps else self.settings
