@@ -18,7 +18,7 @@ from paytally.operators.joins import bounded_broadcast
 from paytally.operators.progress import window_frame
 from paytally.plans.context import RunContext
 from paytally.settings import RunSettings
-from paytally.sources import heads, responses
+from paytally.sources import heads, landing, responses
 from paytally.sources.tables import Tables
 
 
@@ -67,6 +67,11 @@ def chain_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heads.chain_head(Tables(spark, tables_dir).head_responses)
 
 
+def rejected_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chain-head polls that are not valid, with the reason they were rejected."""
+    return heads.rejected_polls(Tables(spark, tables_dir).head_responses)
+
+
 def block_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
     return window_frame(spark, c.window, c.cursor, c.head, c.settings.buffer)
@@ -134,6 +139,11 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfers.late_arrivals(Tables(spark, tables_dir).transfers)
 
 
+def quarantined_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed transfers whose block number is not all digits, set aside by landing."""
+    return landing.quarantined_transfers(Tables(spark, tables_dir).transfers)
+
+
 def approx_unique_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transfers.approx_unique_senders(Tables(spark, tables_dir).transfers)
 
@@ -283,3 +293,8 @@ def fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def response_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.response_landing(Tables(spark, tables_dir).responses)
+
+
+def unreadable_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Explorer answers with HTTP 200 whose body is not a JSON object, kept for inspection."""
+    return responses.unreadable_responses(Tables(spark, tables_dir).responses)

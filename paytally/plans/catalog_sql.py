@@ -558,3 +558,27 @@ cand AS (SELECT DISTINCT ON (seq) * FROM tracked)""", _chain(
     "0", "0", scan="SELECT c.* FROM cand c JOIN wcur ON c.to_address = wcur.wallet_address AND c.block_number >= wcur.fb",
     senders="accounts")) + f"""
 SELECT {LEDGER_COLS} FROM added"""
+
+REJECTED_POLLS = _with(HEAD_CTES) + """,
+reasons AS (
+  SELECT p.poll_id, h.chain_id, h.http_status, h.body, h.fetched_at,
+    CASE
+      WHEN h.http_status <> 200 THEN 'http_status'
+      WHEN p.j IS NULL OR json_type(p.j) <> 'OBJECT' THEN 'not_json_object'
+      WHEN coalesce(json_type(p.j, '$.error'), 'NULL') <> 'NULL' THEN 'error_member'
+      WHEN NOT p.valid THEN 'bad_result'
+    END AS reason
+  FROM polls p JOIN head_responses h USING (poll_id))
+SELECT * FROM reasons WHERE reason IS NOT NULL"""
+
+RUN_REJECTS = RUN_CTES + """
+SELECT seq, provider_entry_namehash, tx_hash, reason FROM validated WHERE reason IS NOT NULL"""
+
+QUARANTINED_TRANSFERS = """
+SELECT DISTINCT * FROM transfers
+WHERE NOT regexp_full_match(blockNumber, '[0-9]+') OR try_cast(blockNumber AS BIGINT) IS NULL"""
+
+UNREADABLE_RESPONSES = """
+SELECT response_id, wallet, from_block, to_block, body, fetched_at FROM responses
+WHERE http_status = 200
+  AND (body IS NULL OR NOT json_valid(body) OR json_type(CASE WHEN json_valid(body) THEN body END) <> 'OBJECT')"""

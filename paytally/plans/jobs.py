@@ -120,3 +120,12 @@ def response_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explorer answers landed as raw transfer rows, with outcomes, owed ranges and quarantine written."""
     raw = Tables(spark, tables_dir).responses
     return responses.land_responses(raw, new_state_dir(spark, "responses"))
+
+
+def run_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates one cycle rejected, with the first failing rule, read back from the run store."""
+    result = cycle.run_cycle(spark, tables_dir, new_state_dir(spark))
+    rejects = result.store.rejects(result.store.committed_batch())
+    if rejects is None:
+        return spark.createDataFrame([], schemas.REJECTS)
+    return rejects.select(*schemas.REJECTS.fieldNames())

@@ -20,7 +20,8 @@ QUERIES = [
     "address_normalize", "recent_payments", "schema_conform", "leaderboard_seed", "leaderboard_refresh",
     "leaderboard_upsert", "leaderboard_ranked", "active_providers", "stale_providers", "refresh_report",
     "leaderboard_audit", "wallet_drift", "deployment_status", "run_health", "run_overlaps",
-    "response_classify", "failed_ranges", "fetch_plan", "response_landing",
+    "response_classify", "failed_ranges", "fetch_plan", "response_landing", "rejected_polls",
+    "quarantined_transfers", "unreadable_responses",
 ]
 
 
