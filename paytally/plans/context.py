@@ -40,12 +40,13 @@ class RunContext:
         return df.checkpoint(eager=True) if self.materialize else df
 
     def _lookup(self, df: DataFrame) -> tuple[DataFrame, bool]:
-        """A registry lookup kept for the run, and whether it is small enough to broadcast.
+        """A registry lookup for the run, and whether it is small enough to broadcast.
 
-        The lookup is checkpointed (jobs) or cached (reports) and counted once; every
-        join of the run reuses that one decision.
+        Jobs checkpoint the lookup, so every step of the run sees one snapshot of the
+        registry; reports keep it lazy, so a long-lived session holds no cached lookups.
+        Either way it is counted once and every join of the run reuses that decision.
         """
-        kept = df.checkpoint(eager=True) if self.materialize else df.cache()
+        kept = df.checkpoint(eager=True) if self.materialize else df
         return kept, kept.count() <= self.settings.broadcast_rows
 
     # registry -------------------------------------------------------------------
