@@ -92,9 +92,14 @@ class RunContext:
         return self._accounts[1]
 
     # chain head, cursor and window ------------------------------------------------
+    @cached_property
+    def chain_polls(self) -> DataFrame:
+        """The tracked chain's head polls, decoded once per run (kept by jobs)."""
+        return self._keep(heads.decoded_polls(self.chain_filter(self.tables.head_responses)))
+
     @cached_property
     def head(self) -> int:
-        return heads.head_block(self.tables.head_responses, self.settings.chain_id)
+        return heads.head_of_decoded(self.chain_polls, self.settings.chain_id)
 
     @cached_property
     def cursor_row(self):

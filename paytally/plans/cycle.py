@@ -30,7 +30,7 @@ from paytally.operators.transfers import one_per_seq, tracked, typed_transfers
 from paytally.plans.context import RunContext
 from paytally.plans.store import LedgerStore
 from paytally.settings import RunSettings
-from paytally.sources import heads, schemas
+from paytally.sources import schemas
 from paytally.sources.tables import Tables
 
 WRITE_STEPS = ("rejects", "ledger", "leaderboard", "cursor")
@@ -128,7 +128,7 @@ def run_cycle(spark: SparkSession, tables: Tables | str, state_dir: str, setting
             return
         normalized = ctx.normalized(window.from_block, window.to_block, transfers)
         new_cursor = cursor_advance(spark, cursor, cursor_at, window, s.as_of)
-        store.write("rejected_polls", batch, heads.rejected_polls(ctx.chain_filter(t.head_responses)),
+        store.write("rejected_polls", batch, ctx.chain_polls.where(F.col("reason").isNotNull()).drop("height"),
                     schemas.REJECTED_POLLS)
         _write_batch(store, batch, ctx, normalized, committed, new_cursor, stop_after)
         result.committed = True

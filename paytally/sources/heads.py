@@ -54,7 +54,12 @@ def rejected_polls(head_responses: DataFrame) -> DataFrame:
 
 def head_block(head_responses: DataFrame, chain_id: int) -> int:
     """Latest valid height of one chain; raises ``NoValidHead`` when there is none."""
-    row = chain_head(head_responses.where(F.col("chain_id") == chain_id)).first()
-    if row is None or row.head_block is None:
+    return head_of_decoded(decoded_polls(head_responses.where(F.col("chain_id") == chain_id)), chain_id)
+
+
+def head_of_decoded(polls: DataFrame, chain_id: int) -> int:
+    """Latest valid height among already decoded polls of one chain; raises ``NoValidHead``."""
+    row = polls.agg(F.max("height").alias("h")).first()
+    if row is None or row.h is None:
         raise NoValidHead(f"no valid chain head for chain {chain_id}")
-    return int(row.head_block)
+    return int(row.h)
