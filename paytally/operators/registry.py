@@ -168,8 +168,9 @@ def registry_paths(entries: DataFrame, checkpoint: bool = True) -> DataFrame:
     spark = entries.sparkSession
     use_ckpt = checkpoint and spark.sparkContext.getCheckpointDir() is not None
     keep = (lambda df: df.checkpoint(eager=True)) if use_ckpt else (lambda df: df)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = entries.select("namehash", "parent_hash", "label", "full_name")
+    # about 100,000 entries per partition, at most the session's shuffle partitions
+    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-nodes.count() // 100_000)))
     parents = keep(nodes.select(F.col("namehash").alias("p_hash"), F.col("parent_hash").alias("p_parent"),
                                 F.col("label").alias("p_label")).repartition(parts, "p_hash"))
     walk = nodes.select(
