@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.operators import leaderboard as lb
-from paytally.operators.joins import bounded_broadcast
+from paytally.functions import ascii_lower, utc_literal
+from paytally.operators.joins import bounded_broadcast, is_small
 from paytally.operators import ledger, stats
 from paytally.operators.progress import BlockWindow, block_window, cursor_advance
 from paytally.operators.transfers import one_per_seq, tracked, typed_transfers
@@ -80,16 +81,53 @@ def _write_batch(store: LedgerStore, batch: int, ctx: RunContext, normalized: Da
     added = ledger.ledger_dedup(ledger.accepted_rows(normalized), prior, s.as_of, winners_bound=s.broadcast_rows)
     store.write("ledger", batch, added, schemas.LEDGER)
     step("ledger")
-    after = prior.unionByName(store.new_rows(batch))
-    base = store.leaderboard(committed, s.as_of)
-    seeded = lb.leaderboard_seed(base, ctx.providers, s.as_of) if seed else base
-    refreshed = lb.leaderboard_refresh(seeded, stats.wallet_stats(after), s.as_of).drop("matched")
+    refreshed, paid = _refreshed_leaderboard(store, batch, committed, ctx, prior, seed)
+    store.write("paid_wallets", batch, paid, schemas.PAID_WALLETS)
     store.write("leaderboard", batch, refreshed, schemas.LEADERBOARD)
     step("leaderboard")
     store.write("cursor", batch, new_cursor, schemas.CURSOR)
     step("cursor")
 
 
+def _refreshed_leaderboard(store: LedgerStore, batch: int, committed: int, ctx: RunContext, prior: DataFrame,
+                           seed: bool) -> tuple[DataFrame, DataFrame]:
+    """The leaderboard after a batch, and the set of wallets the ledger has paid.
+
+    Every row whose wallet the ledger has paid carries that wallet's statistics over the
+    whole ledger and the run's time. When the previous batch of this store recorded its
+    paid wallets, its leaderboard already holds exact statistics for all of them, so only
+    wallets this batch paid, and wallets of providers listed by this batch, are
+    re-aggregated; the other paid rows are only re-stamped. Otherwise the whole ledger is
+    aggregated once.
+    """
+    s = ctx.settings
+    new = store.new_rows(batch)
+    after = prior.unionByName(new)
+    base = store.leaderboard(committed, s.as_of)
+    seeded = lb.leaderboard_seed(base, ctx.providers, s.as_of) if seed else base
+    previous = store.paid_wallets(committed) if committed > 0 else None
+    if previous is None:
+        wallet_stats = stats.wallet_stats(after)
+        refreshed = lb.leaderboard_refresh(seeded, wallet_stats, s.as_of).drop("matched")
+        return refreshed, wallet_stats.select(F.col("to_address").alias("wallet_address"))
+    touched = new.select(ascii_lower("to_address").alias("wallet_address"))
+    listed = (seeded.join(base.select("provider_entry_namehash"), "provider_entry_namehash", "left_anti")
+              .select(ascii_lower("wallet_address").alias("wallet_address")))
+    redo = touched.unionByName(listed).distinct()
+    redo_small = is_small(redo, s.broadcast_rows)
+    low = after.withColumn("_to", ascii_lower("to_address"))
+    part = stats.wallet_stats(low.join(bounded_broadcast(redo, redo_small), low._to == F.col("wallet_address"),
+                                       "left_semi").drop("_to"))
+    paid = previous.unionByName(touched).distinct()
+    refreshed = lb.leaderboard_refresh(seeded, part, s.as_of)
+    was_paid = bounded_broadcast(previous.select(F.col("wallet_address").alias("_paid")), redo_small)
+    restamp = F.col("_paid").isNotNull() & ~F.col("matched")
+    refreshed = (refreshed.join(was_paid, ascii_lower(refreshed.wallet_address) == was_paid._paid, "left")
+                 .withColumn("updated_at", F.when(restamp, utc_literal(s.as_of)).otherwise(F.col("updated_at")))
+                 .select(*schemas.LEADERBOARD_COLUMNS))
+    return refreshed, paid
+
+
 def _attempt(spark: SparkSession, store: LedgerStore, batch: int, body) -> bool:
     started = _now()
     try:

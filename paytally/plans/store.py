@@ -6,6 +6,7 @@ Parquet tables take no transactional updates, so every run N writes only its own
     rejected_polls/batch_id=N  chain-head polls that were rejected, with the reason
     rejects/batch_id=N      candidates that failed validation, with the reason
     ledger/batch_id=N       the run's new ledger rows
+    paid_wallets/batch_id=N the wallets the ledger has paid after the run
     leaderboard/batch_id=N  the whole leaderboard after the run
     cursor/batch_id=N       the cursor after the run -- written last; it commits run N
     run_log/batch_id=N      one row per attempt, ok or failed
@@ -132,6 +133,12 @@ class LedgerStore:
         block, updated = self.cursor(upto)
         return self.spark.createDataFrame([(block, updated or as_of)], schemas.CURSOR)
 
+    def paid_wallets(self, batch: int) -> DataFrame | None:
+        """Wallets the ledger had paid as of ``batch``, when that batch recorded them."""
+        if not path_exists(self.spark, self.path("paid_wallets", batch)):
+            return None
+        return self.spark.read.schema(schemas.PAID_WALLETS).parquet(self.path("paid_wallets", batch))
+
     def rejects(self, upto: int) -> DataFrame | None:
         r = self._read("rejects", schemas.REJECTS)
         return None if r is None else r.where(F.col("batch_id") <= upto)

@@ -106,6 +106,9 @@ RESPONSE_TRANSFERS = _schema(
     ("contract", S, True), ("chain_id", L, False),
 )
 
+# Wallets the ledger has paid, as of a batch (lower-case).
+PAID_WALLETS = _schema(("wallet_address", S, False))
+
 REJECTED_POLLS = _schema(
     ("poll_id", L, False), ("chain_id", L, False), ("http_status", I, False), ("body", S, True),
     ("fetched_at", TS, False), ("reason", S, False),

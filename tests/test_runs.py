@@ -72,6 +72,7 @@ def test_consecutive_runs_equal_one_run(spark, sf001):
     cycle.run_backfill(spark, sf001, state, mid + 1, ctx.window.to_block)
     final = LedgerStore(spark, state, Tables(spark, sf001))
     assert _rows(final.ledger(final.committed_batch())) == _rows(whole.ledger())
+    assert _rows(final.leaderboard(final.committed_batch())) == _rows(whole.leaderboard())
     assert split.committed
 
 
@@ -92,3 +93,20 @@ def test_hot_wallet_and_sender_keep_every_payment(spark, tmp_path):
     cold = cycle.run_cycle(spark, folder, new_state_dir(spark, "runs"))
     assert _rows(hot.ledger()) == _rows(cold.ledger())
     assert _rows(hot.leaderboard()) == _rows(cold.leaderboard())
+
+
+def test_many_small_runs_equal_one_run(spark, sf001):
+    """Backfills over consecutive block slices, each a batch, end with one run's ledger and leaderboard."""
+    from paytally.plans.context import RunContext
+    whole = cycle.run_cycle(spark, sf001, new_state_dir(spark, "runs"))
+    w = RunContext(spark, Tables(spark, sf001)).window
+    state = new_state_dir(spark, "runs")
+    step = (w.to_block - w.from_block) // 4 + 1
+    lo = w.from_block
+    while lo <= w.to_block:
+        cycle.run_backfill(spark, sf001, state, lo, min(lo + step - 1, w.to_block))
+        lo += step
+    final = LedgerStore(spark, state, Tables(spark, sf001))
+    assert final.committed_batch() == 4
+    assert _rows(final.ledger(4)) == _rows(whole.ledger())
+    assert _rows(final.leaderboard(4)) == _rows(whole.leaderboard())

@@ -60,4 +60,7 @@ def test_stream_restarted_from_checkpoint_equals_batch_cycle(spark, sf001, tmp_p
     ledger = stream.ledger()
     got = sorted(spark_rows(_without_stamps(ledger)), key=repr)
     assert got == _expected_without_stamps(con, catalog_sql.INCREMENTAL_RUN, ledger.columns)
+    board = stream.leaderboard()
+    got = sorted(spark_rows(_without_stamps(board)), key=repr)
+    assert got == _expected_without_stamps(con, catalog_sql.INCREMENTAL_LEADERBOARD, board.columns)
     assert stream.store.committed_batch() >= 2
