@@ -120,7 +120,7 @@ def _refreshed_leaderboard(store: LedgerStore, batch: int, committed: int, ctx:
                                        "left_semi").drop("_to"))
     paid = previous.unionByName(touched).distinct()
     refreshed = lb.leaderboard_refresh(seeded, part, s.as_of)
-    was_paid = bounded_broadcast(previous.select(F.col("wallet_address").alias("_paid")), redo_small)
+    was_paid = bounded_broadcast(previous.select(F.col("wallet_address").alias("_paid")), s.broadcast_rows)
     restamp = F.col("_paid").isNotNull() & ~F.col("matched")
     refreshed = (refreshed.join(was_paid, ascii_lower(refreshed.wallet_address) == was_paid._paid, "left")
                  .withColumn("updated_at", F.when(restamp, utc_literal(s.as_of)).otherwise(F.col("updated_at")))
