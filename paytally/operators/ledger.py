@@ -76,6 +76,11 @@ def _with_status(normalized: DataFrame, check_address_format: bool) -> DataFrame
     return normalized.withColumn("reason", reason)
 
 
+def with_reason(normalized: DataFrame, check_address_format: bool = False) -> DataFrame:
+    """Normalized rows with ``reason``: the first failing validation rule, null when all pass."""
+    return _with_status(normalized, check_address_format)
+
+
 def ledger_validate(normalized: DataFrame, check_address_format: bool = False) -> DataFrame:
     """Status of each candidate: ``accepted`` or ``rejected`` with the first failing rule.
 

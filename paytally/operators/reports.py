@@ -121,10 +121,12 @@ def sync_lag(spark: SparkSession, chain_id: int, head: int | None, cursor: int,
                                  "blocks_behind bigint")
 
 
-def ingest_funnel(providers: DataFrame, scanned: DataFrame, incoming: DataFrame, verified: DataFrame,
-                  validated: DataFrame, added: DataFrame) -> DataFrame:
+def ingest_funnel(providers: DataFrame, scanned: DataFrame, candidates: DataFrame, added: DataFrame) -> DataFrame:
     """Per provider for one run: transfers fetched, incoming, verified, accepted and added.
 
+    ``candidates`` holds every incoming (transfer, provider) row, normalised, with
+    ``from_entry_name`` null for senders that are not allowed and ``reason`` the first
+    failing validation rule; one aggregation counts incoming, verified and accepted rows.
     ``fetched`` counts scanned rows whose sender or recipient is the provider's wallet;
     ``added`` counts new ledger rows whose winning candidate belongs to the provider.
     Providers with nothing get zeros.
@@ -134,15 +136,13 @@ def ingest_funnel(providers: DataFrame, scanned: DataFrame, incoming: DataFrame,
     p = providers.select("provider_entry_namehash", "wallet_address")
     fetched = (touched.join(p, touched.a == p.wallet_address)
                .groupBy("provider_entry_namehash").agg(F.count(F.lit(1)).alias("fetched")))
-
-    def per_provider(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("provider_entry_namehash").agg(F.count(F.lit(1)).alias(name))
-
+    funnel = candidates.groupBy("provider_entry_namehash").agg(
+        F.count(F.lit(1)).alias("incoming"),
+        F.count("from_entry_name").alias("verified"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"))
+    kept = added.groupBy("provider_entry_namehash").agg(F.count(F.lit(1)).alias("added"))
     out = providers.select("provider_entry_namehash")
-    parts = [fetched, per_provider(incoming, "incoming"), per_provider(verified, "verified"),
-             per_provider(validated.where(F.col("status") == "accepted"), "accepted"),
-             per_provider(added, "added")]
-    for part in parts:
+    for part in (fetched, funnel, kept):
         out = out.join(part, "provider_entry_namehash", "left")
     names = ["fetched", "incoming", "verified", "accepted", "added"]
     return out.select("provider_entry_namehash",

@@ -173,11 +173,16 @@ def ingest_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = c.window
     scanned = c.scanned(w.from_block, w.to_block)
     inc = c.incoming(scanned)
-    ver = c.verified(inc)
-    norm = ledger.payment_normalize(ver)
-    added = ledger.ledger_dedup(ledger.accepted_rows(norm), c.tables.stored_ledger, c.settings.as_of,
-                                keep_keys=True)
-    return reports.ingest_funnel(c.providers, scanned, inc, ver, ledger.ledger_validate(norm), added)
+    # Allowed senders always carry a name, so a left join marks the verified rows, and
+    # unverified rows fail validation on the missing name: accepted rows are exactly the
+    # rows with no reason.
+    senders = bounded_broadcast(c.senders.select(F.col("tba").alias("_tba"), F.col("full_name").alias("from_entry_name")),
+                                c.senders_small)
+    flagged = inc.join(senders, inc.from_address == senders._tba, "left").drop("_tba")
+    candidates = ledger.with_reason(ledger.payment_normalize(flagged))
+    accepted = candidates.where(F.col("reason").isNull()).drop("reason")
+    added = ledger.ledger_dedup(accepted, c.tables.stored_ledger, c.settings.as_of, keep_keys=True)
+    return reports.ingest_funnel(c.providers, scanned, candidates, added)
 
 
 # ledger statistics -------------------------------------------------------------------
