@@ -24,8 +24,17 @@ TRANSFER_FIELDS = ["hash", "blockNumber", "timeStamp", "from", "to", "value", "g
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
+    """Responses with the body parsed once (``_v``) and the outcome; already parsed frames pass through."""
+    if {"_v", "_is_object", "outcome"}.issubset(responses.columns):
+        return responses
     parsed = responses.withColumn("_v", F.expr("try_parse_json(body)"))
-    return parsed.withColumn("_is_object", F.col("_v").isNotNull() & F.ltrim("body").startswith("{"))
+    parsed = parsed.withColumn("_is_object", F.col("_v").isNotNull() & F.ltrim("body").startswith("{"))
+    return parsed.withColumn("outcome", _outcome())
+
+
+def classified(responses: DataFrame) -> DataFrame:
+    """Responses with their parsed body and outcome, for several outputs to share one parse."""
+    return _parsed(responses)
 
 
 def _outcome() -> F.Column:
@@ -46,7 +55,7 @@ def _outcome() -> F.Column:
 
 def response_classify(responses: DataFrame) -> DataFrame:
     """Outcome of each response and, for ``ok``, the number of transfers it carries."""
-    p = _parsed(responses).withColumn("outcome", _outcome())
+    p = _parsed(responses)
     n = F.coalesce(F.size(F.expr("try_variant_get(_v, '$.result', 'array<variant>')")), F.lit(0))
     return p.select("response_id", ascii_lower("wallet").alias("wallet"), "from_block", "to_block", "outcome",
                     F.when(F.col("outcome") == "ok", F.greatest(n, F.lit(0))).otherwise(0)
@@ -57,7 +66,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     """Classified responses with the request columns kept, for owed-range bookkeeping."""
     return _parsed(responses).select(
         "response_id", ascii_lower("wallet").alias("wallet"), ascii_lower("contract").alias("contract"),
-        "chain_id", "from_block", "to_block", "fetched_at", _outcome().alias("outcome"))
+        "chain_id", "from_block", "to_block", "fetched_at", "outcome")
 
 
 def response_landing(responses: DataFrame) -> DataFrame:
@@ -66,7 +75,7 @@ def response_landing(responses: DataFrame) -> DataFrame:
     Nothing is deduplicated or filtered: a transfer returned twice lands twice, under
     different response ids. ``position`` is the 0-based index in the result array.
     """
-    ok = _parsed(responses).where(_outcome() == "ok")
+    ok = _parsed(responses).where(F.col("outcome") == "ok")
     elems = ok.select("response_id", "chain_id",
                       F.posexplode(F.expr("try_variant_get(_v, '$.result', 'array<variant>')"))
                       .alias("position", "e"))
@@ -156,6 +165,10 @@ def land_responses(responses: DataFrame, out_dir: str, contract: str = DEFAULT_C
     and ``transfers`` (one raw row per element of each ``ok`` answer).
     """
     spark = responses.sparkSession
+    # parse every body once; the four outputs read the kept, classified answers
+    responses = classified(responses)
+    if spark.sparkContext.getCheckpointDir():
+        responses = responses.checkpoint(eager=True)
     response_classify(responses).write.mode("overwrite").parquet(os.path.join(out_dir, "outcomes"))
     failed_ranges(responses, contract, chain_id).write.mode("overwrite").parquet(os.path.join(out_dir, "owed"))
     unreadable_responses(responses).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
