@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: The pattern that splits a text into pieces, which are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words, pieces and judged token pairs that a task remembers at most, before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 class BytePairs:

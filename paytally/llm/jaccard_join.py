@@ -30,16 +30,17 @@ from paytally.llm.storage import keep
 SHINGLE_WORDS = 5
 #: A shingle in at least this many documents is common and comes late in the global order.
 COMMON = 16
-#: Size of the two bit maps over shingle hashes (common; in two documents or more). Both
-#: only steer order and pruning: shingles that meet in one bit cost time, not links.
-MAP_BITS = 28
-_BUFFERED = 1 << 22
+#: The two bit maps over shingle hashes (common; in two documents or more) have 2^27 bits
+#: each. They only steer order and pruning: shingles that meet in one bit cost time, not
+#: links. For a corpus with more repeated shingles than that, ask for larger maps.
+MAP_BITS = 27
+_BUFFERED = 1 << 20
 
 _DESCRIBED = ("doc_id long, n_shingles long, set_key binary, prefix_key binary, "
               "tokens array<long>, places array<int>, sketch binary")
 
 
-def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", map_bits: int = MAP_BITS) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Words are separated by ASCII white space and compared with A-Z lower-cased. A text of
@@ -50,7 +51,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     with a null ``component_id``. Other columns are ignored.
     """
     docs = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    maps = docs.sparkSession.sparkContext.broadcast(_shingle_maps(docs))
+    maps = docs.sparkSession.sparkContext.broadcast(_shingle_maps(docs, map_bits))
     described = keep(docs.mapInArrow(lambda batches: _describe(batches, maps.value), _DESCRIBED), "described")
     linkable = described.where("n_shingles > 0 and doc_id is not null")
     detail = F.min(F.struct("doc_id", "n_shingles", "prefix_key", "tokens", "places", "sketch"))
@@ -89,7 +90,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield own[np.concatenate(([True], own[1:] != own[:-1]))]
 
 
-def _shingle_maps(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_maps(docs: DataFrame, map_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Bit maps of the shingles in at least 2 and at least ``COMMON`` documents, over all documents.
 
     Hashes travel as packed arrays, dealt by their leading bits to many even buckets; of a
@@ -98,8 +99,8 @@ def _shingle_maps(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(16, max(4, (8 * partitions).bit_length()))
     slices = (docs.select("text").mapInArrow(lambda batches: _packed_hashes(batches, bits), "bucket int, hashes binary")
-              .groupBy("bucket").applyInArrow(lambda t: _count_bucket(t, bits), "bucket int, repeated binary, common binary"))
-    width = 1 << (MAP_BITS - bits - 3)
+              .groupBy("bucket").applyInArrow(lambda t: _count_bucket(t, map_bits - bits), "bucket int, repeated binary, common binary"))
+    width = 1 << (map_bits - bits - 3)
     maps = np.zeros((2, 1 << bits, width), np.uint8)
     for bucket, *slices_of_bucket in zip(*slices.toArrow().columns):
         for bit_map, part in zip(maps, slices_of_bucket):
@@ -132,19 +133,19 @@ def _packed_hashes(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.
         yield packed()
 
 
-def _count_bucket(table: pa.Table, bits: int) -> pa.Table:
+def _count_bucket(table: pa.Table, slice_bits: int) -> pa.Table:
     values = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("hashes").combine_chunks()]))
     out = []
     for least in (2, COMMON):
         same = values[least - 1:] == values[:len(values) - least + 1]
-        seen = np.zeros(1 << (MAP_BITS - bits), bool)
-        seen[values[:len(same)][same] >> np.uint32(32 - (MAP_BITS - bits))] = True
+        seen = np.zeros(1 << slice_bits, bool)
+        seen[values[:len(same)][same] >> np.uint32(32 - slice_bits)] = True
         out.append(np.packbits(seen).tobytes())
     return pa.table({"bucket": table.column("bucket")[:1].cast(pa.int32()), "repeated": pa.array([out[0]], pa.binary()), "common": pa.array([out[1]], pa.binary())})
 
 
 def _marked(bit_map: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - MAP_BITS)
+    at = hashes >> np.uint64(64 - (8 * len(bit_map) - 1).bit_length())
     return (bit_map[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1
 
 
