@@ -1,14 +1,16 @@
 """Documents whose sets of word shingles have a Jaccard similarity of 0.75 or more.
 
-An exact join on grouped prefixes. All shingles share one global order: by hash, with
-common shingles moved to the end. Two sets that are similar enough must share a shingle
+An exact join on grouped prefixes. All shingles share one global order: rarest first by
+powers of two of their document counts, then by hash. Two sets that are similar enough must share a shingle
 among the first ``n - ceil(0.75 n) + 1`` of each (their prefixes). Documents are
 collapsed twice before candidates are sought: equal sets become one, then sets with
 identical prefix and size become one group. Candidate pairs are sought between groups,
-expanded to their members and verified on whole sets.
+expanded to their members and verified on whole sets. Shingles that no other document
+has bound what two sets can share, which rules most sets out before any pair is formed.
 
 Links are only needed as far as they decide who is reachable from whom. So a first
-round compares the holders of a shingle with one pivot; the second compares all holders
+round compares the holders of a shingle with one pivot, the one with the fewest shingles
+of its own; the second compares all holders
 that are still in different components. No link between different components is lost,
 and a group of thousands of near copies costs thousands of comparisons, not millions.
 """
@@ -28,16 +30,16 @@ from paytally.llm.components import connected_components
 from paytally.llm.storage import keep
 
 SHINGLE_WORDS = 5
-#: A shingle in at least this many documents is common and comes late in the global order.
-COMMON = 16
-#: The two bit maps over shingle hashes (common; in two documents or more) have 2^27 bits
-#: each. They only steer order and pruning: shingles that meet in one bit cost time, not
-#: links. For a corpus with more repeated shingles than that, ask for larger maps.
-MAP_BITS = 27
+#: The map of how common shingles are has 2^26 cells of four bits. It only steers order and
+#: pruning: shingles that meet in one cell cost time, not links. For a corpus with more
+#: repeated shingles than that, ask for a larger map.
+MAP_BITS = 26
+#: Size of the short parity sketch that is compared while pairs are formed.
+PARITY_LONGS = 8
 _BUFFERED = 1 << 20
 
 _DESCRIBED = ("doc_id long, n_shingles long, set_key binary, prefix_key binary, "
-              "tokens array<long>, places array<int>, sketch binary")
+              "tokens array<long>, places array<int>, sketch binary, shared long, parity array<long>")
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", map_bits: int = MAP_BITS) -> DataFrame:
@@ -51,16 +53,17 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     with a null ``component_id``. Other columns are ignored.
     """
     docs = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    maps = docs.sparkSession.sparkContext.broadcast(_shingle_maps(docs, map_bits))
-    described = keep(docs.mapInArrow(lambda batches: _describe(batches, maps.value), _DESCRIBED), "described")
+    levels = docs.sparkSession.sparkContext.broadcast(_shingle_levels(docs, map_bits))
+    described = keep(docs.mapInArrow(lambda batches: _describe(batches, levels.value), _DESCRIBED), "described")
     linkable = described.where("n_shingles > 0 and doc_id is not null")
-    detail = F.min(F.struct("doc_id", "n_shingles", "prefix_key", "tokens", "places", "sketch"))
+    detail = F.min(F.struct("doc_id", "n_shingles", "prefix_key", "tokens", "places", "sketch", "shared", "parity"))
     sets = keep(linkable.groupBy("set_key").agg(detail.alias("s")).select("set_key", "s.*")
                 .withColumnRenamed("doc_id", "node").withColumnRenamed("n_shingles", "n"), "sets")
-    groups = keep(sets.groupBy("prefix_key").agg(F.min(F.struct("node", "n", "tokens", "places")).alias("g"))
-                  .select("prefix_key", F.col("g.node").alias("lead"), "g.n", "g.tokens", "g.places"), "groups")
-    members = keep(sets.select("prefix_key", "node").join(groups.select("prefix_key", "lead"), "prefix_key")
-                   .select("node", "lead"), "members")
+    similar = sets.where("4 * shared >= 3 * n")
+    groups = keep(similar.groupBy("prefix_key").agg(F.min(F.struct("node", "n", "tokens", "places")).alias("g"), F.max("shared").alias("shared"))
+                  .select("prefix_key", F.col("g.node").alias("lead"), "g.n", "g.tokens", "g.places", "shared"), "groups")
+    members = keep(similar.select("prefix_key", "node", "shared", "parity").join(groups.select("prefix_key", "lead"), "prefix_key")
+                   .select("node", "lead", "shared", "parity"), "members")
 
     first = _pivot_pairs(groups).union(members.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")))
     tried = keep(first.distinct(), "pairs")
@@ -90,22 +93,20 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield own[np.concatenate(([True], own[1:] != own[:-1]))]
 
 
-def _shingle_maps(docs: DataFrame, map_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bit maps of the shingles in at least 2 and at least ``COMMON`` documents, over all documents.
+def _shingle_levels(docs: DataFrame, map_bits: int) -> np.ndarray:
+    """For each cell of hashes, the binary logarithm of how many documents hold its commonest shingle.
 
-    Hashes travel as packed arrays, dealt by their leading bits to many even buckets; of a
-    shingle's repeats within one task only as many travel as can change the answer.
+    All documents count. Hashes travel as packed arrays, counted within each task first and
+    dealt by their leading bits to many even buckets.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(16, max(4, (8 * partitions).bit_length()))
-    slices = (docs.select("text").mapInArrow(lambda batches: _packed_hashes(batches, bits), "bucket int, hashes binary")
-              .groupBy("bucket").applyInArrow(lambda t: _count_bucket(t, map_bits - bits), "bucket int, repeated binary, common binary"))
-    width = 1 << (map_bits - bits - 3)
-    maps = np.zeros((2, 1 << bits, width), np.uint8)
-    for bucket, *slices_of_bucket in zip(*slices.toArrow().columns):
-        for bit_map, part in zip(maps, slices_of_bucket):
-            bit_map[bucket.as_py()] = np.frombuffer(part.as_buffer(), np.uint8)
-    return maps[0].ravel(), maps[1].ravel()
+    slices = (docs.select("text").mapInArrow(lambda batches: _packed_hashes(batches, bits), "bucket int, hashes binary, counts binary")
+              .groupBy("bucket").applyInArrow(lambda t: _count_bucket(t, map_bits - bits), "bucket int, levels binary").toArrow())
+    levels = np.zeros((1 << bits, 1 << (map_bits - bits - 1)), np.uint8)
+    for bucket, part in zip(*slices.columns):
+        levels[bucket.as_py()] = np.frombuffer(part.as_buffer(), np.uint8)
+    return levels.ravel()
 
 
 def _packed_hashes(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
@@ -113,14 +114,14 @@ def _packed_hashes(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.
 
     def packed() -> pa.RecordBatch:
         values = np.sort(np.concatenate(held))
-        at = np.arange(len(values))
-        run = np.maximum.accumulate(np.where(np.concatenate(([True], values[1:] != values[:-1])), at, 0))
-        values = values[at - run < COMMON]
+        first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+        counts = np.minimum(np.diff(np.append(first, len(values))), 65_535).astype(np.uint16)
+        values = values[first]
         edges = np.searchsorted(values >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
         short = ((values >> np.uint64(32 - bits)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
         used = np.flatnonzero(np.diff(edges))
-        return pa.record_batch([pa.array(used, pa.int32()), pa.array([short[edges[i]:edges[i + 1]].tobytes() for i in used], pa.binary())],
-                               names=["bucket", "hashes"])
+        parts = [pa.array([x[edges[i]:edges[i + 1]].tobytes() for i in used], pa.binary()) for x in (short, counts)]
+        return pa.record_batch([pa.array(used, pa.int32()), *parts], names=["bucket", "hashes", "counts"])
 
     for batch in batches:
         for own in shingle_sets(batch.column(0)):
@@ -134,43 +135,48 @@ def _packed_hashes(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.
 
 
 def _count_bucket(table: pa.Table, slice_bits: int) -> pa.Table:
-    values = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("hashes").combine_chunks()]))
-    out = []
-    for least in (2, COMMON):
-        same = values[least - 1:] == values[:len(values) - least + 1]
-        seen = np.zeros(1 << slice_bits, bool)
-        seen[values[:len(same)][same] >> np.uint32(32 - slice_bits)] = True
-        out.append(np.packbits(seen).tobytes())
-    return pa.table({"bucket": table.column("bucket")[:1].cast(pa.int32()), "repeated": pa.array([out[0]], pa.binary()), "common": pa.array([out[1]], pa.binary())})
-
-
-def _marked(bit_map: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - (8 * len(bit_map) - 1).bit_length())
-    return (bit_map[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1
-
-
-def _describe(batches: Iterator[pa.RecordBatch], maps: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    values, counts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
+                      for name, kind in (("hashes", np.uint32), ("counts", np.uint16)))
+    order = np.argsort(values)
+    values = values[order]
+    first = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+    level = np.minimum(np.log2(np.add.reduceat(counts[order].astype(np.int64), first)), 15).astype(np.uint8)
+    cell = values[first] >> np.uint32(32 - slice_bits)
+    start = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
+    levels = np.zeros(1 << slice_bits, np.uint8)
+    levels[cell[start]] = np.maximum.reduceat(level, start)
+    packed = levels[::2] | levels[1::2] << 4
+    return pa.table({"bucket": table.column("bucket")[:1].cast(pa.int32()), "levels": pa.array([packed.tobytes()], pa.binary())})
+
+
+def _level(levels: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes >> np.uint64(64 - (2 * len(levels) - 1).bit_length())
+    return levels[at >> np.uint64(1)] >> ((at & np.uint64(1)) << np.uint64(2)).astype(np.uint8) & 15
+
+
+def _describe(batches: Iterator[pa.RecordBatch], levels: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Size, keys, prefix shingles that another document may share, and a parity sketch of each set."""
-    repeated, common = maps
     key = lambda values: hashlib.blake2b(values.tobytes(), digest_size=16).digest()
     for batch in batches:
-        rows = [[] for _ in range(6)]
+        rows = [[] for _ in range(8)]
         for own in shingle_sets(batch.column(1)):
             n = len(own)
-            late = _marked(common, own)
-            prefix = np.concatenate((own[~late], own[late]))[:n - (3 * n + 3) // 4 + 1] if n else own
-            shared = np.flatnonzero(_marked(repeated, prefix))
-            for column, value in zip(rows, (n, key(own), key(np.append(prefix, np.uint64(n))), prefix[shared].view(np.int64),
-                                            shared.astype(np.int32), _sketch(own))):
+            level = _level(levels, own)
+            order = np.argsort(level, kind="stable")[:n - (3 * n + 3) // 4 + 1]
+            prefix, places = own[order], np.flatnonzero(level[order])
+            for column, value in zip(rows, (n, key(own), key(np.append(prefix, np.uint64(n))), prefix[places].view(np.int64),
+                                            places.astype(np.int32), _sketch(own), np.count_nonzero(level),
+                                            np.frombuffer(_sketch(own, 64 * PARITY_LONGS), np.int64))):
                 column.append(value)
         yield pa.record_batch([batch.column(0), pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.binary()), pa.array(rows[2], pa.binary()),
-                               pa.array(rows[3], pa.list_(pa.int64())), pa.array(rows[4], pa.list_(pa.int32())), pa.array(rows[5], pa.binary())],
-                              names=["doc_id", "n_shingles", "set_key", "prefix_key", "tokens", "places", "sketch"])
+                               pa.array(rows[3], pa.list_(pa.int64())), pa.array(rows[4], pa.list_(pa.int32())), pa.array(rows[5], pa.binary()),
+                               pa.array(rows[6], pa.int64()), pa.array(rows[7], pa.list_(pa.int64()))],
+                              names=["doc_id", "n_shingles", "set_key", "prefix_key", "tokens", "places", "sketch", "shared", "parity"])
 
 
-def _sketch(own: np.ndarray) -> bytes:
-    """Parity of the number of elements per hash cell; at least four cells an element."""
-    cells = max(64, 1 << (4 * len(own)).bit_length())
+def _sketch(own: np.ndarray, cells: int = 0) -> bytes:
+    """Parity of the number of elements per hash cell; by default at least four cells an element."""
+    cells = cells or max(64, 1 << (4 * len(own)).bit_length())
     return np.packbits(np.bincount((own & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1).tobytes()
 
 
@@ -185,32 +191,36 @@ def _may_link(a: bytes, b: bytes, total: int) -> bool:
 
 
 def _postings(groups: DataFrame) -> DataFrame:
-    return groups.select("lead", "n", F.explode(F.arrays_zip("tokens", "places")).alias("t")) \
-        .select("lead", "n", F.col("t.tokens").alias("token"), F.col("t.places").alias("place"))
+    return groups.select("lead", "n", "shared", F.explode(F.arrays_zip("tokens", "places")).alias("t")) \
+        .select("lead", "n", "shared", F.col("t.tokens").alias("token"), F.col("t.places").alias("place"))
 
 
 def _pivot_pairs(groups: DataFrame) -> DataFrame:
-    """Each group with the smallest group that shares a prefix shingle, if their sizes allow a link."""
+    """Each group with the least edited one that shares a prefix shingle, if their sizes allow a link."""
     postings = _postings(groups).drop("place")
-    pivots = keep(postings.groupBy("token").agg(F.min(F.struct("n", "lead")).alias("p"), F.count("*").alias("holders"))
-                  .where("holders > 1").select("token", F.col("p.n").alias("pivot_n"), F.col("p.lead").alias("pivot")), "pivots")
-    return (postings.join(pivots, "token").where("lead <> pivot and 4 * pivot_n >= 3 * n")
+    pivots = keep(postings.groupBy("token").agg(F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "n", "lead")).alias("p"), F.count("*").alias("holders"))
+                  .where("holders > 1").select("token", F.col("p.n").alias("pivot_n"), (F.col("p.n") - F.col("p.own")).alias("pivot_shared"),
+                                               F.col("p.lead").alias("pivot")), "pivots")
+    return (postings.join(pivots, "token").where("lead <> pivot and 7 * least(shared, pivot_shared) >= 3 * (n + pivot_n)")
             .select(F.least("lead", "pivot").alias("a"), F.greatest("lead", "pivot").alias("b")).distinct())
 
 
 def _open_pairs(groups: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
-    """All pairs of sets in different components that share a prefix shingle, as far as size and place allow a link."""
+    """All pairs of sets in different components that share a prefix shingle, as far as sizes, places and own shingles allow a link."""
     labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     spread = labelled.groupBy("lead").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    postings = _postings(groups)
+    postings = _postings(groups).drop("shared")
     unsettled = keep(postings.join(spread, "lead").groupBy("token").agg(F.min("low").alias("low"), F.max("high").alias("high"))
                      .where("low < high").select("token"), "unsettled")
-    holders = keep(postings.join(unsettled, "token").join(labelled, "lead").select("token", "n", "place", "node", "component"), "holders")
+    holders = keep(postings.join(unsettled, "token").join(labelled, "lead").select("token", "n", "shared", "place", "node", "component", "parity"), "holders")
     x, y = holders.alias("x"), holders.alias("y")
     # From a shared shingle on, the two sets have at most the shorter rest in common.
     rest = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place")) + F.least("x.place", "y.place")
+    # Each cell of unequal parity stands for an element that only one of the sets has.
+    differ = sum(F.bit_count(F.get("x.parity", F.lit(i)).bitwiseXOR(F.get("y.parity", F.lit(i)))) for i in range(PARITY_LONGS))
     possible = ((F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-                & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")) & (7 * rest >= 3 * (F.col("x.n") + F.col("y.n"))))
+                & (7 * F.least("x.shared", "y.shared", rest) >= 3 * (F.col("x.n") + F.col("y.n")))
+                & (7 * differ <= F.col("x.n") + F.col("y.n")))
     return x.join(y, possible).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
