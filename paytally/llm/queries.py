@@ -1,7 +1,7 @@
 """Each operator applied to whole tables, with digests of its results that are easy to compare.
 
 Every function takes the session and the folder of the tables, and returns one row per
-input row (``preferences``: per pair of conversations).
+input row.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.llm import decontamination, secrets, toxicity
+from paytally.llm import decontamination, quality, secrets, sharding, token_files, toxicity, urls
 from paytally.llm.byte_pairs import ByteLevelTokenizer, read_ranks
 from paytally.llm.jaccard_join import near_duplicates
 from paytally.llm.storage import read_input
@@ -77,3 +77,43 @@ def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's url, with the rule that decided it, if one did."""
+    pages = read_input(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge(pages, urls.fit(pages)).select("page_id", "host", "path", "rule", "verdict")
+
+
+SHARDS = 16
+
+
+def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of sixteen with nearly equal bytes, and its place in it."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_input(spark, tables_dir, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    rank = lambda c: F.crc32(F.coalesce(F.col(c), F.lit("")))
+    placed = sharding.kd_shards(rows, "size", [rank("source"), rank("lang"), F.log("size")], F.xxhash64("doc_id"), SHARDS)
+    return sharding.with_slots(placed.select("doc_id", "size", "text_crc32", "shard"), "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+#: The id that ends each document in written token files.
+END_ID = 2
+
+
+def written_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's ids as read back from written token files: place, number and checksum."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as definition:
+        frames = token_files.write_tokens(read_input(spark, tables_dir, "documents"), definition.read(), END_ID)
+    return token_files.read_tokens(frames).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                                                  F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document, whether it fails the base rules, and whether its lines are mostly content."""
+    documents = read_input(spark, tables_dir, "documents")
+    field = quality.fit(documents, read_input(spark, tables_dir, "labels"))
+    return quality.judge(documents.select("doc_id", "text"), field).select("doc_id", "quality.*")

@@ -24,6 +24,7 @@ def class_table(separators: bytes, lower: bool) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     if lower:
         table[65:91] += 32
+    table[0] = separators[-1]  # a code that no other byte keeps, since 0 marks separators
     table[list(separators)] = 0
     return table
 
