@@ -36,7 +36,7 @@ def ascii_lower(c: Column | str) -> Column:
 def is_digits(c: Column | str, max_len: int | None = None) -> Column:
     """True when the text is one or more ASCII digits (at most ``max_len``), and nothing else."""
     quant = "+" if max_len is None else "{1,%d}" % max_len
-    return F.coalesce(_col(c).rlike("^[0-9]" + quant + "$"), F.lit(False))
+    return F.coalesce(_col(c).rlike("^[0-9]" + quant + r"\z"), F.lit(False))
 
 
 def parse_digits(c: Column | str) -> Column:
@@ -65,9 +65,12 @@ def epoch_seconds_to_utc(c: Column | str) -> Column:
 
 
 def hex_height(c: Column | str) -> Column:
-    """Block height of a ``0x``-prefixed hex text (either case), null for anything else."""
-    valid = F.coalesce(_col(c).rlike("^0x[0-9a-fA-F]+$"), F.lit(False))
-    return F.when(valid, F.conv(F.substring(_col(c), 3, 1 << 20), 16, 10).try_cast(LongType()))
+    """Block height of a ``0x``-prefixed hex text (either case), null for anything else.
+
+    Leading zeros carry no meaning; heights beyond a signed 64-bit integer give null.
+    """
+    digits = F.regexp_extract(_col(c), r"^0x0*([0-9a-fA-F]{1,16})\z", 1)
+    return F.when(digits != "", F.conv(digits, 16, 10).try_cast(LongType()))
 
 
 def utc_literal(value: _dt.datetime) -> Column:

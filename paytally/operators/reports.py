@@ -82,10 +82,11 @@ def run_overlaps(runs: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     spans the whole log and no pair of runs is formed.
     """
     secs = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("t"))
+    lasted = F.col("finished_at") > F.col("started_at")  # a run that ends as it starts overlaps no later one
     starts = runs.select(F.col("started_at").alias("t"), F.lit(1).alias("kind"), "run_id",
-                         F.when(F.col("finished_at").isNotNull(), 1).otherwise(0).alias("delta"),
+                         F.when(lasted, 1).otherwise(0).alias("delta"),
                          F.col("finished_at").alias("fin"), F.col("started_at").alias("start"))
-    ends = runs.where(F.col("finished_at").isNotNull()).select(
+    ends = runs.where(lasted).select(
         F.col("finished_at").alias("t"), F.lit(0).alias("kind"), "run_id", F.lit(-1).alias("delta"),
         F.lit(None).cast("timestamp_ntz").alias("fin"), F.lit(None).cast("timestamp_ntz").alias("start"))
     events = starts.unionByName(ends).withColumn("bucket", F.floor(secs / bucket_seconds).cast(LongType()))

@@ -162,12 +162,12 @@ def late_arrivals(transfers: DataFrame, late_after_seconds: int = DEFAULT_LATE_A
 
 
 def approx_unique_senders(transfers: DataFrame, contract: str = DEFAULT_CONTRACT,
-                          chain_id: int = DEFAULT_CHAIN_ID, rsd: float = 0.01) -> DataFrame:
+                          chain_id: int = DEFAULT_CHAIN_ID, precision: int = 14) -> DataFrame:
     """Per receiving wallet: exact transfer count and a HyperLogLog estimate of distinct senders.
 
-    ``rsd`` is the sketch's relative standard deviation; at 0.01 an error above 5% is a
-    five-sigma event. Sketches merge map-side, so a hot wallet never gathers its
-    senders in one task.
+    A sketch has 2^``precision`` cells: at 14, large counts have a relative standard
+    deviation of 0.8%, and small ones are counted almost exactly. Sketches merge map-side,
+    so a hot wallet never gathers its senders in one task.
     """
     t = transfers
     if "to_address" not in t.columns:
@@ -177,4 +177,4 @@ def approx_unique_senders(transfers: DataFrame, contract: str = DEFAULT_CONTRACT
     return (one_per_seq(t.select("seq", "to_address", "from_address"))
             .groupBy(F.col("to_address"))
             .agg(F.count(F.lit(1)).alias("transfer_count"),
-                 F.approx_count_distinct("from_address", rsd).cast("double").alias("sender_estimate")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("from_address", precision)).cast("double").alias("sender_estimate")))

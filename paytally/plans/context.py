@@ -20,7 +20,7 @@ from paytally.operators.transfers import incoming_transfers, transfer_scan, veri
 from paytally.operators.ledger import accepted_rows, payment_normalize
 from paytally.plans.store import checkpoint_root
 from paytally.settings import RunSettings
-from paytally.sources import heads
+from paytally.sources import heads, schemas
 from paytally.sources.tables import Tables
 
 
@@ -135,7 +135,7 @@ class RunContext:
         return accepted_rows(self.normalized(from_block, to_block, transfers))
 
     def empty_ledger(self) -> DataFrame:
-        return self.tables.stored_ledger.limit(0)
+        return self.tables.spark.createDataFrame([], schemas.LEDGER)
 
     def chain_filter(self, df: DataFrame) -> DataFrame:
         return df.where(F.col("chain_id") == self.settings.chain_id)

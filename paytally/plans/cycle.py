@@ -258,6 +258,9 @@ def run_wallet_cycle(spark: SparkSession, tables: Tables | str, state_dir: str,
         totals = stats.wallet_totals(prior.unionByName(new), touched, ctx.providers_small)
         upserted = lb.leaderboard_upsert(store.leaderboard(committed, s.as_of), touched, totals, s.as_of)
         store.write("leaderboard", batch, upserted, schemas.LEADERBOARD)
+        # Only paid providers are up to date now. An empty set replaces one that a stopped run
+        # may have left, and makes the next cycle aggregate the whole ledger.
+        store.write("paid_wallets", batch, spark.createDataFrame([], schemas.PAID_WALLETS), schemas.PAID_WALLETS)
         store.write("cursor", batch, store.cursor_frame(committed, s.as_of), schemas.CURSOR)
         result.committed = True
 

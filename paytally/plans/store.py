@@ -32,21 +32,10 @@ from pyspark.sql import functions as F
 from paytally.operators.leaderboard import schema_conform
 from paytally.operators.progress import stored_cursor
 from paytally.sources import schemas
-from paytally.sources.tables import Tables
+from paytally.sources.tables import Tables, path_exists
 from paytally.settings import DEFAULT_AS_OF
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, a shared location on a cluster.
 
@@ -137,7 +126,8 @@ class LedgerStore:
         """Wallets the ledger had paid as of ``batch``, when that batch recorded them."""
         if not path_exists(self.spark, self.path("paid_wallets", batch)):
             return None
-        return self.spark.read.schema(schemas.PAID_WALLETS).parquet(self.path("paid_wallets", batch))
+        paid = self.spark.read.schema(schemas.PAID_WALLETS).parquet(self.path("paid_wallets", batch))
+        return None if paid.isEmpty() else paid
 
     def rejects(self, upto: int) -> DataFrame | None:
         r = self._read("rejects", schemas.REJECTS)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions import hex_height
+from paytally.sources.responses import json_object
 
 
 class NoValidHead(RuntimeError):
@@ -19,12 +20,11 @@ class NoValidHead(RuntimeError):
 def decoded_polls(head_responses: DataFrame) -> DataFrame:
     """Each poll with its decoded ``height`` (null when rejected) and the rejection ``reason``.
 
-    The body is parsed once into a VARIANT; a body is a JSON object when it parses and
-    its first non-blank character is ``{``.
+    A body is a JSON object when its whole text is one, white space around it aside.
     """
-    parsed = head_responses.withColumn("_v", F.expr("try_parse_json(body)"))
+    parsed = head_responses.withColumn("_v", json_object("body"))
     v = F.col("_v")
-    is_object = v.isNotNull() & F.ltrim("body").startswith("{")
+    is_object = v.isNotNull()
     err = F.expr("_v:error")
     has_error = err.isNotNull() & ~F.expr("is_variant_null(_v:error)")
     result_is_string = F.expr("schema_of_variant(_v:result)") == "STRING"

@@ -23,12 +23,23 @@ from paytally.settings import DEFAULT_CHAIN_ID, DEFAULT_CONTRACT
 TRANSFER_FIELDS = ["hash", "blockNumber", "timeStamp", "from", "to", "value", "gasUsed"]
 
 
+def json_object(body: str) -> F.Column:
+    """The column ``body`` as VARIANT if its whole text is one JSON object, else null.
+
+    White space around the object is allowed. The parser stops after the first value, so
+    the text is parsed as the only element of an array: anything after the object shows.
+    """
+    return F.expr(f"""CASE WHEN {body} RLIKE '^[ \\\\t\\\\r\\\\n]*[{{]' AND {body} RLIKE '[}}][ \\\\t\\\\r\\\\n]*\\\\z'
+        AND size(try_variant_get(try_parse_json(concat('[', {body}, ']')), '$', 'array<variant>')) = 1
+        THEN try_variant_get(try_parse_json(concat('[', {body}, ']')), '$[0]', 'variant') END""")
+
+
 def _parsed(responses: DataFrame) -> DataFrame:
     """Responses with the body parsed once (``_v``) and the outcome; already parsed frames pass through."""
     if {"_v", "_is_object", "outcome"}.issubset(responses.columns):
         return responses
-    parsed = responses.withColumn("_v", F.expr("try_parse_json(body)"))
-    parsed = parsed.withColumn("_is_object", F.col("_v").isNotNull() & F.ltrim("body").startswith("{"))
+    parsed = responses.withColumn("_v", json_object("body"))
+    parsed = parsed.withColumn("_is_object", F.col("_v").isNotNull())
     return parsed.withColumn("outcome", _outcome())
 
 

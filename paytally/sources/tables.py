@@ -19,12 +19,27 @@ class MissingColumnsError(ValueError):
     """An input table lacks columns the job needs."""
 
 
-def table_path(tables_dir: str, name: str) -> str:
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever store Spark reads it from."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Path of a table: ``<dir>/<name>.parquet`` when present, else ``<dir>/<name>``."""
     candidate = os.path.join(tables_dir, f"{name}.parquet")
-    if "://" in tables_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(tables_dir, name)
+    return candidate if path_exists(spark, candidate) else os.path.join(tables_dir, name)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType, required: list[str]) -> DataFrame:
@@ -39,7 +54,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, required: l
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the input tables by name with its explicit schema."""
-    return read_parquet(spark, table_path(tables_dir, name), schemas.INPUT_TABLES[name],
+    return read_parquet(spark, table_path(spark, tables_dir, name), schemas.INPUT_TABLES[name],
                         schemas.REQUIRED_COLUMNS[name])
 
 

@@ -31,10 +31,10 @@ from paytally.functions import utc_literal
 from paytally.operators.progress import block_window, cursor_advance, stored_cursor
 from paytally.plans.context import RunContext
 from paytally.plans.cycle import RunResult, _attempt, _write_batch
-from paytally.plans.store import LedgerStore, new_state_dir, path_exists
+from paytally.plans.store import LedgerStore, new_state_dir
 from paytally.settings import RunSettings
 from paytally.sources import heads, landing, schemas
-from paytally.sources.tables import Tables
+from paytally.sources.tables import Tables, is_folder, path_exists, table_path
 
 
 def _now() -> _dt.datetime:
@@ -160,13 +160,18 @@ def run_stream_to_end(spark: SparkSession, tables_dir: str, source_dir: str, sta
     return stream
 
 
+def _drained(spark: SparkSession, tables_dir: str) -> PaymentStream:
+    """Stream the ``transfers`` table, which may be one file or a folder of part files."""
+    path = table_path(spark, tables_dir, "transfers")
+    folder, name = (path, None) if is_folder(spark, path) else os.path.split(path)
+    return run_stream_to_end(spark, tables_dir, folder, new_state_dir(spark, "stream"), file_glob=name)
+
+
 def payment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger once the whole ``transfers`` table has been streamed and a last cycle ran."""
-    s = run_stream_to_end(spark, tables_dir, tables_dir, new_state_dir(spark, "stream"), file_glob="transfers*")
-    return s.ledger()
+    return _drained(spark, tables_dir).ledger()
 
 
 def leaderboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaderboard the streaming job leaves once the whole transfer stream was processed."""
-    s = run_stream_to_end(spark, tables_dir, tables_dir, new_state_dir(spark, "stream"), file_glob="transfers*")
-    return s.leaderboard()
+    return _drained(spark, tables_dir).leaderboard()
