@@ -21,7 +21,7 @@ from paytally.llm import words
 from paytally.llm.storage import free_name
 
 WINDOW_WORDS = 13
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 1 << 19
 SAMPLED = 8
 #: Most characters of benchmark text that are sent to every task; a larger benchmark is refused, not cut.
 MOST_BENCHMARK_CHARS = 64 << 20

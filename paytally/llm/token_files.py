@@ -111,7 +111,7 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
         for lane, i in enumerate(lanes):
             tail = np.array([low[lane] >> _WORD, low[lane] & _LOW], np.uint32)
             packed = np.concatenate((words[lane, :filled[lane]], tail)).astype("<u4").tobytes()
-            out[i] = _HEAD.pack(sizes[lane], len(packed) // 4, zlib.crc32(np.asarray(blocks[i], "<u4").tobytes())) + packed
+            out[i] = _HEAD.pack(sizes[lane], len(packed) // 4, zlib.crc32(packed)) + packed
     return out
 
 
@@ -129,6 +129,8 @@ def decode_blocks(blocks: list[bytes]) -> list[np.ndarray]:
     """The ids of each coded block; raises ValueError where a checksum disagrees."""
     out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(blocks)
     heads = [_HEAD.unpack_from(b) for b in blocks]
+    if any(zlib.crc32(b[_HEAD.size:]) != head[2] for b, head in zip(blocks, heads)):
+        raise ValueError("a block of token ids is damaged: its checksum disagrees")
     order = sorted(range(len(blocks)), key=lambda i: -heads[i][0])
     for first in range(0, len(order), LANES):
         lanes = order[first:first + LANES]
@@ -164,8 +166,6 @@ def decode_blocks(blocks: list[bytes]) -> list[np.ndarray]:
             mix.learn(now, outcome)
         for lane, i in enumerate(lanes):
             out[i] = ids[:sizes[lane], lane]
-            if zlib.crc32(out[i].astype("<u4").tobytes()) != heads[i][2]:
-                raise ValueError("a block of token ids is damaged: its checksum disagrees")
     return out
 
 

@@ -47,6 +47,10 @@ class UrlModel:
     """Splits run-together words and scores urls by the words found."""
 
     def __init__(self, counts: dict[str, int]):
+        def compound(word: str) -> bool:  # made of two words that are both commoner
+            return any(min(counts.get(word[:i], 0), counts.get(word[i:], 0)) > counts[word] for i in range(3, len(word) - 2))
+
+        counts = {w: n for w, n in counts.items() if not compound(w)}
         self.total = sum(counts.values()) + 1
         self.cost = {w: -math.log(n / self.total) for w, n in counts.items()}
         self.words = {"block": Counter(), "allow": Counter()}

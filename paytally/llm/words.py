@@ -43,12 +43,16 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers.get("up", ())) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps)
+    """Powers of the base and of its inverse; only tables of the usual size are remembered."""
+    def powers(base: np.uint64, size: int) -> np.ndarray:
+        steps = np.full(size, base, np.uint64)
+        steps[0] = 1
+        return np.cumprod(steps)
+
+    if n > 2 * CHUNK_BYTES:
+        return powers(_BASE, n), powers(_BASE_INVERSE, n)
+    if not _powers:
+        _powers.update(up=powers(_BASE, 2 * CHUNK_BYTES), down=powers(_BASE_INVERSE, 2 * CHUNK_BYTES))
     return _powers["up"], _powers["down"]
 
 
