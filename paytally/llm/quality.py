@@ -154,8 +154,10 @@ def _fitted(held: list[tuple[np.ndarray, int]], rounds: int = 150) -> LineField:
         pair = ahead[:-1, :, :, None] * moves * (scores[1:] * behind[1:])[:, :, None, :]
         pair /= pair.sum((2, 3), keepdims=True)
         use = there * weight
-        field.weights += 4 * (np.einsum("tn,tnf,tnl->fl", use, lines, truth - chance) - 1e-4 * field.weights)
-        field.moves += np.einsum("tn,tnij->ij", use[1:], truth[None, :, :, None] * truth[None, :, None, :] - pair) - 1e-3 * field.moves
+        missed = use[:, :, None] * (truth - chance)
+        field.weights += 4 * (lines.reshape(-1, FEATURES).T @ missed.reshape(-1, 2) - 1e-4 * field.weights)
+        missed = truth[:, :, None] * truth[:, None, :] - pair
+        field.moves += (use[1:].reshape(-1) @ missed.reshape(-1, 4)).reshape(2, 2) - 1e-3 * field.moves
     return field
 
 
