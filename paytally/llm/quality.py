@@ -138,26 +138,24 @@ def _fitted(held: list[tuple[np.ndarray, int]], rounds: int = 150) -> LineField:
     there = np.zeros((most, len(held)))
     for i, (x, _) in enumerate(held):
         lines[:len(x), i], there[:len(x), i] = x, 1
-    weight = np.where(good == 1, 0.5 / max((good == 1).sum(), 1), 0.5 / max((good == 0).sum(), 1)) / there.sum(0)
-    truth = np.stack((good == 0, good == 1), 1).astype(float)
+    lines = lines.reshape(-1, FEATURES)
+    use = there * np.where(good == 1, 0.5 / max((good == 1).sum(), 1), 0.5 / max((good == 0).sum(), 1)) / there.sum(0)
+    truth = np.stack((good == 0, good == 1)).astype(float)[:, None]  # label x line x text, as all arrays below
     for _ in range(rounds):
-        scores, moves = np.exp(np.clip(lines @ field.weights, -20, 20)), np.exp(field.moves)
+        scores, moves = np.exp(np.clip(lines @ field.weights, -20, 20)).T.reshape(2, most, -1).copy(), np.exp(field.moves)
         ahead, behind = np.ones_like(scores), np.ones_like(scores)
         for t in range(most):
-            ahead[t] = scores[t] * (ahead[t - 1] @ moves if t else 1)
-            ahead[t] /= ahead[t].sum(1, keepdims=True)
+            step = scores[:, t] * (moves.T @ ahead[:, t - 1] if t else 1)
+            ahead[:, t] = step / step.sum(0)
         for t in range(most - 2, -1, -1):
-            step = (scores[t + 1] * behind[t + 1]) @ moves.T
-            behind[t] = np.where(there[t + 1][:, None] > 0, step / step.sum(1, keepdims=True), 1)
+            step = moves @ (scores[:, t + 1] * behind[:, t + 1])
+            behind[:, t] = np.where(there[t + 1] > 0, step / step.sum(0), 1)
         chance = ahead * behind
-        chance /= chance.sum(2, keepdims=True)
-        pair = ahead[:-1, :, :, None] * moves * (scores[1:] * behind[1:])[:, :, None, :]
-        pair /= pair.sum((2, 3), keepdims=True)
-        use = there * weight
-        missed = use[:, :, None] * (truth - chance)
-        field.weights += 4 * (lines.reshape(-1, FEATURES).T @ missed.reshape(-1, 2) - 1e-4 * field.weights)
-        missed = truth[:, :, None] * truth[:, None, :] - pair
-        field.moves += (use[1:].reshape(-1) @ missed.reshape(-1, 4)).reshape(2, 2) - 1e-3 * field.moves
+        chance /= chance.sum(0)
+        pair = ahead[:, None, :-1] * moves[:, :, None, None] * (scores * behind)[None, :, 1:]
+        pair /= pair.sum((0, 1))
+        field.weights += 4 * (lines.T @ (use * (truth - chance)).reshape(2, -1).T - 1e-4 * field.weights)
+        field.moves += ((truth[:, None] * truth - pair) * use[1:]).sum((2, 3)) - 1e-3 * field.moves
     return field
 
 
