@@ -3,8 +3,8 @@
 Providers, allowed senders and account owners come from the registry and are small
 next to the transfers they filter, but they grow with the registry. A lookup is
 broadcast only after counting its rows against a bound; beyond the bound it stays a
-shuffle join, whose skewed partitions (a hot wallet or sender) adaptive query
-execution splits at run time.
+shuffle join. Adaptive query execution splits that join's skewed partitions (a hot
+wallet or sender) if the lookup is read from a table, but not if it is an aggregate.
 """
 
 from __future__ import annotations
