@@ -173,6 +173,16 @@ def test_urls_follow_the_longest_rule_and_else_the_words(spark):
     assert [r[3] for r in rows[7:9]] == ["block", "allow"]
 
 
+def test_urls_are_judged_by_rare_hosts_and_deep_paths_but_not_by_unseen_words(spark):
+    letters = lambda i: "".join("bcdfghjklm"[int(c)] for c in f"{i:05}")
+    given = [f"http://{letters(i)}.net/shop/{'casinos' if i % 20 == 0 else 'gardens'}/{letters(i)}" for i in range(21_000)]
+    given = [g.replace("http://", "http://poker-") if "casinos" in g else g for g in given]
+    model = urls.fit(spark.createDataFrame([(g,) for g in given], "url string"))
+    asked = ["http://xyz.net/shop/casinos/casinos", "http://xyz.net/shop/gardens", "http://qqq.vvv/www/zzz/yyy/xxy/qqx", given[20_999]]
+    rows = urls.judge(spark.createDataFrame(list(enumerate(asked)), "page_id long, url string"), model, []).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == ["block", "allow", "allow", "allow"]
+
+
 def test_toxicity_and_line_labels_hold_on_unseen_texts(spark):
     insult = lambda bad: prose(60) + (" grumpbag zonkhead " if bad else " ") + prose(20)
     lines = lambda bad: "\n".join(prose(12).upper() + "!!" if bad else prose(12) + "." for _ in range(8))
