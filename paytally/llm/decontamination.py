@@ -28,13 +28,13 @@ MOST_BENCHMARK_CHARS = 64 << 20
 
 
 class FmIndex:
-    """Counts and locates sequences in ``symbols``, where 0 ends a passage and never matches."""
+    """Counts and locates sequences of symbols up to ``largest`` in ``symbols``, where 0 ends a passage and never matches."""
 
-    def __init__(self, symbols: np.ndarray):
+    def __init__(self, symbols: np.ndarray, largest: int):
         n = len(symbols)
         order = _suffix_order(symbols)
         last = symbols[order - 1]
-        self.bits = max(1, int(symbols.max(initial=1)).bit_length())
+        self.bits = max(1, largest.bit_length())
         self.size = n
         self.first = np.searchsorted(np.sort(symbols), np.arange(1 << self.bits))
         self.levels = []
@@ -158,7 +158,7 @@ def search_shard(texts: pa.Array, windows: Windows) -> list[dict]:
     at = _passages(symbols, texts_at, min(windows.by_length))
     if not len(at):
         return results
-    index = FmIndex(np.where(at >= 0, symbols[at], 0))
+    index = FmIndex(np.where(at >= 0, symbols[at], 0), len(windows.vocabulary))
     change, items = np.zeros(n + 1, np.int64), {}
     for width, patterns in windows.by_length.items():
         low, high = index.search(patterns)

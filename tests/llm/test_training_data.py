@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -91,6 +92,15 @@ def test_benchmark_windows_equal_a_scan_of_all_windows(spark, docs, texts):
         assert {i for s in c.spans for i in range(s.start, s.end)} == hit
 
 
+def test_benchmark_words_beyond_those_of_a_text_are_searched_too():
+    item = prose(400)
+    vocabulary = np.unique(decontamination.words.word_runs(pa.array([item]), decontamination.words.ALPHANUMERIC).hashes)
+    windows = decontamination.Windows(vocabulary, {1: np.arange(1, len(vocabulary) + 1)[:, None]}, {1: [[7]] * len(vocabulary)})
+    low = next(w for w in item.split() if decontamination.words.word_runs(pa.array([w]), decontamination.words.ALPHANUMERIC).hashes[0] == vocabulary[0])
+    assert decontamination.search_shard(pa.array([f"{low} unknown {low}"]), windows) == [
+        {"n_words": 3, "n_hit": 2, "spans": [{"start": 0, "end": 1}, {"start": 2, "end": 3}], "items": [7]}]
+
+
 def test_known_secrets_are_found_and_masked_and_random_ones_added(spark):
     digest = lambda i: hashlib.sha256(str(i).encode()).digest()
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
