@@ -13,7 +13,7 @@ from paytally.llm import decontamination, secrets, toxicity
 from paytally.llm.byte_pairs import ByteLevelTokenizer, read_ranks
 from paytally.llm.jaccard_join import near_duplicates
 from paytally.llm.queries import contaminated, tokenizer_file
-from paytally.llm.storage import keep, read_input
+from paytally.llm.storage import free_name, keep, read_input
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,9 +23,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows that repeat an id share its fate."""
-    copies = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id, a null id only if there is no other.
+
+    Every row is compared by itself, whether its id is null or repeated. Texts without words
+    are no duplicates of each other, unless they repeat an id.
+    """
+    row = free_name(docs, "_row")
+    docs = keep(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    ids = docs.select(F.col(row).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    member = lambda kind, value: F.struct(F.lit(kind).alias("kind"), F.col(value).alias("value"))
+    group = F.when(F.col("n_shingles") > 0, member("text", "component_id")).when(F.col("id").isNotNull(), member("id", "id")).otherwise(member("row", "row"))
+    rows = keep(near_duplicates(docs, row).withColumnRenamed("doc_id", "row").join(ids, "row")
+                .select("row", group.alias("group"), F.struct(F.col("id").isNull().alias("unnamed"), "id", "row").alias("rank")), "groups")
+    firsts = rows.groupBy("group").agg(F.min("rank").alias("first"), F.count("*").alias("size")).where("size > 1")
+    copies = rows.join(firsts, "group").where("row <> first.row").select(F.col("row").alias(row))
+    return docs.join(copies, row, "left_anti").drop(row)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -101,6 +101,15 @@ def test_benchmark_words_beyond_those_of_a_text_are_searched_too():
         {"n_words": 3, "n_hit": 2, "spans": [{"start": 0, "end": 1}, {"start": 2, "end": 3}], "items": [7]}]
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other, third = prose(80), prose(80), prose(80)
+    rows = [(3, text), (3, text), (None, text), (5, text + " end"), (4, other), (4, third), (None, prose(80)), (8, ""), (8, ""), (9, ""), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[4], rows[5], rows[6], rows[7], rows[9]], key=str)
+
+
 def test_known_secrets_are_found_and_masked_and_random_ones_added(spark):
     digest = lambda i: hashlib.sha256(str(i).encode()).digest()
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
