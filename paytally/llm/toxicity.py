@@ -1,16 +1,16 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine similarity.
 
-A bounded sample of labelled texts is indexed once and sent to the tasks. Vectors cover
-the terms that tell toxic from other examples. Examples lie in blocks, and every term
-keeps its largest weight per block, so a search visits blocks by falling upper bound and
-stops as soon as no block can hold a nearer example: the neighbours found are exact.
+All labelled texts are indexed over their whole vocabulary, and every text is searched for.
+Terms that tell toxic from other examples weigh more, the others keep their plain weight.
+The index is sorted in tasks, put together once and sent to every task: common terms as
+rows of a matrix, the others as lists of the examples that hold them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,75 +18,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.llm import words
-from paytally.llm.storage import free_name
+from paytally.llm.storage import free_name, keep
 
-#: Labelled rows that are indexed at most: those with the smallest hashed ids.
-EXAMPLES = 8_000
 NEIGHBOURS = 50
-BLOCK = 64
-#: Least chi-squared statistic of a term against the label, about one chance in 10^8.
+#: Chi-squared statistic of a term against the label from which on it weighs more, about one chance in 10^8.
 ASSOCIATION = 33.0
-#: Terms carried at most: the most strongly associated ones.
-TERMS = 4_096
+#: How many times its TF-IDF weight such a term has.
+BOOST = 30.0
 TOXIC_AT = 0.3
+#: Terms in at least this share of the examples are matrix rows, as far as there are so many rows.
+COMMON, MATRIX_ROWS = 0.05, 256
+_TOGETHER = 32
+_BUCKET_BITS = 6
+_SLICE = 1 << 22
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as postings by term, with the largest weight of each term in each block."""
+    """Labelled examples by term."""
 
     terms: np.ndarray  # sorted term hashes
-    idf: np.ndarray
-    ids: np.ndarray  # of the examples that have a term
+    weights: np.ndarray
+    starts: np.ndarray  # where each term's examples start in the next two
+    places: np.ndarray
+    held: np.ndarray  # normalized weights
+    row: np.ndarray  # of each common term in the matrix, else -1
+    matrix: np.ndarray  # common term x example
+    ids: np.ndarray
     toxic: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # per term: places, weights, block bounds
-    block_max: np.ndarray  # term x block
-    base_rate: float  # toxic share of the examples without any term
+    base_rate: float  # toxic share of texts without known words
     slope: float = 1.0
     offset: float = 0.0
-    seen: dict = field(default_factory=dict)
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / np.sqrt((weights ** 2).sum())
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The exact nearest examples (places, similarities), nearest first, ties by place."""
-        bounds = weights @ self.block_max[terms]
-        best = np.zeros(0), np.zeros(0, np.int64)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best[0]) == NEIGHBOURS and bounds[block] < best[0][-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                places, held, at = self.postings[term]
-                own = slice(at[block], at[block + 1])
-                scores[places[own] - block * BLOCK] += weight * held[own]
-            if leave // BLOCK == block:
-                scores[leave % BLOCK] = 0
-            hit = np.flatnonzero(scores)
-            scores, places = np.concatenate((best[0], scores[hit])), np.concatenate((best[1], hit + block * BLOCK))
-            first = np.lexsort((places, -scores))[:NEIGHBOURS]
-            best = scores[first], places[first]
-        return best[1], best[0]
-
-    def vote(self, terms: np.ndarray, counts: np.ndarray, leave: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        """Similarity-weighted toxic share of the neighbours, drawn towards the base rate by one vote."""
-        if not len(terms):
-            return self.base_rate, np.zeros(0, np.int64), np.zeros(0)
-        places, near = self.nearest(terms, self.vector(terms, counts), leave)
-        return float((near @ self.toxic[places] + self.base_rate) / (near.sum() + 1)), places, near
-
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Calibrated chance of being toxic, with the neighbours that voted."""
-        key = terms.tobytes() + counts.tobytes()
-        if key not in self.seen:
-            if len(self.seen) >= 50_000:
-                self.seen.clear()
-            share, places, near = self.vote(terms, counts)
-            chance = 1 / (1 + math.exp(-self.slope * _logit(share) - self.offset)) if len(terms) else share
-            self.seen[key] = chance, places[:5], near[:5]
-        return self.seen[key]
+
+    def vectors(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Known terms of each text, and their normalized weights."""
+        for _, run in words.chunks(texts):
+            found = words.word_runs(run, words.ALPHANUMERIC)
+            at = np.minimum(np.searchsorted(self.terms, found.hashes), max(len(self.terms) - 1, 0))
+            hit = np.flatnonzero(self.terms[at] == found.hashes) if len(self.terms) else at[:0]
+            bounds = np.searchsorted(hit, found.offsets)
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                terms, counts = np.unique(at[hit[a:b]], return_counts=True)
+                weights = (1 + np.log(counts)) * self.weights[terms]
+                yield terms, (weights / max(np.sqrt((weights ** 2).sum()), 1e-30)).astype(np.float32)
+
+    def votes(self, texts: pa.Array, leave: np.ndarray | None = None) -> Iterator[tuple[float | None, np.ndarray, np.ndarray]]:
+        """Of each text the toxic share of its neighbours by similarity, their places and similarities, nearest first.
+
+        The share is drawn towards the base rate by one vote, and null without known words.
+        ``leave`` names an example for each text that is no neighbour of it.
+        """
+        vectors = list(self.vectors(texts))
+        for first in range(0, len(vectors), _TOGETHER):
+            some = vectors[first:first + _TOGETHER]
+            common = np.zeros((len(some), len(self.matrix)), np.float32)
+            for own, (terms, weights) in zip(common, some):
+                row = self.row[terms]
+                own[row[row >= 0]] = weights[row >= 0]
+            for i, (scores, (terms, weights)) in enumerate(zip(common @ self.matrix, some), first):
+                if not len(terms):
+                    yield None, np.zeros(0, np.int64), np.zeros(0)
+                    continue
+                rare = self.row[terms] < 0
+                for a, b, weight in zip(self.starts[terms[rare]].tolist(), self.starts[terms[rare] + 1].tolist(), weights[rare]):
+                    scores[self.places[a:b]] += weight * self.held[a:b]
+                if leave is not None:
+                    scores[leave[i]] = 0
+                least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0
+                places = np.flatnonzero((scores >= least) & (scores > 0))
+                near = scores[places].astype(float).round(6)
+                order = np.lexsort((places, -near))[:NEIGHBOURS]
+                places, near = places[order], near[order]
+                yield float((near @ self.toxic[places] + self.base_rate) / (near.sum() + 1)), places, near
+
+    def chance(self, share: float | None) -> float:
+        """Calibrated chance of being toxic."""
+        return self.base_rate if share is None else 1 / (1 + math.exp(-self.slope * _logit(share) - self.offset))
 
 
 def _logit(p: float) -> float:
@@ -94,59 +101,126 @@ def _logit(p: float) -> float:
     return math.log(p / (1 - p))
 
 
-def fit(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
-    """Index at most ``examples`` rows of ``labels`` (doc_id, toxic) with their texts from ``documents``.
+def fit(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
+    """Index all rows of ``labels`` (doc_id, toxic) with their texts from ``documents``.
 
     Rows with a null id or label are ignored; without usable labels every score is 0.
     """
-    chosen = (labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
-    rows = texts.mapInArrow(_term_counts, "doc_id long, toxic int, terms binary, counts binary, passage long").toArrow().sort_by("doc_id")
-    ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float)
-    terms = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["terms"]]
-    counts = [np.frombuffer(x.as_buffer(), np.int64) for x in rows["counts"]]
-    return _index(ids, toxic, terms, counts, rows["passage"].to_numpy())
-
-
-def _index(ids: np.ndarray, toxic: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], passage: np.ndarray) -> ExampleIndex:
-    """Choose the telling terms and index the examples; near copies share a passage and count once in the choice."""
+    context = documents.sparkSession.sparkContext
+    chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = keep(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                 .select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text"), "examples")
+    rows = texts.mapInArrow(_passages, "row long, doc_id long, toxic int, passage long").toArrow().sort_by([("doc_id", "ascending"), ("row", "ascending")])
+    by_row = np.argsort(rows["row"].to_numpy())
+    order = context.broadcast((rows["row"].to_numpy()[by_row], by_row))
+    place_of = lambda column: order.value[1][np.searchsorted(order.value[0], column.to_numpy())]
+
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = place_of(batch.column(0))
+            for first, run in words.chunks(batch.column(1)):
+                yield from _postings(run, places[first:first + len(run)])
+
+    lists = _collected(texts.select("row", "text").mapInArrow(postings, f"bucket int, {_LISTS}").groupBy("bucket")
+                       .applyInArrow(_merged, f"bucket int, {_LISTS}"))
+    index = _index(rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float), rows["passage"].to_numpy(), **lists)
+    if len(index.ids):
+        held = context.broadcast(index)
+
+        def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                places = place_of(batch.column(0))
+                yield pa.record_batch([pa.array(places, pa.int64()), pa.array([v[0] for v in held.value.votes(batch.column(1), places)], pa.float64())],
+                                      names=["place", "share"])
+
+        votes = texts.select("row", "text").mapInArrow(left_out, "place long, share double").where("share is not null").toArrow().sort_by("place")
+        held.unpersist()
+        index.slope, index.offset = _calibrated(np.array([_logit(v) for v in votes["share"].to_pylist()]), index.toxic[votes["place"].to_numpy()])
+    return index
+
+
+_LISTS = "terms binary, sizes binary, places binary, counts binary"
+_KINDS = {"terms": np.uint64, "sizes": np.int32, "places": np.int32, "counts": np.int32}
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by a passage that near copies share; 0 without words."""
+    for batch in batches:
+        passage = []
+        for _, run in words.chunks(batch.column(3)):
+            found = words.word_runs(run, words.ALPHANUMERIC)
+            passage += [int(words.window_hashes(found.hashes[a:b], min(5, b - a)).min()) >> 1 if b > a else 0
+                        for a, b in zip(found.offsets[:-1], found.offsets[1:])]
+        yield pa.record_batch([*batch.columns[:3], pa.array(passage, pa.int64())], names=["row", "doc_id", "toxic", "passage"])
+
+
+def _postings(texts: pa.Array, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Terms of the texts with the places and counts of their holders, by leading bits of the term."""
+    found = words.word_runs(texts, words.ALPHANUMERIC)
+    owner = np.repeat(places, np.diff(found.offsets))
+    order = np.lexsort((owner, found.hashes))
+    terms, owner = found.hashes[order], owner[order]
+    first = np.flatnonzero(np.concatenate(([True], (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])))[:len(terms)])
+    yield from _listed(terms[first], owner[first], np.diff(np.append(first, len(terms))))
+
+
+def _listed(terms: np.ndarray, places: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    buckets = terms >> np.uint64(64 - _BUCKET_BITS)
+    for bucket in np.unique(buckets):
+        a, b = np.searchsorted(buckets, bucket), np.searchsorted(buckets, bucket, side="right")
+        own, sizes = np.unique(terms[a:b], return_counts=True)
+        lists = (own, sizes, places[a:b], counts[a:b])
+        yield pa.record_batch([pa.array([bucket], pa.int32()), *[pa.array([x.astype(k).tobytes()], pa.binary()) for x, k in zip(lists, _KINDS.values())]],
+                              names=["bucket", *_KINDS])
+
+
+def _joined(table: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, _KINDS[name]), *[np.frombuffer(x.as_buffer(), _KINDS[name]) for x in table[name]]])
+
+
+def _merged(table: pa.Table) -> pa.Table:
+    """One list for each term of a bucket."""
+    terms, places = np.repeat(_joined(table, "terms"), _joined(table, "sizes")), _joined(table, "places")
+    order = np.lexsort((places, terms))
+    return pa.Table.from_batches(_listed(terms[order], places[order], _joined(table, "counts")[order]))
+
+
+def _collected(lists: DataFrame) -> dict[str, np.ndarray]:
+    table = lists.toArrow().sort_by("bucket")
+    return {name: _joined(table, name) for name in _KINDS}
+
+
+def _index(ids: np.ndarray, toxic: np.ndarray, passage: np.ndarray, terms: np.ndarray, sizes: np.ndarray, places: np.ndarray,
+           counts: np.ndarray) -> ExampleIndex:
+    """Weigh the terms and normalize the examples; near copies share a passage and count once in the weights."""
     n = len(ids)
+    starts = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
     _, copy, copies = np.unique(passage, return_inverse=True, return_counts=True)
-    once = 1 / copies[copy] if n else np.zeros(0)
+    once = (1 / copies[copy]).astype(np.float32) if n else np.zeros(0, np.float32)
     rate = float(once @ toxic / once.sum()) if n else 0.0
-    every, place = np.unique(np.concatenate(terms) if n else np.zeros(0, np.uint64), return_inverse=True)
-    owner = np.repeat(np.arange(n), [len(t) for t in terms])
-    held = np.bincount(place, once[owner], minlength=len(every))
-    bad = np.bincount(place, (once * toxic)[owner], minlength=len(every))
-    spread = np.maximum(held * rate * (1 - rate) * (1 - held / max(once.sum(), 1)), 1e-9)
-    strength = np.where(held >= 5, (bad - held * rate) ** 2 / spread, 0)
-    kept = np.sort(np.argsort(-strength, kind="stable")[:TERMS])
-    kept = kept[strength[kept] >= ASSOCIATION]
-    vocabulary = every[kept]
-    new = np.full(len(every), -1)
-    new[kept] = np.arange(len(kept))
-    use = new[place] >= 0
-    rows, inside = np.unique(owner[use], return_inverse=True)
-    term, count = new[place][use], np.concatenate(counts)[use] if n else np.zeros(0)
-    idf = np.log((1 + once.sum()) / held[kept])
-    weight = (1 + np.log(count)) * idf[term]
-    weight /= np.sqrt(np.bincount(inside, weight ** 2, minlength=len(rows)))[inside]
-    blocks = -(-len(rows) // BLOCK)
-    block_max = np.zeros((len(kept), blocks))
-    np.maximum.at(block_max, (term, inside // BLOCK), weight)
-    postings = []
-    for t in range(len(kept)):
-        own = np.flatnonzero(term == t)
-        postings.append((inside[own], weight[own], np.searchsorted(inside[own], np.arange(blocks + 1) * BLOCK)))
-    without = np.ones(n, bool)
-    without[rows] = False
+    summed = lambda values: np.add.reduceat(values[places], starts[:-1]).astype(float) if len(terms) else np.zeros(0)
+    holders, bad = summed(once), summed((once * toxic).astype(np.float32))
+    spread = np.maximum(holders * rate * (1 - rate) * (1 - holders / max(once.sum(), 1)), 1e-9)
+    strength = np.where(holders >= 5, (bad - holders * rate) ** 2 / spread, 0)
+    weights = np.log((1 + once.sum()) / holders) * np.where(strength >= ASSOCIATION, BOOST, 1)
+    held = np.log(counts, dtype=np.float32)
+    held += 1
+    held *= np.repeat(weights.astype(np.float32), sizes)
+    norms = np.zeros(n)
+    for a in range(0, len(held), _SLICE):  # a slice at a time, since each is widened
+        norms += np.bincount(places[a:a + _SLICE], held[a:a + _SLICE] ** 2, minlength=n)
+    norms = np.sqrt(norms)
+    held /= np.maximum(norms, 1e-30).astype(np.float32)[places]
+
+    common = np.argsort(-sizes, kind="stable")[:MATRIX_ROWS]
+    common = common[sizes[common] >= COMMON * n]
+    row, matrix = np.full(len(terms), -1, np.int32), np.zeros((len(common), n), np.float32)
+    row[common] = np.arange(len(common))
+    for own, a, b in zip(matrix, starts[common], starts[common + 1]):
+        own[places[a:b]] = held[a:b]
+    without = norms == 0
     base = float((toxic[without].sum() + toxic.mean()) / (without.sum() + 1)) if n else 0.0
-    index = ExampleIndex(vocabulary, idf, ids[rows], toxic[rows], postings, block_max, base)
-    by_row = [(term[a:b], count[a:b]) for a, b in zip(*(np.searchsorted(inside, np.arange(len(rows)) + x) for x in (0, 1)))]
-    votes = [_logit(index.vote(*x, leave=i)[0]) for i, x in enumerate(by_row)]
-    index.slope, index.offset = _calibrated(np.array(votes), toxic[rows])
-    return index
+    return ExampleIndex(terms, weights, starts, places, held, row, matrix, ids, toxic, base)
 
 
 def _calibrated(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -159,25 +233,12 @@ def _calibrated(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 0.05), float(w[1])
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        terms, counts, passage = [], [], []
-        for _, run in words.chunks(batch.column(2)):
-            found = words.word_runs(run, words.ALPHANUMERIC)
-            for a, b in zip(found.offsets[:-1], found.offsets[1:]):
-                own, n = np.unique(found.hashes[a:b], return_counts=True)
-                terms.append(own.tobytes())
-                counts.append(n.tobytes())
-                passage.append(int(words.window_hashes(found.hashes[a:b], min(5, b - a)).min()) >> 1 if b > a else 0)
-        yield pa.record_batch([batch.column(0).cast(pa.int64()), batch.column(1), pa.array(terms, pa.binary()), pa.array(counts, pa.binary()),
-                               pa.array(passage, pa.int64())], names=["doc_id", "toxic", "terms", "counts", "passage"])
-
-
 def score(documents: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
     """Add ``toxicity``: a struct of score (0 to 1), predicted (1 from 0.3 on) and evidence.
 
     Evidence lists up to five nearest examples with their similarity and label. Null and
-    empty texts, and texts without telling terms, get the toxic share of such examples.
+    empty texts, and texts that share no word with any example, have none and get the toxic
+    share of examples without words.
     If a column is already called ``toxicity``, the added one comes last with ``_`` appended.
     """
     held = documents.sparkSession.sparkContext.broadcast(index)
@@ -187,15 +248,10 @@ def score(documents: DataFrame, index: ExampleIndex, text: str = "text") -> Data
     @F.arrow_udf("score double, predicted int, evidence array<struct<example_id: long, similarity: double, toxic: int>>")
     def judged(texts: pa.Array) -> pa.Array:
         known, out = held.value, []
-        for _, run in words.chunks(texts):
-            found = words.word_runs(run, words.ALPHANUMERIC)
-            at = np.minimum(np.searchsorted(known.terms, found.hashes), max(len(known.terms) - 1, 0))
-            hit = np.flatnonzero(known.terms[at] == found.hashes) if len(known.terms) else at[:0]
-            bounds = np.searchsorted(hit, found.offsets)
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                chance, places, near = known.score(*np.unique(at[hit[a:b]], return_counts=True))
-                out.append({"score": chance, "predicted": int(chance >= TOXIC_AT), "evidence": [
-                    {"example_id": int(known.ids[p]), "similarity": float(s), "toxic": int(known.toxic[p])} for p, s in zip(places, near)]})
+        for share, places, near in known.votes(texts):
+            chance = known.chance(share)
+            out.append({"score": chance, "predicted": int(chance >= TOXIC_AT), "evidence": [
+                {"example_id": int(known.ids[p]), "similarity": float(s), "toxic": int(known.toxic[p])} for p, s in zip(places[:5], near[:5])]})
         return pa.array(out, kind)
 
     return documents.withColumn(free_name(documents, "toxicity"), judged(F.col(text)))

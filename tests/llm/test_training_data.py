@@ -214,6 +214,21 @@ def test_toxicity_and_line_labels_hold_on_unseen_texts(spark):
         assert sum(r.bad == (r.doc_id % 3 == 0) for r in found) >= 195
 
 
+def test_toxicity_searches_every_text_by_all_of_its_words(spark):
+    rows = [(i, prose(40)) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (40, ""), (41, None)], "doc_id long, text string")
+    index = toxicity.fit(docs, spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(42)], "doc_id long, toxic int"))
+    found = {r.doc_id: r.toxicity for r in toxicity.score(docs, index).collect()}
+    assert len(index.ids) == 42 and not found[40].evidence and not found[41].evidence
+    assert all(found[i].evidence[0].example_id == i and found[i].evidence[0].similarity == pytest.approx(1, abs=1e-5) for i in range(40))
+    sets = [Counter(lowered(t).split()) for _, t in rows]
+    holders = Counter(w for s in sets for w in s)
+    vectors = [{w: (1 + np.log(n)) * np.log(43 / holders[w]) for w, n in s.items()} for s in sets]
+    size = [sum(x * x for x in v.values()) ** 0.5 for v in vectors]
+    near = sorted(sum(x * vectors[j].get(w, 0) for w, x in vectors[3].items()) / size[3] / size[j] for j in range(40))[::-1]
+    assert [e.similarity for e in found[3].evidence] == pytest.approx(near[:5], abs=0.01)
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
