@@ -11,9 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +45,18 @@ class ExampleIndex:
     places: np.ndarray
     held: np.ndarray  # normalized weights
     row: np.ndarray  # of each common term in the matrix, else -1
-    matrix: np.ndarray  # common term x example
     ids: np.ndarray
     toxic: np.ndarray
     base_rate: float  # toxic share of texts without known words
-    slope: float = 1.0
-    offset: float = 0.0
+
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """Common term x example; made where it is used, so that it is not sent."""
+        matrix = np.zeros((int(self.row.max(initial=-1)) + 1, len(self.ids)), np.float32)
+        for term in np.flatnonzero(self.row >= 0):
+            own = slice(self.starts[term], self.starts[term + 1])
+            matrix[self.row[term], self.places[own]] = self.held[own]
+        return matrix
 
     def vectors(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Known terms of each text, and their normalized weights."""
@@ -91,9 +99,18 @@ class ExampleIndex:
                 places, near = places[order], near[order]
                 yield float((near @ self.toxic[places] + self.base_rate) / (near.sum() + 1)), places, near
 
+
+@dataclass
+class ToxicityModel:
+    """The examples, sent to the tasks once, and the calibration of their votes."""
+
+    examples: Broadcast
+    slope: float = 1.0
+    offset: float = 0.0
+
     def chance(self, share: float | None) -> float:
         """Calibrated chance of being toxic."""
-        return self.base_rate if share is None else 1 / (1 + math.exp(-self.slope * _logit(share) - self.offset))
+        return self.examples.value.base_rate if share is None else 1 / (1 + math.exp(-self.slope * _logit(share) - self.offset))
 
 
 def _logit(p: float) -> float:
@@ -101,7 +118,7 @@ def _logit(p: float) -> float:
     return math.log(p / (1 - p))
 
 
-def fit(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
+def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Index all rows of ``labels`` (doc_id, toxic) with their texts from ``documents``.
 
     Rows with a null id or label are ignored; without usable labels every score is 0.
@@ -124,8 +141,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
     lists = _collected(texts.select("row", "text").mapInArrow(postings, f"bucket int, {_LISTS}").groupBy("bucket")
                        .applyInArrow(_merged, f"bucket int, {_LISTS}"))
     index = _index(rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float), rows["passage"].to_numpy(), **lists)
+    model = ToxicityModel(held := context.broadcast(index))
     if len(index.ids):
-        held = context.broadcast(index)
 
         def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -134,9 +151,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
                                       names=["place", "share"])
 
         votes = texts.select("row", "text").mapInArrow(left_out, "place long, share double").where("share is not null").toArrow().sort_by("place")
-        held.unpersist()
-        index.slope, index.offset = _calibrated(np.array([_logit(v) for v in votes["share"].to_pylist()]), index.toxic[votes["place"].to_numpy()])
-    return index
+        model.slope, model.offset = _calibrated(np.array([_logit(v) for v in votes["share"].to_pylist()]), index.toxic[votes["place"].to_numpy()])
+    return model
 
 
 _LISTS = "terms binary, sizes binary, places binary, counts binary"
@@ -214,13 +230,11 @@ def _index(ids: np.ndarray, toxic: np.ndarray, passage: np.ndarray, terms: np.nd
 
     common = np.argsort(-sizes, kind="stable")[:MATRIX_ROWS]
     common = common[sizes[common] >= COMMON * n]
-    row, matrix = np.full(len(terms), -1, np.int32), np.zeros((len(common), n), np.float32)
+    row = np.full(len(terms), -1, np.int32)
     row[common] = np.arange(len(common))
-    for own, a, b in zip(matrix, starts[common], starts[common + 1]):
-        own[places[a:b]] = held[a:b]
     without = norms == 0
     base = float((toxic[without].sum() + toxic.mean()) / (without.sum() + 1)) if n else 0.0
-    return ExampleIndex(terms, weights, starts, places, held, row, matrix, ids, toxic, base)
+    return ExampleIndex(terms, weights, starts, places, held, row, ids, toxic, base)
 
 
 def _calibrated(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -233,7 +247,7 @@ def _calibrated(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 0.05), float(w[1])
 
 
-def score(documents: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
+def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``toxicity``: a struct of score (0 to 1), predicted (1 from 0.3 on) and evidence.
 
     Evidence lists up to five nearest examples with their similarity and label. Null and
@@ -241,15 +255,14 @@ def score(documents: DataFrame, index: ExampleIndex, text: str = "text") -> Data
     share of examples without words.
     If a column is already called ``toxicity``, the added one comes last with ``_`` appended.
     """
-    held = documents.sparkSession.sparkContext.broadcast(index)
     kind = pa.struct([("score", pa.float64()), ("predicted", pa.int32()), ("evidence", pa.list_(pa.struct(
         [("example_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])))])
 
     @F.arrow_udf("score double, predicted int, evidence array<struct<example_id: long, similarity: double, toxic: int>>")
     def judged(texts: pa.Array) -> pa.Array:
-        known, out = held.value, []
+        known, out = model.examples.value, []
         for share, places, near in known.votes(texts):
-            chance = known.chance(share)
+            chance = model.chance(share)
             out.append({"score": chance, "predicted": int(chance >= TOXIC_AT), "evidence": [
                 {"example_id": int(known.ids[p]), "similarity": float(s), "toxic": int(known.toxic[p])} for p, s in zip(places[:5], near[:5])]})
         return pa.array(out, kind)

@@ -219,7 +219,7 @@ def test_toxicity_searches_every_text_by_all_of_its_words(spark):
     docs = spark.createDataFrame([*rows, (40, ""), (41, None)], "doc_id long, text string")
     index = toxicity.fit(docs, spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(42)], "doc_id long, toxic int"))
     found = {r.doc_id: r.toxicity for r in toxicity.score(docs, index).collect()}
-    assert len(index.ids) == 42 and not found[40].evidence and not found[41].evidence
+    assert len(index.examples.value.ids) == 42 and not found[40].evidence and not found[41].evidence
     assert all(found[i].evidence[0].example_id == i and found[i].evidence[0].similarity == pytest.approx(1, abs=1e-5) for i in range(40))
     sets = [Counter(lowered(t).split()) for _, t in rows]
     holders = Counter(w for s in sets for w in s)
