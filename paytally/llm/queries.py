@@ -50,8 +50,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = secrets.find_secrets(read_input(spark, tables_dir, "documents").select("doc_id", "text"), keep_text=False)
     spelled = lambda spans: F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     base = F.filter("secrets", lambda s: s["kind"] != "random")
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, joined_digest(spelled(base)).alias("base_sha256"),
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), joined_digest(spelled(base)).alias("base_sha256"),
                         F.array_join(spelled(F.col("secrets")), ",").alias("spans"))
 
 
