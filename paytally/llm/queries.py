@@ -1,6 +1,6 @@
 """Each operator applied to whole tables, with digests of its results that are easy to compare.
 
-Every function takes the session and the folder of the tables, and returns one row per
+Every function takes the session and the folder of the tables. All but the search return one row per
 input row.
 """
 
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.llm import decontamination, quality, secrets, sharding, token_files, toxicity, urls
+from paytally.llm import decontamination, lexical_search, quality, resampling, secrets, sharding, token_files, toxicity, urls
 from paytally.llm.byte_pairs import ByteLevelTokenizer, read_ranks
 from paytally.llm.jaccard_join import near_duplicates
 from paytally.llm.storage import read_input
@@ -117,3 +117,15 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_input(spark, tables_dir, "documents")
     field = quality.fit(documents, read_input(spark, tables_dir, "labels"))
     return quality.judge(documents.select("doc_id", "text"), field).select("doc_id", "quality.*")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the twentieth drawn by it."""
+    documents = read_input(spark, tables_dir, "documents")
+    weighed = resampling.weigh(documents, resampling.fit(documents, read_input(spark, tables_dir, "benchmark")))
+    return resampling.draw(weighed.select("doc_id", "importance")).select("doc_id", "importance.n_features", "importance.weight", "score", "rank")
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_input(spark, tables_dir, "documents"), read_input(spark, tables_dir, "benchmark"))
