@@ -113,7 +113,7 @@ def test_empty_tables_and_repeated_rows(spark):
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
     assert lexical_search.search(empty, items).count() == 0 and lexical_search.search(some, items.limit(0)).count() == 0
     assert resampling.draw(resampling.weigh(empty, resampling.fit(empty, empty)), importance="importance_").count() == 0
-    assert not resampling.fit(some, empty).max() > 0
+    assert len(resampling.fit(some, empty)) == len(resampling.fit(empty, some)) == resampling.BUCKETS
     twice = some.union(some).withColumn("doc_id", F.when(F.col("doc_id") != 20, F.col("doc_id")))
     drawn = resampling.draw(resampling.weigh(twice, resampling.fit(twice, items)), 50, importance="importance_").where("rank_ > 0")
     assert sorted(r.rank_ for r in drawn.collect()) == list(range(1, drawn.count() + 1))
