@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytally.functions import hex_height
-from paytally.sources.responses import json_object
+from paytally.sources.responses import accept_repeated_names, json_object
 
 
 class NoValidHead(RuntimeError):
@@ -22,6 +22,7 @@ def decoded_polls(head_responses: DataFrame) -> DataFrame:
 
     A body is a JSON object when its whole text is one, white space around it aside.
     """
+    accept_repeated_names(head_responses.sparkSession)
     parsed = head_responses.withColumn("_v", json_object("body"))
     v = F.col("_v")
     is_object = v.isNotNull()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -23,14 +23,22 @@ from paytally.settings import DEFAULT_CHAIN_ID, DEFAULT_CONTRACT
 TRANSFER_FIELDS = ["hash", "blockNumber", "timeStamp", "from", "to", "value", "gasUsed"]
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let this session parse JSON objects that repeat a member name; the last one of a name counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_object(body: str) -> F.Column:
     """The column ``body`` as VARIANT if its whole text is one JSON object, else null.
 
     White space around the object is allowed. The parser stops after the first value, so
-    the text is parsed as the only element of an array: anything after the object shows.
+    the text is parsed as the only element of an array: anything after the object shows,
+    unless it closes the array itself. Texts in which that could happen are parsed once
+    more, as an object's member, which such a rest can't close.
     """
     return F.expr(f"""CASE WHEN {body} RLIKE '^[ \\\\t\\\\r\\\\n]*[{{]' AND {body} RLIKE '[}}][ \\\\t\\\\r\\\\n]*\\\\z'
         AND size(try_variant_get(try_parse_json(concat('[', {body}, ']')), '$', 'array<variant>')) = 1
+        AND ({body} NOT RLIKE '[}}][ \\\\t\\\\r\\\\n]*\\\\]' OR try_parse_json(concat('{{"whole":', {body}, '}}')) IS NOT NULL)
         THEN try_variant_get(try_parse_json(concat('[', {body}, ']')), '$[0]', 'variant') END""")
 
 
@@ -38,6 +46,7 @@ def _parsed(responses: DataFrame) -> DataFrame:
     """Responses with the body parsed once (``_v``) and the outcome; already parsed frames pass through."""
     if {"_v", "_is_object", "outcome"}.issubset(responses.columns):
         return responses
+    accept_repeated_names(responses.sparkSession)
     parsed = responses.withColumn("_v", json_object("body"))
     parsed = parsed.withColumn("_is_object", F.col("_v").isNotNull())
     return parsed.withColumn("outcome", _outcome())

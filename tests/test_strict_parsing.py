@@ -11,7 +11,9 @@ from paytally.functions import amount_from_micro_units, epoch_seconds_to_utc, he
 from paytally.operators.reports import run_overlaps
 from paytally.operators.transfers import approx_unique_senders
 from paytally.settings import DEFAULT_CHAIN_ID, DEFAULT_CONTRACT
-from paytally.sources.responses import json_object
+from paytally.sources import schemas
+from paytally.sources.heads import decoded_polls
+from paytally.sources.responses import json_object, response_classify, response_landing
 from paytally.streaming.payment_stream import payment_stream
 
 
@@ -28,12 +30,22 @@ def test_heights_of_any_length_are_decoded_or_null(spark):
 
 
 def test_only_whole_objects_count_as_json_objects(spark):
-    given = {'{"a":1}': True, '\n\t {"a":1} \n': True, '{"a":1}<html>': False, '{"a":1} {"b":2}': False, '{"a":1},{"b":2}': False,
+    given = {'{"a":1}': True, '\n\t {"a":1} \n': True, '{"a":1}<html>': False, '{"a":1} {"b":2}': False, '{"a":1}],[{"b":2}': False, '{"a":1}},{"b":{"c":2}': False, '{"a":[{"b":1}]}': True,
+             '{"a":1},{"b":2}': False,
              "[1]": False, '"x"': False, "": False, '{"a":': False, None: False}
     rows = spark.createDataFrame([(k,) for k in given], "body string").select("body", json_object("body").isNotNull().alias("ok")).collect()
     assert {r.body: r.ok for r in rows} == given
 
 
+def test_the_last_of_repeated_names_counts(spark):
+    at = dt.datetime(2024, 1, 1)
+    polls = [(1, 8453, 200, '{"result":"0x1","result":"0x10"}', at), (2, 8453, 200, '{"result":"0xff"}],[{"result":"0xff"}', at)]
+    assert [r.height for r in decoded_polls(spark.createDataFrame(polls, schemas.HEAD_RESPONSES)).orderBy("poll_id").collect()] == [16, None]
+    body = '{"status":"0","status":"1","result":[{"hash":"a","hash":"b"}]}'
+    answers = spark.createDataFrame([(1, "0xAB", "c", 8453, 1, 2, 200, body, at)], schemas.RESPONSES)
+    assert response_classify(answers).first()[-2:] == ("ok", 1) and response_landing(answers).first().hash == "b"
+
+
 def test_runs_without_duration_overlap_nothing_but_are_overlapped(spark):
     at = lambda m: dt.datetime(2024, 1, 1, 0, m)
     runs = [(1, at(0), at(10)), (2, at(5), at(5)), (3, at(5), at(8)), (4, at(20), at(20)), (5, at(20), at(21))]
