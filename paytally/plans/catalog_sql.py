@@ -559,6 +559,34 @@ cand AS (SELECT DISTINCT ON (seq) * FROM tracked)""", _chain(
     senders="accounts")) + f"""
 SELECT {LEDGER_COLS} FROM added"""
 
+ARRIVAL_RUN = _with(REGISTRY_CTES, HEAD_CTES, TRANSFER_CTES, _chain("", "", scan="""
+  SELECT t.* FROM touching t, win
+  WHERE t.block_number BETWEEN 1 AND win.hi
+    AND (t.block_number > win.c OR t.landed_at > (SELECT arg_max(updated_at, last_processed_block) FROM block_cursor))""")) + f"""
+SELECT {LEDGER_COLS} FROM stored_ledger UNION ALL SELECT {LEDGER_COLS} FROM added"""
+
+RESPONSE_RUN = _with(RESPONSES_CTE, f"""
+asked AS (SELECT * FROM rc WHERE contract = '{DEFAULT_CONTRACT}' AND chain_id = {DEFAULT_CHAIN_ID}),
+places AS (
+  SELECT response_id, wallet, j, unnest(range(json_array_length(j, '$.result')::BIGINT)) AS position
+  FROM asked WHERE outcome = 'ok'),
+items AS (SELECT response_id, wallet, position, json_extract(j, '$.result[' || position || ']') AS e FROM places),
+answered AS (
+  SELECT (response_id, position) AS seq, wallet, json_extract_string(e, '$.hash') AS hash,
+         json_extract_string(e, '$.blockNumber') AS blockNumber, json_extract_string(e, '$.timeStamp') AS timeStamp,
+         json_extract_string(e, '$.from') AS "from", json_extract_string(e, '$.to') AS "to",
+         json_extract_string(e, '$.value') AS value, json_extract_string(e, '$.gasUsed') AS gasUsed,
+         {low("json_extract_string(e, '$.from')")} AS from_address, {low("json_extract_string(e, '$.to')")} AS to_address,
+         CASE WHEN regexp_full_match(json_extract_string(e, '$.blockNumber'), '[0-9]+')
+              THEN try_cast(json_extract_string(e, '$.blockNumber') AS BIGINT) END AS block_number
+  FROM items)""", REGISTRY_CTES, HEAD_CTES, _chain("", "", scan="""
+  SELECT a.* FROM answered a, win
+  WHERE a.to_address = a.wallet AND a.block_number BETWEEN 1 AND win.hi
+    AND (a.block_number > win.c OR EXISTS (
+      SELECT 1 FROM asked f WHERE f.outcome NOT IN ('ok', 'empty') AND f.wallet = a.wallet
+        AND a.block_number BETWEEN f.from_block AND f.to_block))""")) + f"""
+SELECT {LEDGER_COLS} FROM stored_ledger UNION ALL SELECT {LEDGER_COLS} FROM added"""
+
 REJECTED_POLLS = _with(HEAD_CTES) + """,
 reasons AS (
   SELECT p.poll_id, h.chain_id, h.http_status, h.body, h.fetched_at,

@@ -32,6 +32,7 @@ from paytally.plans.context import RunContext
 from paytally.plans.store import LedgerStore
 from paytally.settings import RunSettings
 from paytally.sources import schemas
+from paytally.sources.landing import BLOCK_BUCKET_WIDTH
 from paytally.sources.tables import Tables
 
 WRITE_STEPS = ("rejects", "ledger", "leaderboard", "cursor")
@@ -63,8 +64,11 @@ def _now() -> _dt.datetime:
 
 
 def _write_batch(store: LedgerStore, batch: int, ctx: RunContext, normalized: DataFrame, committed: int,
-                 new_cursor: DataFrame, stop_after: str | None, seed: bool = True) -> None:
-    """Write one batch in commit order; the cursor write commits it."""
+                 new_cursor: DataFrame, stop_after: str | None, seed: bool = True, answers: bool = False) -> None:
+    """Write one batch in commit order; the cursor write commits it.
+
+    With ``answers``, candidates come from explorer answers and are rejected by answer and position.
+    """
     s = ctx.settings
 
     def step(name: str) -> None:
@@ -75,7 +79,12 @@ def _write_batch(store: LedgerStore, batch: int, ctx: RunContext, normalized: Da
     # keeps the transfer scan and registry joins from running twice.
     if normalized.sparkSession.sparkContext.getCheckpointDir():
         normalized = normalized.checkpoint(eager=True)
-    store.write("rejects", batch, ledger.rejected_rows(normalized), schemas.REJECTS)
+    rejected = ledger.rejected_rows(normalized)
+    if answers:
+        rejected = rejected.select("seq.*", "provider_entry_namehash", "tx_hash", "reason")
+        store.write("answer_rejects", batch, rejected, schemas.ANSWER_REJECTS)
+    else:
+        store.write("rejects", batch, rejected, schemas.REJECTS)
     step("rejects")
     prior = store.ledger(committed)
     added = ledger.ledger_dedup(ledger.accepted_rows(normalized), prior, s.as_of, winners_bound=s.broadcast_rows)
@@ -176,11 +185,11 @@ def run_cycle(spark: SparkSession, tables: Tables | str, state_dir: str, setting
 
 
 def run_backfill(spark: SparkSession, tables: Tables | str, state_dir: str, from_block: int, to_block: int,
-                 settings: RunSettings | None = None) -> RunResult:
+                 settings: RunSettings | None = None, transfers: DataFrame | None = None) -> RunResult:
     """Re-read blocks ``from_block``..``to_block`` against today's registry; add what the ledger lacks.
 
     Stored rows always win. The leaderboard is refreshed from the whole ledger and the
-    cursor keeps its value, so it never decreases.
+    cursor keeps its value, so it never decreases. ``transfers`` is as for ``run_cycle``.
     """
     t = tables if isinstance(tables, Tables) else Tables(spark, tables)
     store = LedgerStore(spark, state_dir, t)
@@ -194,7 +203,7 @@ def run_backfill(spark: SparkSession, tables: Tables | str, state_dir: str, from
         ctx.head
         ctx.namespace_hash
         cursor, cursor_at = store.cursor(committed)
-        normalized = ctx.normalized(from_block, to_block)
+        normalized = ctx.normalized(from_block, to_block, transfers)
         same_cursor = spark.createDataFrame([(cursor, cursor_at or ctx.settings.as_of)], schemas.CURSOR)
         _write_batch(store, batch, ctx, normalized, committed, same_cursor, None)
         result.committed = True
@@ -214,25 +223,30 @@ def rebuild_ledger(spark: SparkSession, tables: Tables | str, settings: RunSetti
     return ledger.ledger_dedup(accepted, ctx.empty_ledger(), ctx.settings.as_of)
 
 
-def wallet_candidates(ctx: RunContext, prior_ledger: DataFrame) -> DataFrame:
+def wallet_candidates(ctx: RunContext, prior_ledger: DataFrame, transfers: DataFrame | None = None) -> DataFrame:
     """Normalized candidates of the per-wallet variant.
 
     Each provider wallet resumes one block past its highest stored payment (0 without
-    one), with no finality bound; any entry-owned account is an accepted sender.
+    one), with no finality bound; any entry-owned account is an accepted sender. Of a landed
+    table, only buckets from the lowest resume point on are read. Copies are removed last,
+    from the few transfers that are left.
     """
     s = ctx.settings
     cursors = stats.wallet_cursors(prior_ledger, ctx.providers, ctx.providers_small)
-    t = one_per_seq(tracked(typed_transfers(ctx.tables.transfers), s.contract, s.chain_id))
+    t = tracked(typed_transfers(ctx.tables.transfers if transfers is None else transfers), s.contract, s.chain_id)
+    if "block_bucket" in t.columns:
+        lowest = cursors.agg(F.min("from_block")).first()[0]
+        t = t.where(F.col("block_bucket") >= (lowest or 0) // BLOCK_BUCKET_WIDTH)
     # one resume point per provider wallet, so the providers' size decision applies
     c = bounded_broadcast(cursors.select(F.col("wallet_address").alias("_w"), F.col("from_block").alias("_from")),
                           ctx.providers_small)
-    resumed = t.join(c, (t.to_address == c._w) & (t.block_number >= c._from)).drop("_w", "_from")
+    resumed = one_per_seq(t.join(c, (t.to_address == c._w) & (t.block_number >= c._from)).drop("_w", "_from"))
     incoming = ctx.incoming(resumed)
     return ledger.payment_normalize(ctx.verified(incoming, ctx.accounts, ctx.accounts_small))
 
 
 def run_wallet_cycle(spark: SparkSession, tables: Tables | str, state_dir: str,
-                     settings: RunSettings | None = None) -> RunResult:
+                     settings: RunSettings | None = None, transfers: DataFrame | None = None) -> RunResult:
     """Per-wallet cycle: new ledger rows per wallet resume point; upsert only paid providers.
 
     The block cursor is left as it is; a cursor row is still written to commit the batch.
@@ -248,9 +262,9 @@ def run_wallet_cycle(spark: SparkSession, tables: Tables | str, state_dir: str,
     def body():
         ctx.namespace_hash
         prior = store.ledger(committed)
-        normalized = wallet_candidates(ctx, prior)
+        normalized = wallet_candidates(ctx, prior, transfers).checkpoint(eager=True)
         store.write("rejects", batch, ledger.rejected_rows(normalized), schemas.REJECTS)
-        added = ledger.ledger_dedup(ledger.accepted_rows(normalized), prior, s.as_of)
+        added = ledger.ledger_dedup(ledger.accepted_rows(normalized), prior, s.as_of, winners_bound=s.broadcast_rows)
         store.write("ledger", batch, added, schemas.LEDGER)
         new = store.new_rows(batch)
         touched = ctx.providers.join(new.select(F.col("to_address").alias("wallet_address")).distinct(),

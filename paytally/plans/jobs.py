@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators import ledger
-from paytally.plans import cycle, maintenance
+from paytally.plans import cycle, feeds, maintenance
 from paytally.plans.context import RunContext
 from paytally.plans.store import LedgerStore, new_state_dir
 from paytally.settings import RunSettings
@@ -122,6 +122,16 @@ def response_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.land_responses(raw, new_state_dir(spark, "responses"))
 
 
+def arrival_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after newly landed transfers were credited, however late they landed."""
+    return feeds.run_arrivals(spark, tables_dir, new_state_dir(spark)).ledger()
+
+
+def response_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after payments were credited straight from the explorer's answers."""
+    return feeds.run_answers(spark, tables_dir, new_state_dir(spark)).ledger()
+
+
 def run_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates one cycle rejected, with the first failing rule, read back from the run store."""
     result = cycle.run_cycle(spark, tables_dir, new_state_dir(spark))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from paytally.functions import ascii_lower
+from paytally.functions import ascii_lower, parse_digits
 from paytally.sources import schemas
 from paytally.settings import DEFAULT_CHAIN_ID, DEFAULT_CONTRACT
 
@@ -89,21 +89,47 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
         "chain_id", "from_block", "to_block", "fetched_at", "outcome")
 
 
+def answered_transfers(responses: DataFrame, *kept: str) -> DataFrame:
+    """Elements of the successful answers as text columns, with the answer's ``kept`` columns."""
+    ok = _parsed(responses).where(F.col("outcome") == "ok")
+    elems = ok.select("response_id", *kept, F.posexplode(F.expr("try_variant_get(_v, '$.result', 'array<variant>')"))
+                      .alias("position", "e"))
+    fields = {f: F.expr(f"try_variant_get(e, '$.{f}', 'string')") for f in TRANSFER_FIELDS}
+    return elems.select("response_id", F.col("position").cast(LongType()).alias("position"),
+                        *[c.alias(f) for f, c in fields.items()],
+                        F.expr("try_variant_get(e, '$.contractAddress', 'string')").alias("_contract"), *kept)
+
+
 def response_landing(responses: DataFrame) -> DataFrame:
     """One raw transfer row per element of each ``ok`` response, text exactly as given.
 
     Nothing is deduplicated or filtered: a transfer returned twice lands twice, under
     different response ids. ``position`` is the 0-based index in the result array.
     """
-    ok = _parsed(responses).where(F.col("outcome") == "ok")
-    elems = ok.select("response_id", "chain_id",
-                      F.posexplode(F.expr("try_variant_get(_v, '$.result', 'array<variant>')"))
-                      .alias("position", "e"))
-    fields = {f: F.expr(f"try_variant_get(e, '$.{f}', 'string')") for f in TRANSFER_FIELDS}
-    return elems.select("response_id", F.col("position").cast(LongType()).alias("position"),
-                        *[c.alias(f) for f, c in fields.items()],
-                        F.expr("try_variant_get(e, '$.contractAddress', 'string')").alias("contract"),
-                        "chain_id")
+    return answered_transfers(responses, "chain_id").select(
+        "response_id", "position", *TRANSFER_FIELDS, F.col("_contract").alias("contract"), "chain_id")
+
+
+def answered_payments(responses: DataFrame, cursor: int, to_block: int, contract: str = DEFAULT_CONTRACT,
+                      chain_id: int = DEFAULT_CHAIN_ID, bucket_blocks: int = 100_000) -> DataFrame:
+    """Typed transfers from the answers that are paid to the wallet asked about and still to be credited.
+
+    Those are the ones above the cursor, and older ones in a block range that some answer
+    failed to deliver for the same wallet: the run that passed it could not see them.
+    Blocks go up to ``to_block``. ``seq`` is the answer's id with the position in it.
+    """
+    asked = _parsed(responses).where((ascii_lower("contract") == contract.lower()) & (F.col("chain_id") == chain_id))
+    rows = answered_transfers(asked, "wallet").withColumns({
+        "wallet": ascii_lower("wallet"), "block_number": parse_digits("blockNumber"), "from_address": ascii_lower("from"),
+        "to_address": ascii_lower("to"), "seq": F.struct("response_id", "position")})
+    rows = rows.where((F.col("to_address") == F.col("wallet")) & F.col("block_number").between(1, to_block)).drop("_contract")
+    failed = asked.where(~F.col("outcome").isin("ok", "empty")).select(
+        ascii_lower("wallet").alias("wallet"), F.col("from_block").alias("lo"), F.col("to_block").alias("hi"))
+    blocks = rows.where(F.col("block_number") <= cursor).select(
+        "wallet", F.col("block_number").alias("from_block"), F.col("block_number").alias("to_block")).distinct()
+    missed = _covered(blocks, failed, bucket_blocks).where("covered").select("wallet", F.col("from_block").alias("block_number"))
+    late = rows.where(F.col("block_number") <= cursor).join(missed, ["wallet", "block_number"], "left_semi")
+    return rows.where(F.col("block_number") > cursor).unionByName(late)
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:

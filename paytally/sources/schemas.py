@@ -106,6 +106,20 @@ RESPONSE_TRANSFERS = _schema(
     ("contract", S, True), ("chain_id", L, False),
 )
 
+# The same for candidates from explorer answers, which have no landing order of their own.
+ANSWER_REJECTS = _schema(
+    ("response_id", L, False), ("position", L, False), ("provider_entry_namehash", S, False), ("tx_hash", S, True),
+    ("reason", S, False),
+)
+
+# Wallet block ranges that no good answer covers yet.
+OWED_RANGES = _schema(
+    ("wallet", S, False), ("from_block", L, False), ("to_block", L, False), ("reason", S, False), ("attempts", L, False),
+)
+
+# The last streamed micro-batch whose late rows a batch credited.
+CREDITED_EPOCH = _schema(("epoch", L, False))
+
 # Wallets the ledger has paid, as of a batch (lower-case).
 PAID_WALLETS = _schema(("wallet_address", S, False))
 

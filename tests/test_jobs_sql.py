@@ -9,7 +9,8 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 JOBS = ["incremental_run", "incremental_leaderboard", "incremental_restart", "ledger_append", "cursor_advance",
-        "backfill_run", "ledger_rebuild", "wallet_incremental_run", "address_repair", "fresh_start", "transfer_landing", "response_landing", "run_rejects"]
+        "backfill_run", "ledger_rebuild", "wallet_incremental_run", "address_repair", "fresh_start", "transfer_landing", "response_landing", "run_rejects",
+        "arrival_run", "response_run"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
