@@ -1,13 +1,17 @@
 """Command line: run a ledger job or print a report.
 
-    python -m paytally cycle    --tables DIR --state DIR
-    python -m paytally backfill --tables DIR --state DIR --from-block N --to-block M
-    python -m paytally wallet-cycle --tables DIR --state DIR
+    python -m paytally land     --tables DIR --landed DIR              # append new transfers
+    python -m paytally cycle    --tables DIR --state DIR [--landed DIR]
+    python -m paytally backfill --tables DIR --state DIR --from-block N --to-block M [--landed DIR]
+    python -m paytally wallet-cycle --tables DIR --state DIR [--landed DIR]
+    python -m paytally arrivals --tables DIR --state DIR --landed DIR  # land, then credit what is new
+    python -m paytally answers  --tables DIR --state DIR               # credit payments from explorer answers
     python -m paytally stream   --tables DIR --source DIR --state DIR [--every 600s] [--glob 'transfers*']
     python -m paytally repair   --tables DIR --out DIR
     python -m paytally reset    --tables DIR --out DIR
     python -m paytally report NAME --tables DIR [--rows 20]
 
+With ``--landed``, a job reads only the blocks that it needs from the table that ``land`` fills.
 The same works under ``spark-submit``; the session takes its settings (master,
 ``spark.checkpoint.dir``, adaptive execution) from the submit configuration.
 """
@@ -20,8 +24,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from paytally.plans import catalog, cycle, maintenance
+from paytally.plans import catalog, cycle, feeds, maintenance
 from paytally.settings import RunSettings
+from paytally.sources import landing
 from paytally.sources.tables import Tables
 from paytally.streaming.payment_stream import PaymentStream
 
@@ -49,12 +54,19 @@ def _parser() -> argparse.ArgumentParser:
         sp.add_argument("--buffer", type=int)
         return sp
 
-    job("cycle", "one incremental ledger cycle").add_argument("--state", required=True)
+    job("land", "append transfers that the landed table lacks").add_argument("--landed", required=True)
+    job("answers", "credit payments from explorer answers").add_argument("--state", required=True)
+    a = job("arrivals", "land new transfers and credit all that are final")
+    a.add_argument("--state", required=True)
+    a.add_argument("--landed", required=True)
+    c = job("cycle", "one incremental ledger cycle")
     b = job("backfill", "re-read an explicit block range")
-    b.add_argument("--state", required=True)
+    w = job("wallet-cycle", "the per-wallet cycle")
+    for reader in (c, b, w):
+        reader.add_argument("--state", required=True)
+        reader.add_argument("--landed", help="landed transfer table to read instead of the raw transfers")
     b.add_argument("--from-block", type=int, required=True)
     b.add_argument("--to-block", type=int, required=True)
-    job("wallet-cycle", "the per-wallet cycle").add_argument("--state", required=True)
     st = job("stream", "the cycle under Structured Streaming")
     st.add_argument("--state", required=True)
     st.add_argument("--source", required=True, help="folder where transfer files land")
@@ -72,14 +84,22 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"paytally-{args.command}").getOrCreate()
     s = _settings(args)
-    if args.command == "cycle":
-        run = cycle.run_cycle(spark, args.tables, args.state, s)
+    landed = landing.read_arrivals(spark, args.landed).drop(landing.LANDED_DAY) if getattr(args, "landed", None) \
+        and args.command in ("cycle", "backfill", "wallet-cycle") else None
+    if args.command == "land":
+        landing.land_new(Tables(spark, args.tables).transfers, args.landed)
+    elif args.command in ("arrivals", "answers"):
+        run = feeds.run_arrivals(spark, args.tables, args.state, s, landed_path=args.landed) if args.command == "arrivals" \
+            else feeds.run_answers(spark, args.tables, args.state, s)
+        print(f"batch {run.batch}: added {run.added().count()} rows, window {run.window}")
+    elif args.command == "cycle":
+        run = cycle.run_cycle(spark, args.tables, args.state, s, transfers=landed)
         print(f"batch {run.batch}: window {run.window}, committed={run.committed}")
     elif args.command == "backfill":
-        run = cycle.run_backfill(spark, args.tables, args.state, args.from_block, args.to_block, s)
+        run = cycle.run_backfill(spark, args.tables, args.state, args.from_block, args.to_block, s, landed)
         print(f"batch {run.batch}: added {run.added().count()} rows")
     elif args.command == "wallet-cycle":
-        run = cycle.run_wallet_cycle(spark, args.tables, args.state, s)
+        run = cycle.run_wallet_cycle(spark, args.tables, args.state, s, landed)
         print(f"batch {run.batch}: added {run.added().count()} rows")
     elif args.command == "stream":
         stream = PaymentStream(spark, args.tables, args.source, args.state, s, args.glob)

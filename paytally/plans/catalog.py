@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.operators import leaderboard as lb
-from paytally.operators import ledger, registry, reports, stats, transfers
+from paytally.operators import ledger, registry, reports, rollups, stats, transfers
 from paytally.operators.joins import bounded_broadcast
 from paytally.operators.progress import window_frame
 from paytally.plans.context import RunContext
@@ -208,6 +208,24 @@ def recent_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.recent_payments(Tables(spark, tables_dir).stored_ledger)
 
 
+def _ledger_after_run(c: RunContext) -> DataFrame:
+    """The stored ledger with the payments that a cycle over the block window adds."""
+    new = ledger.ledger_dedup(c.accepted(c.window.from_block, c.window.to_block), c.tables.stored_ledger, c.settings.as_of)
+    return c.tables.stored_ledger.select(*new.columns).unionByName(new)
+
+
+def spending_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each registry entry and everything below it has paid to providers."""
+    c = _ctx(spark, tables_dir)
+    return rollups.spending_tree(_ledger_after_run(c), c.accounts, c.tables.entries, c.accounts_small)
+
+
+def leaderboard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leaderboard as it stood at the end of each day."""
+    c = _ctx(spark, tables_dir)
+    return rollups.leaderboard_history(_ledger_after_run(c), c.providers, c.providers_small)
+
+
 # leaderboard -------------------------------------------------------------------------
 def schema_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lb.schema_conform(Tables(spark, tables_dir).stored_leaderboard)

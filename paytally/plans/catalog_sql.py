@@ -587,6 +587,32 @@ answered AS (
         AND a.block_number BETWEEN f.from_block AND f.to_block))""")) + f"""
 SELECT {LEDGER_COLS} FROM stored_ledger UNION ALL SELECT {LEDGER_COLS} FROM added"""
 
+SPENDING_TREE = AFTER_RUN_CTES.replace("WITH", "WITH RECURSIVE", 1) + f""",
+paid AS (
+  SELECT a.namehash AS owner, {low('l.from_address')} AS payer, {low('l.to_address')} AS wallet, l.value_usdc
+  FROM ledger_after l JOIN accounts a ON a.tba = {low('l.from_address')}),
+up AS (
+  SELECT DISTINCT owner, owner AS above FROM paid
+  UNION
+  SELECT up.owner, p.namehash FROM up JOIN entries e ON e.namehash = up.above JOIN entries p ON p.namehash = e.parent_hash)
+SELECT e.namehash, e.full_name, coalesce(sum(value_usdc) FILTER (WHERE owner = above), 0)::DECIMAL(38,6) AS own_usdc,
+       sum(value_usdc)::DECIMAL(38,6) AS spent_usdc, count(*) AS payments, count(DISTINCT payer) AS payers,
+       count(DISTINCT wallet) AS wallets_paid
+FROM paid JOIN up USING (owner) JOIN entries e ON e.namehash = up.above GROUP BY 1, 2"""
+
+LEADERBOARD_HISTORY = AFTER_RUN_CTES + f""",
+received AS (
+  SELECT p.provider_entry_namehash AS provider, l.timestamp::DATE AS day, {low('l.from_address')} AS sender, l.value_usdc
+  FROM ledger_after l JOIN providers p ON p.wallet_address = {low('l.to_address')}),
+days AS (SELECT DISTINCT day FROM received),
+shown AS (
+  SELECT r.provider AS provider_entry_namehash, d.day, count(*) FILTER (WHERE r.day = d.day) AS day_count,
+         coalesce(sum(value_usdc) FILTER (WHERE r.day = d.day), 0)::DECIMAL(38,6) AS day_usdc,
+         count(DISTINCT sender) - count(DISTINCT sender) FILTER (WHERE r.day < d.day) AS new_senders,
+         count(*) AS count_to_date, sum(value_usdc)::DECIMAL(38,6) AS usdc_to_date, count(DISTINCT sender) AS senders_to_date
+  FROM days d JOIN received r ON r.day <= d.day GROUP BY 1, 2)
+SELECT *, rank() OVER (PARTITION BY day ORDER BY usdc_to_date DESC) AS rank FROM shown"""
+
 REJECTED_POLLS = _with(HEAD_CTES) + """,
 reasons AS (
   SELECT p.poll_id, h.chain_id, h.http_status, h.body, h.fetched_at,

@@ -6,6 +6,7 @@ Parquet tables take no transactional updates, so every run N writes only its own
     rejected_polls/batch_id=N  chain-head polls that were rejected, with the reason
     rejects/batch_id=N      candidates that failed validation, with the reason
     ledger/batch_id=N       the run's new ledger rows
+    credited_epoch/batch_id=N  under streaming: the last micro-batch whose late rows count
     paid_wallets/batch_id=N the wallets the ledger has paid after the run
     leaderboard/batch_id=N  the whole leaderboard after the run
     cursor/batch_id=N       the cursor after the run -- written last; it commits run N
@@ -129,6 +130,12 @@ class LedgerStore:
         paid = self.spark.read.schema(schemas.PAID_WALLETS).parquet(self.path("paid_wallets", batch))
         return None if paid.isEmpty() else paid
 
+    def credited_epoch(self, upto: int) -> int:
+        """The last streamed micro-batch whose late rows were credited as of ``upto``; -1 before the first."""
+        epochs = self._read("credited_epoch", schemas.CREDITED_EPOCH)
+        last = None if epochs is None else epochs.where(F.col("batch_id") <= upto).agg(F.max("epoch")).first()[0]
+        return -1 if last is None else last
+
     def rejects(self, upto: int) -> DataFrame | None:
         r = self._read("rejects", schemas.REJECTS)
         return None if r is None else r.where(F.col("batch_id") <= upto)

@@ -6,10 +6,12 @@ Transfers are read as a file stream in landing order. Each micro-batch, handled
 1. lands its rows into the typed, bucketed transfer table under ``landed/epoch=E``;
 2. reads the registry afresh and the chain head known at the batch's latest landing
    time, and runs the cycle over the landed table: the final blocks after the
-   cursor, plus this batch's own rows in blocks the cursor already passed but not
-   before the stream's first block (late arrivals), so every landed row whose block
-   lies in the final window counts however late it lands;
-3. writes rejects, ledger rows, leaderboard and, last, the cursor through the run store.
+   cursor, plus late rows, in blocks the cursor already passed but not before the
+   stream's first block, of this batch and of earlier ones that no cycle has credited.
+   So every landed row whose block lies in the final window counts however late it lands,
+   also when no chain head was known yet when it did;
+3. writes the last credited micro-batch, rejects, ledger rows, leaderboard and, last, the
+   cursor through the run store.
 
 A restart from the checkpoint replays at most the last unfinished micro-batch: its
 landing overwrites its own partition, and ledger deduplication against the committed
@@ -75,7 +77,7 @@ class PaymentStream:
         return self.settings.with_(as_of=_now()) if self.batch_time_stamps else self.settings
 
     def _cycle(self, epoch: int | None, head_until: _dt.datetime | None) -> RunResult | None:
-        """One cycle over the landed table; ``epoch`` marks the micro-batch whose late rows count."""
+        """One cycle over the landed table, up to micro-batch ``epoch`` (None: all that have landed)."""
         store = self.store
         committed = store.committed_batch()
         batch = committed + 1
@@ -90,27 +92,27 @@ class PaymentStream:
             return None
         cursor, cursor_at = store.cursor(committed)
         window = block_window(cursor, int(row.head_block), s.buffer)
-        if window.is_empty and epoch is None:
-            return None
+        credited = store.credited_epoch(committed)
+        if epoch is None:
+            epoch = landed.agg(F.max("epoch")).first()[0]
+            if epoch is None or (window.is_empty and epoch <= credited):
+                return None
         lo = min(self.first_block, window.from_block)
         hi = max(window.to_block, cursor)
         in_window = F.col("block_number").between(window.from_block, window.to_block)
         window_buckets = landing.bucket_range_filter(window.from_block, window.to_block)
-        if epoch is None:
-            rows = landed.where(window_buckets & in_window)
-        else:
-            # Late rows can only be in this micro-batch's own partition; the partition-only
-            # predicate lets Spark read just that partition plus the window's buckets.
-            mine = F.col("epoch") == epoch
-            late = mine & F.col("block_number").between(self.first_block, cursor)
-            rows = landed.where((mine | window_buckets) & ((window_buckets & in_window) | late))
-        rows = rows.drop("epoch")
+        # Late rows can only be in the partitions of micro-batches that no cycle has credited;
+        # the partition-only predicate lets Spark read just those plus the window's buckets.
+        owed = F.col("epoch") > credited
+        late = owed & F.col("block_number").between(self.first_block, cursor)
+        rows = landed.where((owed | window_buckets) & ((window_buckets & in_window) | late)).drop("epoch")
         result = RunResult(batch, window, False, store)
 
         def body():
             ctx.namespace_hash
             normalized = ctx.normalized(lo, hi, rows)
             new_cursor = cursor_advance(self.spark, cursor, cursor_at, window, s.as_of)
+            store.write("credited_epoch", batch, self.spark.createDataFrame([(epoch,)], schemas.CREDITED_EPOCH), schemas.CREDITED_EPOCH)
             _write_batch(store, batch, ctx, normalized, committed, new_cursor, None)
             result.committed = True
 
