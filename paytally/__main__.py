@@ -6,6 +6,7 @@
     python -m paytally wallet-cycle --tables DIR --state DIR [--landed DIR]
     python -m paytally arrivals --tables DIR --state DIR --landed DIR  # land, then credit what is new
     python -m paytally answers  --tables DIR --state DIR               # credit payments from explorer answers
+    python -m paytally compact  --tables DIR --state DIR               # merge the batches of many runs
     python -m paytally stream   --tables DIR --source DIR --state DIR [--every 600s] [--glob 'transfers*']
     python -m paytally repair   --tables DIR --out DIR
     python -m paytally reset    --tables DIR --out DIR
@@ -25,6 +26,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from paytally.plans import catalog, cycle, feeds, maintenance
+from paytally.plans.store import LedgerStore
 from paytally.settings import RunSettings
 from paytally.sources import landing
 from paytally.sources.tables import Tables
@@ -55,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         return sp
 
     job("land", "append transfers that the landed table lacks").add_argument("--landed", required=True)
+    job("compact", "merge the ledger batches of many runs").add_argument("--state", required=True)
     job("answers", "credit payments from explorer answers").add_argument("--state", required=True)
     a = job("arrivals", "land new transfers and credit all that are final")
     a.add_argument("--state", required=True)
@@ -88,6 +91,8 @@ def main(argv: list[str] | None = None) -> int:
         and args.command in ("cycle", "backfill", "wallet-cycle") else None
     if args.command == "land":
         landing.land_new(Tables(spark, args.tables).transfers, args.landed)
+    elif args.command == "compact":
+        print("merged" if LedgerStore(spark, args.state, Tables(spark, args.tables)).compact() else "nothing to merge")
     elif args.command in ("arrivals", "answers"):
         run = feeds.run_arrivals(spark, args.tables, args.state, s, landed_path=args.landed) if args.command == "arrivals" \
             else feeds.run_answers(spark, args.tables, args.state, s)

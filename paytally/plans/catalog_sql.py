@@ -510,6 +510,7 @@ SELECT {LEDGER_COLS} FROM ledger_after"""
 
 LEDGER_APPEND = INCREMENTAL_RUN
 INCREMENTAL_RESTART = INCREMENTAL_RUN
+STORE_COMPACT = INCREMENTAL_RUN
 
 INCREMENTAL_LEADERBOARD = AFTER_RUN_CTES + f"""
 SELECT {LB_COLS} FROM refreshed"""

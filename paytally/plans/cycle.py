@@ -151,11 +151,13 @@ def _attempt(spark: SparkSession, store: LedgerStore, batch: int, body) -> bool:
 
 
 def run_cycle(spark: SparkSession, tables: Tables | str, state_dir: str, settings: RunSettings | None = None,
-              stop_after: str | None = None, transfers: DataFrame | None = None) -> RunResult:
+              stop_after: str | None = None, transfers: DataFrame | None = None,
+              until_block: int | None = None) -> RunResult:
     """One ledger cycle over the window after the committed cursor.
 
     ``transfers`` may be a landed (typed, bucketed) table; by default the raw
-    ``transfers`` input is read. With an empty window nothing is written.
+    ``transfers`` input is read. With an empty window nothing is written. ``until_block``
+    ends the window early and leaves the rest to later runs.
     """
     t = tables if isinstance(tables, Tables) else Tables(spark, tables)
     store = LedgerStore(spark, state_dir, t)
@@ -170,6 +172,8 @@ def run_cycle(spark: SparkSession, tables: Tables | str, state_dir: str, setting
         ctx.namespace_hash  # fails before any write when the namespace is missing
         cursor, cursor_at = store.cursor(committed)
         window = block_window(cursor, head, s.buffer)
+        if until_block is not None:
+            window = BlockWindow(window.from_block, min(window.to_block, until_block))
         result.window = window
         if window.is_empty:
             return

@@ -132,6 +132,20 @@ def response_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.run_answers(spark, tables_dir, new_state_dir(spark)).ledger()
 
 
+#: Consecutive runs over which the compaction job spreads the block window.
+RUNS_TO_COMPACT = 5
+
+
+def store_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger read back after several consecutive cycles over the block window were merged."""
+    state = new_state_dir(spark)
+    w = RunContext(spark, tables_dir).window
+    for run in range(1, RUNS_TO_COMPACT + 1):
+        done = cycle.run_cycle(spark, tables_dir, state, until_block=w.from_block - 1 + (w.to_block - w.from_block + 1) * run // RUNS_TO_COMPACT)
+    done.store.compact()
+    return done.ledger()
+
+
 def run_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates one cycle rejected, with the first failing rule, read back from the run store."""
     result = cycle.run_cycle(spark, tables_dir, new_state_dir(spark))

@@ -12,6 +12,12 @@ Parquet tables take no transactional updates, so every run N writes only its own
     cursor/batch_id=N       the cursor after the run -- written last; it commits run N
     run_log/batch_id=N      one row per attempt, ok or failed
 
+``compact`` merges the ledger rows of many batches into ``merged/first_batch=A/last_batch=B``
+and then lists the merged runs of batches in ``segments/batch_id=N``. From then on readers
+take those files in place of the batches' own. The list is written in one step, after the
+rows, so a compaction that stops midway changes nothing for readers and can be repeated.
+The batches' own files stay: readers of earlier states may still need them.
+
 Readers take the newest batch with a cursor partition as committed and ignore every
 partition above it, so a run stopped after any write leaves the prior state in force,
 and its rerun overwrites exactly its own partitions. The state starts from the
@@ -37,6 +43,10 @@ from paytally.sources.tables import Tables, path_exists
 from paytally.settings import DEFAULT_AS_OF
 
 
+#: Rows of a merged ledger file, about a gigabyte.
+ROWS_PER_FILE = 5_000_000
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, a shared location on a cluster.
 
@@ -96,7 +106,12 @@ class LedgerStore:
         added = self._read("ledger", schemas.LEDGER)
         if added is None or upto <= 0:
             return base
-        return base.unionByName(added.where(F.col("batch_id") <= upto).select(*schemas.LEDGER_COLUMNS))
+        merged = self.segments(upto)
+        if merged:
+            paths = [self._merged_path(s.first_batch, s.last_batch) for s in merged]
+            base = base.unionByName(self.spark.read.schema(schemas.LEDGER).parquet(*paths))
+        loose = F.col("batch_id").between(merged[-1].last_batch + 1 if merged else 1, upto)
+        return base.unionByName(added.where(loose).select(*schemas.LEDGER_COLUMNS))
 
     def new_rows(self, batch: int) -> DataFrame:
         added = self._read("ledger", schemas.LEDGER)
@@ -143,6 +158,45 @@ class LedgerStore:
     def run_log(self) -> DataFrame | None:
         return self._read("run_log", schemas.RUN_LOG)
 
+    # compaction --------------------------------------------------------------------
+    def _merged_path(self, first: int, last: int) -> str:
+        return os.path.join(self.state_dir, "merged", f"first_batch={first}", f"last_batch={last}")
+
+    def segments(self, upto: int) -> list:
+        """The merged runs of batches that readers of the state as of ``upto`` take, oldest first."""
+        lists = self._read("segments", schemas.SEGMENTS)
+        if lists is None:
+            return []
+        newest = lists.where(F.col("batch_id") <= upto).agg(F.max("batch_id")).first()[0]
+        return [] if newest is None else lists.where(F.col("batch_id") == newest).orderBy("first_batch").collect()
+
+    def compact(self, stop_after: str | None = None) -> bool:
+        """Merge the committed batches since the last compaction; false if there are less than two.
+
+        Earlier segments that are no larger than what follows them are merged along, so each
+        row is rewritten only about log2(batches) times and few segments are left.
+        ``stop_after`` ("rows") rehearses a stop before the new list is written.
+        """
+        upto = self.committed_batch()
+        merged = self.segments(upto)
+        first = merged[-1].last_batch + 1 if merged else 1
+        if upto <= first:
+            return False
+        added = self._read("ledger", schemas.LEDGER)
+        rows = added.where(F.col("batch_id").between(first, upto)).select(*schemas.LEDGER_COLUMNS)
+        size = rows.count()
+        while merged and merged[-1].n_rows <= size:
+            last = merged.pop()
+            rows = rows.unionByName(self.spark.read.schema(schemas.LEDGER).parquet(self._merged_path(last.first_batch, last.last_batch)))
+            first, size = last.first_batch, size + last.n_rows
+        (rows.repartitionByRange(max(1, -(-size // ROWS_PER_FILE)), "block_number", "tx_hash").sortWithinPartitions("block_number", "tx_hash")
+         .write.mode("overwrite").parquet(self._merged_path(first, upto)))
+        if stop_after == "rows":
+            return False
+        segments = [(s.first_batch, s.last_batch, s.n_rows) for s in merged] + [(first, upto, size)]
+        self.write("segments", upto, self.spark.createDataFrame(segments, schemas.SEGMENTS).coalesce(1), schemas.SEGMENTS)
+        return True
+
     # writes of one batch ---------------------------------------------------------
     def write(self, table: str, batch: int, df: DataFrame, schema) -> None:
         """Overwrite the batch's own partition of ``table`` (never another batch's)."""

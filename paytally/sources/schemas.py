@@ -117,6 +117,9 @@ OWED_RANGES = _schema(
     ("wallet", S, False), ("from_block", L, False), ("to_block", L, False), ("reason", S, False), ("attempts", L, False),
 )
 
+# Runs of batches whose ledger rows were merged, as of a batch.
+SEGMENTS = _schema(("first_batch", L, False), ("last_batch", L, False), ("n_rows", L, False))
+
 # The last streamed micro-batch whose late rows a batch credited.
 CREDITED_EPOCH = _schema(("epoch", L, False))
 
