@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from paytally.functions import ascii_lower, epoch_seconds_to_utc, parse_digits, whole_seconds_between
-from paytally.operators.joins import bounded_broadcast
+from paytally.operators.joins import bounded_broadcast, is_small, lookup_join
 from paytally.settings import (
     DEFAULT_BROADCAST_ROWS,
     DEFAULT_CHAIN_ID,
@@ -65,11 +65,10 @@ def tracked(transfers: DataFrame, contract: str = DEFAULT_CONTRACT, chain_id: in
 
 def _touching_wallets(t: DataFrame, wallets: DataFrame, broadcast_rows: int) -> DataFrame:
     """Rows whose sender or recipient is one of ``wallets`` (column ``wallet_address``), once per seq."""
-    w = bounded_broadcast(wallets.select(F.col("wallet_address").alias("_w")).distinct(), broadcast_rows)
-    w_to = w.select(F.col("_w").alias("_w_to"))
-    w_from = w.select(F.col("_w").alias("_w_from"))
-    matched = (t.join(w_to, t.to_address == w_to._w_to, "left")
-               .join(w_from, t.from_address == w_from._w_from, "left")
+    w = wallets.select(F.col("wallet_address").alias("_w")).distinct()
+    small = is_small(w, broadcast_rows)
+    paid = lookup_join(t, w.select(F.col("_w").alias("_w_to")), "to_address", "_w_to", small, "left")
+    matched = (lookup_join(paid, w.select(F.col("_w").alias("_w_from")), "from_address", "_w_from", small, "left")
                .where(F.col("_w_to").isNotNull() | F.col("_w_from").isNotNull())
                .drop("_w_to", "_w_from"))
     return one_per_seq(matched)
@@ -96,9 +95,9 @@ def incoming_transfers(scanned: DataFrame, providers: DataFrame,
                        broadcast_rows: int | bool = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Scanned transfers paid to a provider's wallet (case ignored), one row per (transfer, provider)."""
     s = typed_transfers(scanned)
-    p = bounded_broadcast(providers.select("provider_entry_namehash", "provider_entry_name", "provider_id",
-                                           F.col("wallet_address").alias("_wallet")), broadcast_rows)
-    return (s.join(p, s.to_address == p._wallet)
+    p = providers.select("provider_entry_namehash", "provider_entry_name", "provider_id",
+                         F.col("wallet_address").alias("_wallet"))
+    return (lookup_join(s, p, "to_address", "_wallet", broadcast_rows)
             .select("seq", "provider_entry_namehash", "hash", "block_number", "from", "to", "value",
                     "provider_entry_name", "provider_id",
                     # carried for normalisation; not part of the report columns
@@ -115,9 +114,8 @@ def verified_payments(incoming: DataFrame, senders: DataFrame,
 
     Zero and malformed amounts and self-payments are kept; validation comes later.
     """
-    s = bounded_broadcast(senders.select(F.col("tba").alias("_tba"), F.col("full_name").alias("from_entry_name")),
-                          broadcast_rows)
-    return incoming.join(s, incoming.from_address == s._tba).drop("_tba")
+    s = senders.select(F.col("tba").alias("_tba"), F.col("full_name").alias("from_entry_name"))
+    return lookup_join(incoming, s, "from_address", "_tba", broadcast_rows).drop("_tba")
 
 
 VERIFIED_COLUMNS = INCOMING_COLUMNS + ["from_entry_name"]

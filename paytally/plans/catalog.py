@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.operators import leaderboard as lb
-from paytally.operators import ledger, registry, reports, rollups, stats, transfers
+from paytally.operators import ledger, reconcile, registry, reports, rollups, stats, transfers
 from paytally.operators.joins import bounded_broadcast
 from paytally.operators.progress import window_frame
 from paytally.plans.context import RunContext
@@ -168,6 +168,14 @@ def payments_by_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
             .orderBy(F.desc("total_usdc_received"), "provider_entry_namehash"))
 
 
+def net_received(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each provider keeps of its payments, less money its wallet sent back to payers."""
+    c = _ctx(spark, tables_dir)
+    s, to_block = c.settings, c.head - c.settings.buffer
+    paid = ledger.ledger_dedup(c.accepted(1, to_block), c.empty_ledger(), s.as_of)
+    return reconcile.net_received(paid, c.tables.transfers, c.providers, to_block, s.contract, s.chain_id, c.providers_small)
+
+
 def ingest_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _ctx(spark, tables_dir)
     w = c.window

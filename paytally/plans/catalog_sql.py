@@ -588,6 +588,35 @@ answered AS (
         AND a.block_number BETWEEN f.from_block AND f.to_block))""")) + f"""
 SELECT {LEDGER_COLS} FROM stored_ledger UNION ALL SELECT {LEDGER_COLS} FROM added"""
 
+NET_RECEIVED = FIRST_RUN_CTES + """,
+pairs AS (SELECT DISTINCT to_address AS wallet, from_address AS payer FROM added),
+returns AS (
+  SELECT DISTINCT hash, block_number, from_address AS wallet, to_address AS payer,
+         CASE WHEN regexp_full_match(value, '[0-9]{1,20}') THEN CAST(value AS DECIMAL(38,0)) * 0.000001 END AS usdc
+  FROM tracked, win WHERE block_number BETWEEN 1 AND win.hi),
+back AS (
+  SELECT wallet, sum(usdc) AS usdc, count(DISTINCT payer) AS payers
+  FROM returns JOIN pairs USING (wallet, payer) WHERE usdc > 0 GROUP BY 1),
+got AS (SELECT to_address AS wallet, sum(value_usdc) AS usdc FROM added GROUP BY 1)
+SELECT p.provider_entry_namehash, coalesce(g.usdc, 0)::DECIMAL(38,6) AS received_usdc, coalesce(b.usdc, 0)::DECIMAL(38,6) AS returned_usdc,
+       (coalesce(g.usdc, 0) - coalesce(b.usdc, 0))::DECIMAL(38,6) AS net_usdc, coalesce(b.payers, 0) AS payers_returned
+FROM providers p LEFT JOIN got g ON g.wallet = p.wallet_address LEFT JOIN back b ON b.wallet = p.wallet_address"""
+
+LEDGER_RECONCILE = _with(TRANSFER_CTES.split("touching AS")[0].rstrip(",\n "), f"""
+amounts AS (
+  SELECT *, CASE WHEN regexp_full_match(value, '[0-9]{{1,20}}') THEN CAST(CAST(value AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(20,6)) END AS usdc
+  FROM tracked),
+fitting AS (
+  SELECT l.tx_hash, bool_or(a.usdc = l.value_usdc) AS exact, arg_min(a.usdc, a.seq) FILTER (WHERE a.usdc IS NOT NULL) AS usdc
+  FROM stored_ledger l JOIN amounts a ON a.hash = l.tx_hash AND a.block_number = l.block_number
+    AND a.from_address = {low('l.from_address')} AND a.to_address = {low('l.to_address')}
+  GROUP BY 1)""") + """
+SELECT l.tx_hash,
+       CASE WHEN l.tx_hash NOT IN (SELECT hash FROM tracked) THEN 'absent' WHEN f.exact THEN 'match'
+            WHEN f.tx_hash IS NOT NULL THEN 'amount' ELSE 'other' END AS status,
+       l.value_usdc AS stored_usdc, CASE WHEN f.exact THEN l.value_usdc ELSE f.usdc END AS landed_usdc
+FROM stored_ledger l LEFT JOIN fitting f USING (tx_hash)"""
+
 SPENDING_TREE = AFTER_RUN_CTES.replace("WITH", "WITH RECURSIVE", 1) + f""",
 paid AS (
   SELECT a.namehash AS owner, {low('l.from_address')} AS payer, {low('l.to_address')} AS wallet, l.value_usdc

@@ -132,6 +132,12 @@ def response_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.run_answers(spark, tables_dir, new_state_dir(spark)).ledger()
 
 
+def ledger_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each stored payment agrees with the landed transfers; the corrected ledger is written beside it."""
+    t = Tables(spark, tables_dir)
+    return maintenance.reconcile_ledger(t.stored_ledger, t.stored_leaderboard, t.transfers, new_state_dir(spark, "reconcile")).report
+
+
 #: Consecutive runs over which the compaction job spreads the block window.
 RUNS_TO_COMPACT = 5
 

@@ -1,10 +1,12 @@
-"""Maintenance jobs on stored state: address repair and reset for a fresh start.
+"""Maintenance jobs on stored state: address repair, reconciliation and reset for a fresh start.
 
-Both write to new locations and leave their inputs untouched.
+All write to new locations and leave their inputs untouched.
 
 * ``repair_addresses``: lower-case stored ledger addresses, recompute leaderboard
   statistics from the repaired ledger, and report active providers. Running it again
   on its own output changes nothing.
+* ``reconcile_ledger``: compare stored payments with the landed transfers, correct rounded
+  amounts and recompute the leaderboard.
 * ``fresh_start``: empty ledger, every provider kept with zeroed statistics, cursor 0.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from paytally.functions import ascii_lower
 from paytally.operators import leaderboard as lb
-from paytally.operators import reports, stats
+from paytally.operators import reconcile, reports, stats
 from paytally.settings import RunSettings
 from paytally.sources import schemas
 
@@ -56,6 +58,23 @@ def repair_addresses(spark: SparkSession, ledger: DataFrame, leaderboard: DataFr
     return RepairResult(fixed_ledger, fixed_lb, reports.active_providers(fixed_lb))
 
 
+@dataclass
+class ReconcileResult:
+    report: DataFrame
+    ledger: DataFrame
+    leaderboard: DataFrame
+
+
+def reconcile_ledger(ledger: DataFrame, leaderboard: DataFrame, transfers: DataFrame, out_dir: str,
+                     settings: RunSettings | None = None) -> ReconcileResult:
+    """Write the reconciliation report, the corrected ledger and a leaderboard recomputed from it under ``out_dir``."""
+    s = settings or RunSettings()
+    report = _write(reconcile.ledger_reconcile(ledger, transfers, s.contract, s.chain_id), schemas.RECONCILED, os.path.join(out_dir, "report"))
+    fixed = _write(reconcile.corrected_ledger(ledger, report), schemas.LEDGER, os.path.join(out_dir, "ledger"))
+    board = lb.leaderboard_refresh(lb.schema_conform(leaderboard, s.as_of), stats.wallet_stats(fixed), s.as_of)
+    return ReconcileResult(report, fixed, _write(board, schemas.LEADERBOARD, os.path.join(out_dir, "leaderboard")))
+
+
 @dataclass
 class ResetResult:
     ledger: DataFrame

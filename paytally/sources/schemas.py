@@ -117,6 +117,9 @@ OWED_RANGES = _schema(
     ("wallet", S, False), ("from_block", L, False), ("to_block", L, False), ("reason", S, False), ("attempts", L, False),
 )
 
+# How stored payments agree with the landed transfers.
+RECONCILED = _schema(("tx_hash", S, False), ("status", S, False), ("stored_usdc", AMOUNT, False), ("landed_usdc", AMOUNT, True))
+
 # Runs of batches whose ledger rows were merged, as of a batch.
 SEGMENTS = _schema(("first_batch", L, False), ("last_batch", L, False), ("n_rows", L, False))
 

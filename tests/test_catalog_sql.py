@@ -21,7 +21,7 @@ QUERIES = [
     "leaderboard_upsert", "leaderboard_ranked", "active_providers", "stale_providers", "refresh_report",
     "leaderboard_audit", "wallet_drift", "deployment_status", "run_health", "run_overlaps",
     "response_classify", "failed_ranges", "fetch_plan", "response_landing", "rejected_polls",
-    "quarantined_transfers", "unreadable_responses", "spending_tree", "leaderboard_history",
+    "quarantined_transfers", "unreadable_responses", "spending_tree", "leaderboard_history", "net_received",
 ]
 
 
