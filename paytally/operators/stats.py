@@ -38,6 +38,27 @@ def wallet_stats(ledger: DataFrame) -> DataFrame:
     return _stats(_lowered(ledger), "to_address")
 
 
+def wallet_payers(ledger: DataFrame) -> DataFrame:
+    """Per lower-cased recipient and sender: payment count, exact total, first and last time."""
+    return _lowered(ledger).groupBy(F.col("_to").alias("to_address"), F.col("_from").alias("from_address")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("value_usdc").cast(DecimalType(38, 6)).alias("total_usdc"),
+        F.min("timestamp").alias("first_tx"), F.max("timestamp").alias("last_tx"))
+
+
+def merged_payers(parts: DataFrame) -> DataFrame:
+    """One row per recipient and sender from several such tables laid end to end."""
+    return parts.groupBy("to_address", "from_address").agg(
+        F.sum("payments").alias("payments"), F.sum("total_usdc").cast(DecimalType(38, 6)).alias("total_usdc"),
+        F.min("first_tx").alias("first_tx"), F.max("last_tx").alias("last_tx"))
+
+
+def payer_stats(payers: DataFrame) -> DataFrame:
+    """What ``wallet_stats`` returns, from the wallets' payers: each of them is one distinct sender."""
+    return payers.groupBy("to_address").agg(
+        F.sum("payments").alias("tx_count"), F.sum("total_usdc").cast(DecimalType(20, 6)).alias("total_usdc"),
+        F.count(F.lit(1)).alias("unique_senders"), F.min("first_tx").alias("first_tx"), F.max("last_tx").alias("last_tx"))
+
+
 def _provider_wallets(providers: DataFrame) -> DataFrame:
     return providers.select("wallet_address").distinct()
 

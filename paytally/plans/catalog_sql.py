@@ -617,6 +617,11 @@ SELECT l.tx_hash,
        l.value_usdc AS stored_usdc, CASE WHEN f.exact THEN l.value_usdc ELSE f.usdc END AS landed_usdc
 FROM stored_ledger l LEFT JOIN fitting f USING (tx_hash)"""
 
+PAYER_STORE = AFTER_RUN_CTES + f"""
+SELECT {low('to_address')} AS to_address, {low('from_address')} AS from_address, count(*) AS payments,
+       sum(value_usdc)::DECIMAL(38,6) AS total_usdc, min(timestamp) AS first_tx, max(timestamp) AS last_tx
+FROM ledger_after GROUP BY 1, 2"""
+
 SPENDING_TREE = AFTER_RUN_CTES.replace("WITH", "WITH RECURSIVE", 1) + f""",
 paid AS (
   SELECT a.namehash AS owner, {low('l.from_address')} AS payer, {low('l.to_address')} AS wallet, l.value_usdc

@@ -90,7 +90,9 @@ def _write_batch(store: LedgerStore, batch: int, ctx: RunContext, normalized: Da
     added = ledger.ledger_dedup(ledger.accepted_rows(normalized), prior, s.as_of, winners_bound=s.broadcast_rows)
     store.write("ledger", batch, added, schemas.LEDGER)
     step("ledger")
-    refreshed, paid = _refreshed_leaderboard(store, batch, committed, ctx, prior, seed)
+    store.start_payers(committed)
+    store.add_payers(batch)
+    refreshed, paid = _refreshed_leaderboard(store, batch, committed, ctx, seed)
     store.write("paid_wallets", batch, paid, schemas.PAID_WALLETS)
     store.write("leaderboard", batch, refreshed, schemas.LEADERBOARD)
     step("leaderboard")
@@ -98,7 +100,7 @@ def _write_batch(store: LedgerStore, batch: int, ctx: RunContext, normalized: Da
     step("cursor")
 
 
-def _refreshed_leaderboard(store: LedgerStore, batch: int, committed: int, ctx: RunContext, prior: DataFrame,
+def _refreshed_leaderboard(store: LedgerStore, batch: int, committed: int, ctx: RunContext,
                            seed: bool) -> tuple[DataFrame, DataFrame]:
     """The leaderboard after a batch, and the set of wallets the ledger has paid.
 
@@ -106,17 +108,17 @@ def _refreshed_leaderboard(store: LedgerStore, batch: int, committed: int, ctx:
     whole ledger and the run's time. When the previous batch of this store recorded its
     paid wallets, its leaderboard already holds exact statistics for all of them, so only
     wallets this batch paid, and wallets of providers listed by this batch, are
-    re-aggregated; the other paid rows are only re-stamped. Otherwise the whole ledger is
-    aggregated once.
+    re-aggregated; the other paid rows are only re-stamped. Statistics come from the stored
+    table of wallets and payers, not from the ledger.
     """
     s = ctx.settings
     new = store.new_rows(batch)
-    after = prior.unionByName(new)
+    payers = store.payers(batch)
     base = store.leaderboard(committed, s.as_of)
     seeded = lb.leaderboard_seed(base, ctx.providers, s.as_of) if seed else base
     previous = store.paid_wallets(committed) if committed > 0 else None
     if previous is None:
-        wallet_stats = stats.wallet_stats(after)
+        wallet_stats = stats.payer_stats(payers)
         refreshed = lb.leaderboard_refresh(seeded, wallet_stats, s.as_of).drop("matched")
         return refreshed, wallet_stats.select(F.col("to_address").alias("wallet_address"))
     touched = new.select(ascii_lower("to_address").alias("wallet_address"))
@@ -124,9 +126,7 @@ def _refreshed_leaderboard(store: LedgerStore, batch: int, committed: int, ctx:
               .select(ascii_lower("wallet_address").alias("wallet_address")))
     redo = touched.unionByName(listed).distinct()
     redo_small = is_small(redo, s.broadcast_rows)
-    low = after.withColumn("_to", ascii_lower("to_address"))
-    part = stats.wallet_stats(low.join(bounded_broadcast(redo, redo_small), low._to == F.col("wallet_address"),
-                                       "left_semi").drop("_to"))
+    part = stats.payer_stats(payers.join(bounded_broadcast(redo, redo_small), payers.to_address == F.col("wallet_address"), "left_semi"))
     paid = previous.unionByName(touched).distinct()
     refreshed = lb.leaderboard_refresh(seeded, part, s.as_of)
     was_paid = bounded_broadcast(previous.select(F.col("wallet_address").alias("_paid")), s.broadcast_rows)
@@ -270,6 +270,8 @@ def run_wallet_cycle(spark: SparkSession, tables: Tables | str, state_dir: str,
         store.write("rejects", batch, ledger.rejected_rows(normalized), schemas.REJECTS)
         added = ledger.ledger_dedup(ledger.accepted_rows(normalized), prior, s.as_of, winners_bound=s.broadcast_rows)
         store.write("ledger", batch, added, schemas.LEDGER)
+        store.start_payers(committed)
+        store.add_payers(batch)
         new = store.new_rows(batch)
         touched = ctx.providers.join(new.select(F.col("to_address").alias("wallet_address")).distinct(),
                                      "wallet_address", "left_semi")

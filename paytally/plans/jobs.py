@@ -132,6 +132,14 @@ def response_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.run_answers(spark, tables_dir, new_state_dir(spark)).ledger()
 
 
+def payer_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table of who has paid each wallet, as one cycle leaves it."""
+    store = cycle.run_cycle(spark, tables_dir, new_state_dir(spark)).store
+    store.start_payers(store.committed_batch())
+    payers = store.payers(store.committed_batch())
+    return spark.createDataFrame([], schemas.PAYERS) if payers is None else payers
+
+
 def ledger_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each stored payment agrees with the landed transfers; the corrected ledger is written beside it."""
     t = Tables(spark, tables_dir)

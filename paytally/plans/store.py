@@ -8,6 +8,8 @@ Parquet tables take no transactional updates, so every run N writes only its own
     ledger/batch_id=N       the run's new ledger rows
     credited_epoch/batch_id=N  under streaming: the last micro-batch whose late rows count
     paid_wallets/batch_id=N the wallets the ledger has paid after the run
+    payers_start/batch_id=N what each payer has paid each wallet, over the whole ledger, once
+    payers/batch_id=N       the same over the run's new rows alone
     leaderboard/batch_id=N  the whole leaderboard after the run
     cursor/batch_id=N       the cursor after the run -- written last; it commits run N
     run_log/batch_id=N      one row per attempt, ok or failed
@@ -38,8 +40,9 @@ from pyspark.sql import functions as F
 
 from paytally.operators.leaderboard import schema_conform
 from paytally.operators.progress import stored_cursor
+from paytally.operators.stats import merged_payers, wallet_payers
 from paytally.sources import schemas
-from paytally.sources.tables import Tables, path_exists
+from paytally.sources.tables import Tables, folder_names, path_exists
 from paytally.settings import DEFAULT_AS_OF
 
 
@@ -145,6 +148,39 @@ class LedgerStore:
         paid = self.spark.read.schema(schemas.PAID_WALLETS).parquet(self.path("paid_wallets", batch))
         return None if paid.isEmpty() else paid
 
+    def payers(self, upto: int) -> DataFrame | None:
+        """Who has paid each wallet as of ``upto``; None before ``start_payers``.
+
+        A table over the whole ledger as of some batch, and what each later batch added.
+        """
+        merged = self.segments(upto)
+        base = self._merged_payers(merged[-1].last_batch) if merged else None
+        start = merged[-1].last_batch if merged else None
+        if base is None or not path_exists(self.spark, base):
+            start = self._payers_start(upto)
+            if start is None:
+                return None
+            base = self.path("payers_start", start)
+        whole = self.spark.read.schema(schemas.PAYERS).parquet(base)
+        added = self._read("payers", schemas.PAYERS)
+        if added is None or start == upto:
+            return whole
+        return merged_payers(whole.unionByName(added.where(F.col("batch_id").between(start + 1, upto)).drop("batch_id")))
+
+    def _payers_start(self, upto: int) -> int | None:
+        starts = [int(name.removeprefix("batch_id=")) for name in folder_names(self.spark, self.path("payers_start"))]
+        whole = [b for b in starts if b <= upto and path_exists(self.spark, os.path.join(self.path("payers_start", b), "_SUCCESS"))]
+        return max(whole, default=None)
+
+    def start_payers(self, upto: int) -> None:
+        """Sum up the whole ledger as of ``upto`` by wallet and payer, unless that was done before."""
+        if self.payers(upto) is None:
+            self.write("payers_start", upto, wallet_payers(self.ledger(upto)), schemas.PAYERS)
+
+    def add_payers(self, batch: int) -> None:
+        """Record what the batch's new ledger rows add to the wallets' payers."""
+        self.write("payers", batch, wallet_payers(self.new_rows(batch)), schemas.PAYERS)
+
     def credited_epoch(self, upto: int) -> int:
         """The last streamed micro-batch whose late rows were credited as of ``upto``; -1 before the first."""
         epochs = self._read("credited_epoch", schemas.CREDITED_EPOCH)
@@ -162,6 +198,9 @@ class LedgerStore:
     def _merged_path(self, first: int, last: int) -> str:
         return os.path.join(self.state_dir, "merged", f"first_batch={first}", f"last_batch={last}")
 
+    def _merged_payers(self, last: int) -> str:
+        return os.path.join(self.state_dir, "merged_payers", f"last_batch={last}")
+
     def segments(self, upto: int) -> list:
         """The merged runs of batches that readers of the state as of ``upto`` take, oldest first."""
         lists = self._read("segments", schemas.SEGMENTS)
@@ -173,7 +212,7 @@ class LedgerStore:
     def compact(self, stop_after: str | None = None) -> bool:
         """Merge the committed batches since the last compaction; false if there are less than two.
 
-        Earlier segments that are no larger than what follows them are merged along, so each
+        The wallets' payers are merged as well. Earlier segments that are no larger than what follows them are merged along, so each
         row is rewritten only about log2(batches) times and few segments are left.
         ``stop_after`` ("rows") rehearses a stop before the new list is written.
         """
@@ -191,6 +230,9 @@ class LedgerStore:
             first, size = last.first_batch, size + last.n_rows
         (rows.repartitionByRange(max(1, -(-size // ROWS_PER_FILE)), "block_number", "tx_hash").sortWithinPartitions("block_number", "tx_hash")
          .write.mode("overwrite").parquet(self._merged_path(first, upto)))
+        payers = self.payers(upto)
+        if payers is not None:
+            payers.write.mode("overwrite").parquet(self._merged_payers(upto))
         if stop_after == "rows":
             return False
         segments = [(s.first_batch, s.last_batch, s.n_rows) for s in merged] + [(first, upto, size)]

@@ -126,6 +126,12 @@ SEGMENTS = _schema(("first_batch", L, False), ("last_batch", L, False), ("n_rows
 # The last streamed micro-batch whose late rows a batch credited.
 CREDITED_EPOCH = _schema(("epoch", L, False))
 
+# What each payer has paid each wallet (both lower-case).
+PAYERS = _schema(
+    ("to_address", S, False), ("from_address", S, False), ("payments", L, False), ("total_usdc", DecimalType(38, 6), False),
+    ("first_tx", TS, False), ("last_tx", TS, False),
+)
+
 # Wallets the ledger has paid, as of a batch (lower-case).
 PAID_WALLETS = _schema(("wallet_address", S, False))
 

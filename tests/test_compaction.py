@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from paytally.operators.stats import wallet_payers
 from paytally.plans import cycle
 from paytally.plans.store import new_state_dir
 from tests.compare import spark_rows
@@ -10,7 +11,7 @@ from tests.golden import write_tables
 
 def seen(store):
     at = store.committed_batch()
-    return [sorted(spark_rows(df), key=repr) for df in (store.ledger(at), store.leaderboard(at))] + [store.cursor(at)]
+    return [sorted(spark_rows(df), key=repr) for df in (store.ledger(at), store.leaderboard(at), store.payers(at))] + [store.cursor(at)]
 
 
 def test_readers_and_later_runs_see_no_difference(spark, tmp_path):
@@ -29,4 +30,5 @@ def test_readers_and_later_runs_see_no_difference(spark, tmp_path):
     assert cycle.run_backfill(spark, folder, state, 1, 200).added().count() == 1  # a payment below the first cursor
     before = seen(store)
     assert store.compact() and seen(store) == before
+    assert before[2] == sorted(spark_rows(wallet_payers(store.ledger(5))), key=repr)
     assert sum(s.n_rows for s in store.segments(5)) == len(before[0]) and len(store.segments(5)) <= 2

@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 
 JOBS = ["incremental_run", "incremental_leaderboard", "incremental_restart", "ledger_append", "cursor_advance",
         "backfill_run", "ledger_rebuild", "wallet_incremental_run", "address_repair", "fresh_start", "transfer_landing", "response_landing", "run_rejects",
-        "arrival_run", "response_run", "store_compact", "ledger_reconcile"]
+        "arrival_run", "response_run", "store_compact", "ledger_reconcile", "payer_store"]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
