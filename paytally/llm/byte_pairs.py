@@ -190,7 +190,7 @@ class ByteLevelTokenizer:
 
         def encoded(texts: pa.Array) -> pa.Array:
             encoder = held.value.encoder()
-            return packed_lists([encoder.encode(t) if t else b"" for t in texts.to_pylist()])
+            return packed_lists([encoder.encode(t.as_py() or "") for t in texts])
 
         return F.arrow_udf(encoded, "array<int>")(text)
 
@@ -199,8 +199,10 @@ class ByteLevelTokenizer:
         held = self._held
 
         def decoded(lists: pa.Array) -> pa.Array:
-            token = held.value.tokens().__getitem__
-            return pa.array([None if x is None else b"".join(map(token, x)) for x in lists.to_pylist()], pa.binary())
+            # only one text's ids at a time become Python integers
+            token, ids, ends = held.value.tokens().__getitem__, lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+            given = lists.is_valid().to_pylist()
+            return pa.array([b"".join(map(token, ids[a:b].tolist())) if ok else None for ok, a, b in zip(given, ends, ends[1:])], pa.binary())
 
         return F.arrow_udf(decoded, "binary")(ids)
 
