@@ -17,6 +17,7 @@ from collections.abc import Callable
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -163,9 +164,10 @@ class _Vocabulary:
             self._encoder = PieceWise(lambda piece: array("i", pairs.encode_piece(piece.encode())).tobytes())
         return self._encoder
 
-    def tokens(self) -> dict[int, bytes]:
+    def tokens(self) -> pa.Array:
         if "_tokens" not in self.__dict__:
-            self._tokens = {rank: token for token, rank in self.ranks.items()}
+            by_rank = {rank: token for token, rank in self.ranks.items()}
+            self._tokens = pa.array(map(by_rank.get, range(max(by_rank, default=-1) + 1)), pa.large_binary())
         return self._tokens
 
     def __getstate__(self) -> dict:
@@ -199,10 +201,15 @@ class ByteLevelTokenizer:
         held = self._held
 
         def decoded(lists: pa.Array) -> pa.Array:
-            # only one text's ids at a time become Python integers
-            token, ids, ends = held.value.tokens().__getitem__, lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
-            given = lists.is_valid().to_pylist()
-            return pa.array([b"".join(map(token, ids[a:b].tolist())) if ok else None for ok, a, b in zip(given, ends, ends[1:])], pa.binary())
+            # the tokens of all ids lie end to end in one buffer, and each text is a part of it
+            ends = lists.offsets.to_numpy()
+            spelled = held.value.tokens().take(lists.values.slice(ends[0], ends[-1] - ends[0]))
+            if spelled.null_count:
+                raise ValueError("an id stands for no token")
+            _, token_ends, data = spelled.buffers()
+            text_ends = np.frombuffer(token_ends, np.int64, len(spelled) + 1)[ends - ends[0]]
+            texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(text_ends), data])
+            return pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.large_binary())).cast(pa.binary())
 
         return F.arrow_udf(decoded, "binary")(ids)
 

@@ -131,6 +131,10 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark, docs, texts)
     tokenizer = byte_pairs.ByteLevelTokenizer(spark, ranks)
     rows = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids")).withColumn("back", tokenizer.decode(F.col("ids"))).collect()
     assert all(r.ids == library.encode_ordinary(texts[r.doc_id] or "") and bytes(r.back).decode() == (texts[r.doc_id] or "") for r in rows)
+    lists = docs.sparkSession.createDataFrame([(0, None), (1, []), (2, [72, 73]), (3, None), (4, [0] * 9)], "i int, ids array<int>").coalesce(1)
+    spelled = {rank: token for token, rank in ranks.items()}
+    assert [r.b and bytes(r.b) for r in lists.select("i", tokenizer.decode(F.col("ids")).alias("b")).orderBy("i").collect()] == [
+        None, b"", spelled[72] + spelled[73], None, spelled[0] * 9]
     pairs = byte_pairs.BytePairs(ranks)
     for _ in range(2_000):
         piece = bytes(rng.choice(b"aeinrst \xc3\xa9\xff") for _ in range(rng.randint(1, 30)))
