@@ -64,10 +64,10 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
                         joined_digest(items).alias("items_sha256"), contaminated().alias("contaminated"))
 
 
-def contaminated() -> Column:
-    """Whether benchmark windows cover at least a twentieth of a text's words."""
-    hit = F.col("contamination.n_hit")
-    return (hit > 0) & (20 * hit >= F.col("contamination.n_words"))
+def contaminated(found: str = "contamination") -> Column:
+    """Whether benchmark windows cover at least a twentieth of a text's words; ``found`` is the column that says where."""
+    hit = F.col(found)["n_hit"]
+    return (hit > 0) & (20 * hit >= F.col(found)["n_words"])
 
 
 def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

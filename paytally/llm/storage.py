@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytally.plans.store import new_state_dir
 
+_recorders: list[list[str]] = []
+
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``, a file or a folder, in any store Spark reads."""
@@ -22,10 +26,30 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_state_dir(spark, f"llm-{name}")
+    for made in _recorders:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def recorded_tables() -> Iterator[list[str]]:
+    """Collect the paths of the tables that ``keep`` makes inside the block."""
+    made: list[str] = []
+    _recorders.append(made)
+    try:
+        yield made
+    finally:
+        _recorders.remove(made)
+
+
+def drop_tables(spark: SparkSession, made: list[str]) -> None:
+    """Delete tables whose paths ``recorded_tables`` collected in this process, and forget them."""
+    while made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def in_global_order(df: DataFrame, order: list[str], name: str) -> tuple[DataFrame, str, str]:
     """Range-partition and sort ``df``, keep it, and record each row's part and place in it.
 

@@ -240,3 +240,11 @@ def test_every_stage_takes_odd_and_empty_tables(spark):
         assert stage(spark, docs.limit(0), folder).count() == 0, name
     kept = corpus_pipeline.drop_contaminated(spark, docs, folder)
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
+
+
+def test_stages_take_columns_with_the_names_that_they_add(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).withColumns({c: F.lit("own") for c in ("toxicity", "contamination", "secrets")})
+    for name, stage in corpus_pipeline.STAGES[:1] + corpus_pipeline.STAGES[2:4]:
+        kept = stage(spark, docs.limit(300), folder)
+        assert kept.columns == docs.columns and kept.where("secrets = 'own'").count() > 200, name
