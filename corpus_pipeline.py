@@ -2,10 +2,16 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder
 of the input tables. All but the last return documents with the columns they came with.
+
+A stage's result has to be written before the next stage starts: that stage first deletes
+the intermediate tables which the one before it made, so that they don't pile up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +19,34 @@ from paytally.llm import decontamination, secrets, toxicity
 from paytally.llm.byte_pairs import ByteLevelTokenizer, read_ranks
 from paytally.llm.jaccard_join import near_duplicates
 from paytally.llm.queries import contaminated, tokenizer_file
-from paytally.llm.storage import free_name, keep, read_input
+from paytally.llm.storage import drop_tables, free_name, keep, read_input, recorded_tables
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_left_behind: list[str] = []
+
+
+def tidy(stage: Stage) -> Stage:
+    """Delete what the stage before left behind, and remember what this one makes."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        drop_tables(spark, _left_behind)
+        with recorded_tables() as made:
+            result = stage(spark, docs, sf_dir)
+        _left_behind.extend(made)
+        return result
+
+    return run_stage
 
 
+@tidy
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the nearest labelled examples don't judge toxic."""
     index = toxicity.fit(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "labels"))
-    return toxicity.score(docs, index).where("toxicity.predicted = 0").select(*docs.columns)
+    found = free_name(docs, "toxicity")
+    return toxicity.score(docs, index).where(F.col(found)["predicted"] == 0).select(*docs.columns)
 
 
+@tidy
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest id, a null id only if there is no other.
 
@@ -40,19 +65,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(copies, row, "left_anti").drop(row)
 
 
+@tidy
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents of which benchmark passages make up less than a twentieth."""
     found = decontamination.find_benchmark(docs, read_input(spark, sf_dir, "benchmark"))
-    return found.where(~contaminated()).select(*docs.columns)
+    return found.where(~contaminated(free_name(docs, "contamination"))).select(*docs.columns)
 
 
+@tidy
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets replaced by a mark and its length brought up to date."""
-    masked = secrets.masked(secrets.find_secrets(docs))
-    return masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))) \
+    found = free_name(docs, "secrets")
+    masked = secrets.masked(secrets.find_secrets(docs), found)
+    return masked.withColumn("n_chars", F.when(F.size(found) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))) \
         .select(*docs.columns)
 
 
+@tidy
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ids of every document's byte-level BPE tokens."""
     tokenizer = ByteLevelTokenizer(spark, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
