@@ -1,9 +1,10 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine similarity.
 
-All labelled texts are indexed over their whole vocabulary, and every text is searched for.
-Terms that tell toxic from other examples weigh more, the others keep their plain weight.
-The index is sorted in tasks, put together once and sent to every task: common terms as
-rows of a matrix, the others as lists of the examples that hold them.
+A bounded sample of the labelled texts is indexed over its whole vocabulary, and every text is
+searched for. The index is an inverted one in blocks: examples are laid out so that similar ones
+are neighbours, and each term records its highest weight in every block of examples. These
+peaks bound how similar a block's examples can be, so most blocks are never opened, and yet the
+nearest examples are exact. Terms that tell toxic from other examples weigh more.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,82 +22,113 @@ from pyspark.sql import functions as F
 from paytally.llm import words
 from paytally.llm.storage import free_name, keep
 
+#: Labelled texts that are indexed at most; beyond that, an even sample by the hash of their ids.
+EXAMPLES = 4096
 NEIGHBOURS = 50
 #: Chi-squared statistic of a term against the label from which on it weighs more, about one chance in 10^8.
 ASSOCIATION = 33.0
-#: How many times its TF-IDF weight such a term has.
-BOOST = 30.0
+#: How many times its TF-IDF weight such a term has; chosen by leaving out one labelled example at a time, without held-out labels.
+BOOST = 10.0
 TOXIC_AT = 0.3
-#: Terms in at least this share of the examples are matrix rows, as far as there are so many rows.
-COMMON, MATRIX_ROWS = 0.05, 256
-_TOGETHER = 32
-_BUCKET_BITS = 6
-_SLICE = 1 << 22
+#: Examples in a block of the index, and blocks that are opened before any is ruled out.
+BLOCK, OPENED = 128, 2
+#: Terms in at least this share of the examples, as far as there are so many, are stored as matrix rows.
+COMMON, MATRIX_ROWS = 0.02, 512
+_TOGETHER = 64
+_DIRECTIONS = 32
+#: What rounding may take from a bound.
+_SLACK = 1e-5
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples by term."""
+    """Labelled examples by term and block."""
 
     terms: np.ndarray  # sorted term hashes
     weights: np.ndarray
-    starts: np.ndarray  # where each term's examples start in the next two
+    entries: np.ndarray  # where each term's blocks start in the next three
+    block: np.ndarray
+    peak: np.ndarray  # highest weight of the term in the block
+    starts: np.ndarray  # where the block's examples with the term start in the next two
     places: np.ndarray
     held: np.ndarray  # normalized weights
-    row: np.ndarray  # of each common term in the matrix, else -1
+    row: np.ndarray  # of each common term in the next two, else -1
+    common: np.ndarray  # normalized weights of common terms in every example
+    common_peaks: np.ndarray  # and their highest in every block
     ids: np.ndarray
     toxic: np.ndarray
     base_rate: float  # toxic share of texts without known words
 
-    @cached_property
-    def matrix(self) -> np.ndarray:
-        """Common term x example; made where it is used, so that it is not sent."""
-        matrix = np.zeros((int(self.row.max(initial=-1)) + 1, len(self.ids)), np.float32)
-        for term in np.flatnonzero(self.row >= 0):
-            own = slice(self.starts[term], self.starts[term + 1])
-            matrix[self.row[term], self.places[own]] = self.held[own]
-        return matrix
-
     def vectors(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Known terms of each text, and their normalized weights."""
         for _, run in words.chunks(texts):
             found = words.word_runs(run, words.ALPHANUMERIC)
-            at = np.minimum(np.searchsorted(self.terms, found.hashes), max(len(self.terms) - 1, 0))
-            hit = np.flatnonzero(self.terms[at] == found.hashes) if len(self.terms) else at[:0]
-            bounds = np.searchsorted(hit, found.offsets)
-            for a, b in zip(bounds[:-1], bounds[1:]):
-                terms, counts = np.unique(at[hit[a:b]], return_counts=True)
-                weights = (1 + np.log(counts)) * self.weights[terms]
-                yield terms, (weights / max(np.sqrt((weights ** 2).sum()), 1e-30)).astype(np.float32)
-
-    def votes(self, texts: pa.Array, leave: np.ndarray | None = None) -> Iterator[tuple[float | None, np.ndarray, np.ndarray]]:
+            for a, b in zip(found.offsets[:-1], found.offsets[1:]):
+                yield self.vector(*np.unique(found.hashes[a:b], return_counts=True))
+
+    def vector(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The known ones of some distinct terms, and their normalized weights."""
+        at = np.minimum(np.searchsorted(self.terms, found), max(len(self.terms) - 1, 0))
+        known = self.terms[at] == found if len(self.terms) else np.zeros(len(found), bool)
+        terms = at[known]
+        weights = (1 + np.log(counts[known])) * self.weights[terms]
+        return terms, weights / max(math.sqrt(weights @ weights), 1e-30)
+
+    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], leave: np.ndarray | None = None) -> Iterator[tuple[float | None, np.ndarray, np.ndarray]]:
         """Of each text the toxic share of its neighbours by similarity, their places and similarities, nearest first.
 
         The share is drawn towards the base rate by one vote, and null without known words.
         ``leave`` names an example for each text that is no neighbour of it.
         """
-        vectors = list(self.vectors(texts))
         for first in range(0, len(vectors), _TOGETHER):
             some = vectors[first:first + _TOGETHER]
-            common = np.zeros((len(some), len(self.matrix)), np.float32)
-            for own, (terms, weights) in zip(common, some):
-                row = self.row[terms]
-                own[row[row >= 0]] = weights[row >= 0]
-            for i, (scores, (terms, weights)) in enumerate(zip(common @ self.matrix, some), first):
-                if not len(terms):
-                    yield None, np.zeros(0, np.int64), np.zeros(0)
-                    continue
-                rare = self.row[terms] < 0
-                for a, b, weight in zip(self.starts[terms[rare]].tolist(), self.starts[terms[rare] + 1].tolist(), weights[rare]):
-                    scores[self.places[a:b]] += weight * self.held[a:b]
-                if leave is not None:
-                    scores[leave[i]] = 0
-                least = np.partition(scores, -NEIGHBOURS)[-NEIGHBOURS] if len(scores) > NEIGHBOURS else 0
-                places = np.flatnonzero((scores >= least) & (scores > 0))
+            left = None if leave is None else leave[first:first + _TOGETHER]
+            for (terms, _), scores, least in zip(some, *self._scores(some, left)):
+                places = np.flatnonzero((scores >= least - _SLACK) & (scores > 0))
                 near = scores[places].astype(float).round(6)
-                order = np.lexsort((places, -near))[:NEIGHBOURS]
+                order = np.lexsort((self.ids[places], -near))[:NEIGHBOURS]
                 places, near = places[order], near[order]
-                yield float((near @ self.toxic[places] + self.base_rate) / (near.sum() + 1)), places, near
+                yield float((near @ self.toxic[places] + self.base_rate) / (near.sum() + 1)) if len(terms) else None, places, near
+
+    def _scores(self, vectors: list[tuple[np.ndarray, np.ndarray]], leave: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Similarities of texts with the examples in all blocks that can hold near ones, and what the last of the near ones reaches."""
+        n, n_blocks = len(self.ids), self.common_peaks.shape[1]
+        common = np.zeros((len(vectors), len(self.common)), np.float32)
+        rare = []
+        for own, (terms, weights) in zip(common, vectors):
+            row = self.row[terms]
+            own[row[row >= 0]] = weights[row >= 0]
+            entries, sizes = _ranges(self.entries, terms[row < 0])
+            rare.append((entries, self.block[entries], np.repeat(weights[row < 0], sizes)))
+        bounds = common @ self.common_peaks
+        for own, (entries, blocks, weights) in zip(bounds, rare):
+            own += np.bincount(blocks, weights * self.peak[entries], minlength=n_blocks)
+        scores = np.zeros((len(vectors), n), np.float32)
+
+        def open_blocks(chosen: np.ndarray) -> np.ndarray:
+            for block in np.flatnonzero(chosen.any(0)):
+                texts, examples = np.flatnonzero(chosen[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+                scores[texts, examples] = common[texts] @ self.common[:, examples]
+            for text, (entries, blocks, weights) in enumerate(rare):
+                own = chosen[text][blocks]
+                at, sizes = _ranges(self.starts, entries[own])
+                scores[text] += np.bincount(self.places[at], np.repeat(weights[own], sizes) * self.held[at], minlength=n)
+            if leave is not None:
+                scores[np.arange(len(vectors)), leave] = 0
+            return np.partition(scores, -NEIGHBOURS, 1)[:, -NEIGHBOURS] if n > NEIGHBOURS else np.zeros(len(vectors))
+
+        best = np.partition(bounds, -OPENED, 1)[:, -OPENED:-OPENED + 1 or None] if n_blocks > OPENED else np.zeros((len(vectors), 1))
+        first = bounds >= best
+        least = open_blocks(first)
+        return scores, open_blocks(~first & (bounds >= least[:, None] - _SLACK))
+
+
+def _ranges(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from ``starts[r]`` up to ``starts[r + 1]`` for each of the rows, and how many each has."""
+    first = starts[rows]
+    sizes = starts[rows + 1] - first
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + sizes, sizes), sizes
 
 
 @dataclass
@@ -118,123 +149,123 @@ def _logit(p: float) -> float:
     return math.log(p / (1 - p))
 
 
-def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Index all rows of ``labels`` (doc_id, toxic) with their texts from ``documents``.
+def fit(documents: DataFrame, labels: DataFrame, limit: int = EXAMPLES) -> ToxicityModel:
+    """Index up to ``limit`` rows of ``labels`` (doc_id, toxic) with their texts from ``documents``.
 
-    Rows with a null id or label are ignored; without usable labels every score is 0.
+    With more rows than that, those with the lowest hashes of their ids are taken. Rows with a null
+    id or label are ignored, repeated ones count once; without usable labels every score is 0.
     """
     context = documents.sparkSession.sparkContext
-    chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    texts = keep(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                 .select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text"), "examples")
-    rows = texts.mapInArrow(_passages, "row long, doc_id long, toxic int, passage long").toArrow().sort_by([("doc_id", "ascending"), ("row", "ascending")])
-    by_row = np.argsort(rows["row"].to_numpy())
-    order = context.broadcast((rows["row"].to_numpy()[by_row], by_row))
-    place_of = lambda column: order.value[1][np.searchsorted(order.value[0], column.to_numpy())]
-
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = place_of(batch.column(0))
-            for first, run in words.chunks(batch.column(1)):
-                yield from _postings(run, places[first:first + len(run)])
-
-    lists = _collected(texts.select("row", "text").mapInArrow(postings, f"bucket int, {_LISTS}").groupBy("bucket")
-                       .applyInArrow(_merged, f"bucket int, {_LISTS}"))
-    index = _index(rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float), rows["passage"].to_numpy(), **lists)
+    order = [F.xxhash64("doc_id"), "doc_id", "toxic"]
+    chosen = (labels.where("doc_id is not null and toxic is not null")
+              .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).distinct().orderBy(*order).limit(limit))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
+    # An id can be repeated any number of times, so the bound is kept after the join as well.
+    examples = keep(texts.mapInArrow(_described, _EXAMPLE).orderBy(*order, "passage", "terms").limit(limit)
+                    .repartition(context.defaultParallelism).withColumn("row", F.monotonically_increasing_id()), "examples")
+    rows = examples.toArrow().sort_by([(c, "ascending") for c in ("doc_id", "toxic", "passage", "row")])
+    index, place = _index(rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float), rows["passage"].to_numpy(),
+                          _unpacked(rows["terms"]), _unpacked(rows["counts"]))
     model = ToxicityModel(held := context.broadcast(index))
     if len(index.ids):
+        numbered = np.argsort(rows["row"].to_numpy())
+        numbers, place = rows["row"].to_numpy()[numbered], place[numbered]
 
         def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                places = place_of(batch.column(0))
-                yield pa.record_batch([pa.array(places, pa.int64()), pa.array([v[0] for v in held.value.votes(batch.column(1), places)], pa.float64())],
-                                      names=["place", "share"])
+                places = place[np.searchsorted(numbers, batch.column(0).to_numpy())]
+                vectors = [held.value.vector(t, c) for t, c in zip(*map(_unpacked, batch.columns[1:]))]
+                yield pa.record_batch([pa.array(places), pa.array([v[0] for v in held.value.votes(vectors, places)], pa.float64())], names=["place", "share"])
 
-        votes = texts.select("row", "text").mapInArrow(left_out, "place long, share double").where("share is not null").toArrow().sort_by("place")
+        votes = examples.select("row", "terms", "counts").mapInArrow(left_out, "place long, share double").where("share is not null").toArrow().sort_by("place")
         model.slope, model.offset = _calibrated(np.array([_logit(v) for v in votes["share"].to_pylist()]), index.toxic[votes["place"].to_numpy()])
     return model
 
 
-_LISTS = "terms binary, sizes binary, places binary, counts binary"
-_KINDS = {"terms": np.uint64, "sizes": np.int32, "places": np.int32, "counts": np.int32}
-
-
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text by a passage that near copies share; 0 without words."""
-    for batch in batches:
-        passage = []
-        for _, run in words.chunks(batch.column(3)):
-            found = words.word_runs(run, words.ALPHANUMERIC)
-            passage += [int(words.window_hashes(found.hashes[a:b], min(5, b - a)).min()) >> 1 if b > a else 0
-                        for a, b in zip(found.offsets[:-1], found.offsets[1:])]
-        yield pa.record_batch([*batch.columns[:3], pa.array(passage, pa.int64())], names=["row", "doc_id", "toxic", "passage"])
-
-
-def _postings(texts: pa.Array, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Terms of the texts with the places and counts of their holders, by leading bits of the term."""
-    found = words.word_runs(texts, words.ALPHANUMERIC)
-    owner = np.repeat(places, np.diff(found.offsets))
-    order = np.lexsort((owner, found.hashes))
-    terms, owner = found.hashes[order], owner[order]
-    first = np.flatnonzero(np.concatenate(([True], (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])))[:len(terms)])
-    yield from _listed(terms[first], owner[first], np.diff(np.append(first, len(terms))))
+_EXAMPLE = "doc_id long, toxic int, passage long, terms binary, counts binary"
 
 
-def _listed(terms: np.ndarray, places: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    buckets = terms >> np.uint64(64 - _BUCKET_BITS)
-    for bucket in np.unique(buckets):
-        a, b = np.searchsorted(buckets, bucket), np.searchsorted(buckets, bucket, side="right")
-        own, sizes = np.unique(terms[a:b], return_counts=True)
-        lists = (own, sizes, places[a:b], counts[a:b])
-        yield pa.record_batch([pa.array([bucket], pa.int32()), *[pa.array([x.astype(k).tobytes()], pa.binary()) for x, k in zip(lists, _KINDS.values())]],
-                              names=["bucket", *_KINDS])
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
 
 
-def _joined(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([np.zeros(0, _KINDS[name]), *[np.frombuffer(x.as_buffer(), _KINDS[name]) for x in table[name]]])
-
-
-def _merged(table: pa.Table) -> pa.Table:
-    """One list for each term of a bucket."""
-    terms, places = np.repeat(_joined(table, "terms"), _joined(table, "sizes")), _joined(table, "places")
-    order = np.lexsort((places, terms))
-    return pa.Table.from_batches(_listed(terms[order], places[order], _joined(table, "counts")[order]))
-
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by a passage that near copies share (0 without words), its terms and their counts."""
+    for batch in batches:
+        passage, terms, counts = [], [], []
+        for _, run in words.chunks(batch.column(1)):
+            found = words.word_runs(run, words.ALPHANUMERIC)
+            for a, b in zip(found.offsets[:-1], found.offsets[1:]):
+                passage.append(int(words.window_hashes(found.hashes[a:b], min(5, b - a)).min()) >> 1 if b > a else 0)
+                own, times = np.unique(found.hashes[a:b], return_counts=True)
+                terms.append(own.tobytes())
+                counts.append(times.astype(np.uint64).tobytes())
+        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(passage, pa.int64()), pa.array(terms, pa.binary()), pa.array(counts, pa.binary())],
+                              names=["doc_id", "toxic", "passage", "terms", "counts"])
 
-def _collected(lists: DataFrame) -> dict[str, np.ndarray]:
-    table = lists.toArrow().sort_by("bucket")
-    return {name: _joined(table, name) for name in _KINDS}
 
+def _index(ids: np.ndarray, toxic: np.ndarray, passage: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray]) -> tuple[ExampleIndex, np.ndarray]:
+    """Weigh the terms, normalize the examples and lay them out in blocks; also returns the place of each.
 
-def _index(ids: np.ndarray, toxic: np.ndarray, passage: np.ndarray, terms: np.ndarray, sizes: np.ndarray, places: np.ndarray,
-           counts: np.ndarray) -> ExampleIndex:
-    """Weigh the terms and normalize the examples; near copies share a passage and count once in the weights."""
+    Near copies share a passage and count once in the weights.
+    """
     n = len(ids)
-    starts = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    owner = np.repeat(np.arange(n), [len(t) for t in terms])
+    known, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *terms]), return_inverse=True)
     _, copy, copies = np.unique(passage, return_inverse=True, return_counts=True)
-    once = (1 / copies[copy]).astype(np.float32) if n else np.zeros(0, np.float32)
+    once = 1 / copies[copy]
     rate = float(once @ toxic / once.sum()) if n else 0.0
-    summed = lambda values: np.add.reduceat(values[places], starts[:-1]).astype(float) if len(terms) else np.zeros(0)
-    holders, bad = summed(once), summed((once * toxic).astype(np.float32))
+    holders = np.bincount(term, once[owner], minlength=len(known))
+    bad = np.bincount(term, (once * toxic)[owner], minlength=len(known))
     spread = np.maximum(holders * rate * (1 - rate) * (1 - holders / max(once.sum(), 1)), 1e-9)
     strength = np.where(holders >= 5, (bad - holders * rate) ** 2 / spread, 0)
     weights = np.log((1 + once.sum()) / holders) * np.where(strength >= ASSOCIATION, BOOST, 1)
-    held = np.log(counts, dtype=np.float32)
-    held += 1
-    held *= np.repeat(weights.astype(np.float32), sizes)
-    norms = np.zeros(n)
-    for a in range(0, len(held), _SLICE):  # a slice at a time, since each is widened
-        norms += np.bincount(places[a:a + _SLICE], held[a:a + _SLICE] ** 2, minlength=n)
-    norms = np.sqrt(norms)
-    held /= np.maximum(norms, 1e-30).astype(np.float32)[places]
-
+    held = (1 + np.log(np.concatenate([np.ones(0), *counts]))) * weights[term]
+    norms = np.sqrt(np.bincount(owner, held ** 2, minlength=n))
+    held /= np.maximum(norms, 1e-30)[owner]
+
+    place = np.empty(n, np.int64)
+    layout = _layout(owner, term, held, n, len(known))
+    place[layout] = np.arange(n)
+    owner = place[owner]
+    order = np.lexsort((owner, term))
+    term, owner, held = term[order], owner[order], held[order].astype(np.float32)
+    block = owner // BLOCK
+    sizes = np.bincount(term, minlength=len(known))
     common = np.argsort(-sizes, kind="stable")[:MATRIX_ROWS]
     common = common[sizes[common] >= COMMON * n]
-    row = np.full(len(terms), -1, np.int32)
+    row = np.full(len(known), -1)
     row[common] = np.arange(len(common))
+    n_blocks = -(-n // BLOCK)
+    matrix = np.zeros((len(common), n_blocks * BLOCK), np.float32)
+    matrix[row[term[row[term] >= 0]], owner[row[term] >= 0]] = held[row[term] >= 0]
+    peaks = matrix.reshape(len(common), n_blocks, BLOCK).max(2) if n else matrix
+    starts = np.flatnonzero(np.concatenate(([True], (term[1:] != term[:-1]) | (block[1:] != block[:-1])))[:len(term)])
     without = norms == 0
     base = float((toxic[without].sum() + toxic.mean()) / (without.sum() + 1)) if n else 0.0
-    return ExampleIndex(terms, weights, starts, places, held, row, ids, toxic, base)
+    index = ExampleIndex(
+        known, weights, np.searchsorted(term[starts], np.arange(len(known) + 1)), block[starts], np.maximum.reduceat(held, starts) if len(starts) else held,
+        np.append(starts, len(term)), owner, held, row, matrix[:, :n], peaks, ids[layout], toxic[layout], base)
+    return index, place
+
+
+def _layout(owner: np.ndarray, term: np.ndarray, held: np.ndarray, n: int, n_terms: int) -> np.ndarray:
+    """An order of the examples in which similar ones are close: halves split at the median of their main direction."""
+    parts = [np.arange(n)]
+    sketch = np.zeros((n, _DIRECTIONS))
+    signs = np.random.default_rng(3).standard_normal((n_terms, _DIRECTIONS)).astype(np.float32)
+    for column in range(_DIRECTIONS):
+        sketch[:, column] = np.bincount(owner, held * signs[term, column], minlength=n)
+    while max(map(len, parts)) > BLOCK:
+        halves = []
+        for part in parts:
+            centred = sketch[part] - sketch[part].mean(0)
+            line = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+            part = part[np.argsort(centred @ line, kind="stable")]
+            middle = (len(part) // 2 + BLOCK - 1) // BLOCK * BLOCK
+            halves += [part[:middle], part[middle:]] if len(part) > BLOCK else [part]
+        parts = halves
+    return np.concatenate(parts)
 
 
 def _calibrated(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -261,7 +292,7 @@ def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
     @F.arrow_udf("score double, predicted int, evidence array<struct<example_id: long, similarity: double, toxic: int>>")
     def judged(texts: pa.Array) -> pa.Array:
         known, out = model.examples.value, []
-        for share, places, near in known.votes(texts):
+        for share, places, near in known.votes(list(known.vectors(texts))):
             chance = model.chance(share)
             out.append({"score": chance, "predicted": int(chance >= TOXIC_AT), "evidence": [
                 {"example_id": int(known.ids[p]), "similarity": float(s), "toxic": int(known.toxic[p])} for p, s in zip(places[:5], near[:5])]})

@@ -233,6 +233,27 @@ def test_toxicity_searches_every_text_by_all_of_its_words(spark):
     assert [e.similarity for e in found[3].evidence] == pytest.approx(near[:5], abs=0.01)
 
 
+def test_nearest_examples_are_exact_though_blocks_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 16)
+    monkeypatch.setattr(toxicity, "NEIGHBOURS", 5)
+    topics = [[w + str(t) for w in VOCABULARY[:60]] for t in range(12)]
+    rows = [(i, " ".join(rng.choices(topics[i % 12], k=30) + rng.choices(VOCABULARY[:9], k=5))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") % 7 == 0).cast("int").alias("toxic")), limit=500).examples.value
+    assert len(index.ids) == 500
+    texts = dict(rows)
+    held = np.zeros((500, len(index.terms)))
+    for row, (terms, weights) in zip(held, index.vectors(pa.array([texts[i] for i in index.ids.tolist()]))):
+        row[terms] = weights
+    asked = list(index.vectors(pa.array([text for _, text in rows[:100]])))
+    opened = 0
+    for (terms, weights), (_, places, near), scores in zip(asked, index.votes(asked), np.vstack([index._scores(asked[i:i + 1], None)[0] for i in range(100)])):
+        exact = held[:, terms] @ weights
+        assert near == pytest.approx(np.sort(exact)[::-1][:5], abs=1e-5) and exact[places] == pytest.approx(near, abs=1e-5)
+        opened += np.count_nonzero(scores) / np.count_nonzero(exact)
+    assert opened < 80
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
