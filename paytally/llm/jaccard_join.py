@@ -34,8 +34,9 @@ SHINGLE_WORDS = 5
 #: pruning: shingles that meet in one cell cost time, not links. For a corpus with more
 #: repeated shingles than that, ask for a larger map.
 MAP_BITS = 26
-#: Size of the short parity sketch that is compared while pairs are formed.
-PARITY_LONGS = 8
+#: Size of the short parity sketch that is compared while pairs are formed. It can rule out pairs
+#: of sets of up to about 3,500 shingles; longer ones are left to the sketch that grows with the set.
+PARITY_LONGS = 32
 _BUFFERED = 1 << 20
 
 _DESCRIBED = ("doc_id long, n_shingles long, set_key binary, prefix_key binary, "
@@ -214,8 +215,8 @@ def _open_pairs(groups: DataFrame, members: DataFrame, found: DataFrame) -> Data
                      .where("low < high").select("token"), "unsettled")
     holders = keep(postings.join(unsettled, "token").join(labelled, "lead").select("token", "n", "shared", "place", "node", "component", "parity"), "holders")
     x, y = holders.alias("x"), holders.alias("y")
-    # From a shared shingle on, the two sets have at most the shorter rest in common.
-    rest = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place")) + F.least("x.place", "y.place")
+    # All that two sets share comes from their first shared shingle on, so that one leaves enough of both if they are linked.
+    rest = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))
     # Each cell of unequal parity stands for an element that only one of the sets has.
     differ = sum(F.bit_count(F.get("x.parity", F.lit(i)).bitwiseXOR(F.get("y.parity", F.lit(i)))) for i in range(PARITY_LONGS))
     possible = ((F.col("x.token") == F.col("y.token")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
