@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from paytally.llm import words
 from paytally.llm.storage import free_name
 
-#: Labelled texts that the field is fitted on at most, and lines of each.
-EXAMPLES, EXAMPLE_LINES = 4_000, 100
+#: Labelled texts that the field is fitted on at most.
+EXAMPLES = 4_000
+#: Longer texts are fitted as several chains of so many lines, to keep the padding small.
+CHAIN_LINES = 100
 SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS, LEAST_CONTENT = 50, 0.5
 
@@ -110,7 +112,7 @@ class LineField:
 
 
 def fit(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> LineField:
-    """Fit the field on at most ``examples`` labelled texts (doc_id, quality), the first lines of each.
+    """Fit the field on at most ``examples`` labelled texts (doc_id, quality), all lines of each.
 
     Lines take the label of their text; what good and bad texts share evens out.
     """
@@ -119,27 +121,31 @@ def fit(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Li
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [t.features[:EXAMPLE_LINES].astype("<f8").tobytes() for t in read_lines(batch.column(1))]
+            held = [t.features.astype("<f8").tobytes() for t in read_lines(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(held, pa.binary())], names=["quality", "lines"])
 
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), "text") \
         .mapInArrow(lines, "quality int, lines binary").toArrow()
-    held = [(np.frombuffer(x.as_buffer(), "<f8").reshape(-1, FEATURES), q.as_py()) for q, x in zip(*rows.columns) if len(x.as_buffer())]
-    return _fitted(held)
+    texts = [(np.frombuffer(x.as_buffer(), "<f8").reshape(-1, FEATURES), q.as_py()) for q, x in zip(*rows.columns)]
+    return _fitted([(x[a:a + CHAIN_LINES], q, len(x[a:a + CHAIN_LINES]) / len(x)) for x, q in texts for a in range(0, len(x), CHAIN_LINES)])
 
 
-def _fitted(held: list[tuple[np.ndarray, int]], rounds: int = 150) -> LineField:
-    """Maximum likelihood by gradient ascent; forward and backward sums run over all texts at once."""
+def _fitted(held: list[tuple[np.ndarray, int, float]], rounds: int = 150) -> LineField:
+    """Maximum likelihood by gradient ascent; forward and backward sums run over all chains at once.
+
+    A chain has the features of its lines, its text's label and its share of the text's lines.
+    """
     field = LineField(np.zeros((FEATURES, 2)), np.zeros((2, 2)))
     if not held:
         return field
-    most = max(len(x) for x, _ in held)
-    lines, good = np.zeros((most, len(held), FEATURES)), np.array([q for _, q in held])
+    most = max(len(x) for x, _, _ in held)
+    lines, good = np.zeros((most, len(held), FEATURES)), np.array([q for _, q, _ in held])
     there = np.zeros((most, len(held)))
-    for i, (x, _) in enumerate(held):
+    for i, (x, _, _) in enumerate(held):
         lines[:len(x), i], there[:len(x), i] = x, 1
     lines = lines.reshape(-1, FEATURES)
-    use = there * np.where(good == 1, 0.5 / max((good == 1).sum(), 1), 0.5 / max((good == 0).sum(), 1)) / there.sum(0)
+    share = np.array([s for _, _, s in held])
+    use = there * share * np.where(good == 1, 0.5 / max(share[good == 1].sum(), 1), 0.5 / max(share[good == 0].sum(), 1)) / there.sum(0)
     truth = np.stack((good == 0, good == 1)).astype(float)[:, None]  # label x line x text, as all arrays below
     for _ in range(rounds):
         scores, moves = np.exp(np.clip(lines @ field.weights, -20, 20)).T.reshape(2, most, -1).copy(), np.exp(field.moves)

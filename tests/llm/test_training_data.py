@@ -218,6 +218,15 @@ def test_toxicity_and_line_labels_hold_on_unseen_texts(spark):
         assert sum(r.bad == (r.doc_id % 3 == 0) for r in found) >= 195
 
 
+def test_boilerplate_at_the_foot_of_long_texts_is_learned(spark):
+    good = lambda n: [prose(12) + "." for _ in range(n)]
+    rows = [(i, "\n".join(good(120) + (["### " + prose(4).upper() + "!!" for _ in range(150)] if i % 2 else good(30)))) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    field = quality.fit(docs, docs.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("quality")))
+    clean, mixed = quality.read_lines(pa.array([rows[0][1], rows[1][1]]))
+    assert field.decode(clean.features).mean() > 0.9 and field.decode(mixed.features[120:]).mean() < 0.1
+
+
 def test_toxicity_searches_every_text_by_all_of_its_words(spark):
     rows = [(i, prose(40)) for i in range(40)]
     docs = spark.createDataFrame([*rows, (40, ""), (41, None)], "doc_id long, text string")
