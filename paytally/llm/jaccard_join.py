@@ -56,6 +56,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     docs = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     levels = docs.sparkSession.sparkContext.broadcast(_shingle_levels(docs, map_bits))
     described = keep(docs.mapInArrow(lambda batches: _describe(batches, levels.value), _DESCRIBED), "described")
+    levels.destroy()  # nothing reads the map again, and it is large for the driver
     linkable = described.where("n_shingles > 0 and doc_id is not null")
     detail = F.min(F.struct("doc_id", "n_shingles", "prefix_key", "tokens", "places", "sketch", "shared", "parity"))
     sets = keep(linkable.groupBy("set_key").agg(detail.alias("s")).select("set_key", "s.*")
