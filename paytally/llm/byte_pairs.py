@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import ahocorasick
 import numpy as np
@@ -192,9 +192,10 @@ class ByteLevelTokenizer:
 
         def encoded(texts: pa.Array) -> pa.Array:
             encoder = held.value.encoder()
-            return packed_lists([encoder.encode(t.as_py() or "") for t in texts])
+            return packed_lists(encoder.encode(t.as_py() or "") for t in texts)
 
-        return F.arrow_udf(encoded, "array<int>")(text)
+        # Spark repeats a deterministic function inside each one that takes its result, such as decode.
+        return F.arrow_udf(encoded, "array<int>").asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for; they need not be valid UTF-8. Null gives null."""
@@ -214,7 +215,10 @@ class ByteLevelTokenizer:
         return F.arrow_udf(decoded, "binary")(ids)
 
 
-def packed_lists(packed: list[bytes]) -> pa.Array:
-    """An Arrow list array from packed 32-bit integers."""
-    ends = np.cumsum([0] + [len(x) // 4 for x in packed])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+def packed_lists(packed: Iterable[bytes]) -> pa.Array:
+    """An Arrow list array from packed 32-bit integers, which are held once."""
+    values, ends = bytearray(), [0]
+    for own in packed:
+        values += own
+        ends.append(len(values) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(values)]))

@@ -142,6 +142,12 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark, docs, texts)
             assert pairs.encode_piece(piece) == library._core_bpe.encode_single_piece(piece)
 
 
+def test_texts_are_encoded_once_for_their_ids_and_for_decoding(spark, docs):
+    tokenizer = byte_pairs.ByteLevelTokenizer(spark, byte_pairs.read_ranks(queries.tokenizer_file("byte_bpe_50k.tiktoken")))
+    both = docs.select(tokenizer.encode(F.col("text")).alias("ids")).select("ids", tokenizer.decode(F.col("ids")).alias("back"))
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("encoded(") == 1
+
+
 def test_token_files_read_back_in_order(docs, texts):
     with open(queries.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as definition:
         text = definition.read()
