@@ -18,6 +18,7 @@ and a group of thousands of near copies costs thousands of comparisons, not mill
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,7 +100,8 @@ def _shingle_levels(docs: DataFrame, map_bits: int) -> np.ndarray:
     """For each cell of hashes, the binary logarithm of how many documents hold its commonest shingle.
 
     All documents count. Hashes travel as packed arrays, counted within each task first and
-    dealt by their leading bits to many even buckets.
+    dealt by their leading bits to many even buckets. Slices of the map are compressed, since
+    a small corpus fills few cells and yet all slices meet on the driver.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(16, max(4, (8 * partitions).bit_length()))
@@ -107,7 +109,7 @@ def _shingle_levels(docs: DataFrame, map_bits: int) -> np.ndarray:
               .groupBy("bucket").applyInArrow(lambda t: _count_bucket(t, map_bits - bits), "bucket int, levels binary").toArrow())
     levels = np.zeros((1 << bits, 1 << (map_bits - bits - 1)), np.uint8)
     for bucket, part in zip(*slices.columns):
-        levels[bucket.as_py()] = np.frombuffer(part.as_buffer(), np.uint8)
+        levels[bucket.as_py()] = np.frombuffer(zlib.decompress(part.as_buffer()), np.uint8)
     return levels.ravel()
 
 
@@ -148,7 +150,7 @@ def _count_bucket(table: pa.Table, slice_bits: int) -> pa.Table:
     levels = np.zeros(1 << slice_bits, np.uint8)
     levels[cell[start]] = np.maximum.reduceat(level, start)
     packed = levels[::2] | levels[1::2] << 4
-    return pa.table({"bucket": table.column("bucket")[:1].cast(pa.int32()), "levels": pa.array([packed.tobytes()], pa.binary())})
+    return pa.table({"bucket": table.column("bucket")[:1].cast(pa.int32()), "levels": pa.array([zlib.compress(packed, 1)], pa.binary())})
 
 
 def _level(levels: np.ndarray, hashes: np.ndarray) -> np.ndarray:

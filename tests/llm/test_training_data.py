@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from paytally.llm import byte_pairs, decontamination, preferences, quality, queries, secrets, sharding, token_files, toxicity, urls
+from paytally.llm import byte_pairs, decontamination, jaccard_join, preferences, quality, queries, secrets, sharding, token_files, toxicity, urls
 from paytally.llm.jaccard_join import near_duplicates
 
 rng = random.Random(5)
@@ -70,6 +70,12 @@ def test_components_equal_those_of_all_pairs(docs, texts):
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_the_map_of_common_shingles_reaches_the_driver_small():
+    hashes = np.arange(1000, dtype=np.uint32) << np.uint32(12)
+    table = pa.table({"bucket": pa.array([3], pa.int32()), "hashes": pa.array([hashes.tobytes()]), "counts": pa.array([np.full(1000, 4, np.uint16).tobytes()])})
+    assert jaccard_join._count_bucket(table, 20).nbytes < (1 << 19) // 50
+
+
 def test_benchmark_windows_equal_a_scan_of_all_windows(spark, docs, texts):
     items = [(1, texts[-1]), (2, "short, item!"), (3, None), (4, "..."), (5, texts[0]), (5, "one TWO")]
     words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
