@@ -131,6 +131,8 @@ class Searcher:
         np.maximum.at(sketches.reshape(-1), owner * WIDTH + _coordinates(term), impact.astype(float))
         bounds = sketches[:, self.used] @ self.lookups  # whole numbers below 2^53: exact
         known, place = self.queries.places(term)
+        if not len(place):
+            return  # bounds can be above 0 even so, since terms share coordinates
         keys = owner[known] * len(self.queries.vocabulary) + place
         order = np.argsort(keys)
         keys, impact = keys[order], impact[known][order]

@@ -108,6 +108,13 @@ def test_bounds_spare_most_documents_an_exact_score(monkeypatch):
     assert len(searcher.best[0][0]) == 10 and sum(scored) < 1000
 
 
+def test_documents_without_any_searched_term_are_passed_over():
+    queries = lexical_search.parse([["unknownword"]])
+    searcher = lexical_search.Searcher(lexical_search.Queries(queries.vocabulary, queries.terms, np.array([3000]), 1, 5000), 10)
+    searcher.add(np.array([1]), [lexical_search.count_terms(pa.array([" ".join(f"w{i}" for i in range(5000))]))])
+    assert not len(searcher.best[0][0])
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty, some = frame(spark, []).limit(0), frame(spark, TEXTS[:30])
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
