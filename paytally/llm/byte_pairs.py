@@ -10,9 +10,9 @@ remembered. Tokens are found by one automaton over bytes mapped to Latin-1 chara
 from __future__ import annotations
 
 import base64
-import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -22,9 +22,11 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.llm import words
+
 #: The pattern that splits a text into pieces, which are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words, pieces and judged token pairs that a task remembers at most, before it starts anew.
+#: Parts of texts and judged token pairs that a task remembers at most, before it starts anew.
 REMEMBERED = 300_000
 
 
@@ -111,45 +113,70 @@ class BytePairs:
         return out
 
 
-class Remembered(dict):
-    """Values of ``make`` by text; forgets all when full, and never keeps very long texts."""
-
-    def __init__(self, make: Callable[[str], bytes], most: int = REMEMBERED):
-        super().__init__()
-        self.make, self.most = make, most
-
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        value = self.make(text)
-        if len(text) <= 64:
-            self[text] = value
-        return value
+class PartWise:
+    """Packed 32-bit ids of whole texts, from an encoder of lists of parts.
 
-
-class PieceWise:
-    """Packed 32-bit ids of whole texts, from an encoder of single pieces.
-
-    No piece reaches over a space between two other characters. So a text without
-    neighbouring white space is cut at its spaces, and known words are looked up.
+    Texts are cut only where one piece ends and another begins, whatever surrounds them: after
+    a letter that a sign or white space follows, and before a space between two other characters.
+    Each different part of a run of texts is looked up once, and its ids are copied to all its places.
     """
 
-    def __init__(self, encode_piece: Callable[[str], bytes]):
-        self.pieces = Remembered(encode_piece)
-        self.words = Remembered(lambda word: self._cut(" " + word))
+    def __init__(self, encode_parts: Callable[[list[bytes]], list[bytes]]):
+        self.encode_parts, self.known = encode_parts, {}
 
-    def _cut(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
+    def encode(self, texts: pa.Array, uncut: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of successive runs of texts, end to end, and how many there are up to each text's end.
 
-    def encode(self, text: str) -> bytes:
-        if _WIDE_SPACE.search(text):
-            return self._cut(text)
-        first, *rest = text.split(" ")
-        return b"".join([self._cut(first), *map(self.words.__getitem__, rest)])
+        Texts that ``uncut`` marks are encoded as one part. Null texts have no ids.
+        """
+        for first, run in words.chunks(texts, _RUN_BYTES):
+            data, at = words.bytes_of(run)
+            borders = _borders(data, at, np.zeros(len(run), bool) if uncut is None else uncut[first:first + len(run)])
+            parts = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)])
+            found = parts.dictionary_encode()
+            own = self._look_up(found.dictionary.to_pylist())
+            sizes = np.fromiter(map(len, own), np.int32, len(own)) // 4
+            place = found.indices.to_numpy()
+            counts = sizes[place]
+            ends = np.concatenate(([0], np.cumsum(counts)))
+            moved = (np.cumsum(sizes) - sizes)[place] - ends[:-1]
+            ids = np.frombuffer(b"".join(own), np.int32)[np.arange(ends[-1]) + np.repeat(moved, counts)]
+            yield ids, ends[np.searchsorted(borders, at[1:])]
+
+    def _look_up(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of each part; those of short parts are remembered until there are too many."""
+        own = list(map(self.known.get, parts))
+        new = [i for i, ids in enumerate(own) if ids is None]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+        for i, ids in zip(new, self.encode_parts([parts[i] for i in new])):
+            own[i] = ids
+            if len(parts[i]) <= 64 and len(self.known) < REMEMBERED:
+                self.known[parts[i]] = ids
+        return own
+
+
+def _borders(data: np.ndarray, at: np.ndarray, uncut: np.ndarray) -> np.ndarray:
+    """Where parts start, and the end of the last one."""
+    border = np.zeros(len(data) + 1, bool)
+    if len(data) > 2:
+        kind = _KINDS[data]
+        # second bytes of Latin letters with accents; those that also end a multiplication or division sign are left out
+        kind[1:][(kind[:-1] == _ACCENTED) & (data[1:] != 0x97) & (data[1:] != 0xB7)] = _LETTER
+        solid = (kind == _SIGN) | (kind == _LETTER)
+        border[1:-1] = (kind[:-1] == _LETTER) & (kind[1:] <= _SIGN)
+        border[1:-2] |= (data[1:-1] == 32) & solid[:-2] & (solid[2:] | (kind[2:] == _ACCENTED))
+    for i in np.flatnonzero(uncut):
+        border[at[i]:at[i + 1]] = False
+    border[at] = True
+    return np.flatnonzero(border)
 
 
 _PIECES = regex.compile(PIECES)
-_WIDE_SPACE = re.compile(r" \s|\s ")
+_RUN_BYTES = 1 << 22
+_SIGN, _LETTER, _ACCENTED = 1, 2, 3
+#: Bytes by kind: ASCII white space and control characters are 0, first bytes of U+00C0 to U+023F 3, other non-ASCII bytes 4.
+_KINDS = np.array([_ACCENTED if 0xC3 <= b <= 0xC8 else 4 if b > 127 else _LETTER if chr(b).isalpha() else int(32 < b < 127) for b in range(256)], np.uint8)
 
 
 class _Vocabulary:
@@ -158,10 +185,11 @@ class _Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
 
-    def encoder(self) -> PieceWise:
+    def encoder(self) -> PartWise:
         if "_encoder" not in self.__dict__:
             pairs = BytePairs(self.ranks)
-            self._encoder = PieceWise(lambda piece: array("i", pairs.encode_piece(piece.encode())).tobytes())
+            ids = lambda part: chain.from_iterable(pairs.encode_piece(piece.encode()) for piece in _PIECES.findall(part.decode()))
+            self._encoder = PartWise(lambda parts: [array("i", ids(part)).tobytes() for part in parts])
         return self._encoder
 
     def tokens(self) -> pa.Array:
@@ -191,8 +219,7 @@ class ByteLevelTokenizer:
         held = self._held
 
         def encoded(texts: pa.Array) -> pa.Array:
-            encoder = held.value.encoder()
-            return packed_lists(encoder.encode(t.as_py() or "") for t in texts)
+            return packed_lists(held.value.encoder().encode(texts))
 
         # Spark repeats a deterministic function inside each one that takes its result, such as decode.
         return F.arrow_udf(encoded, "array<int>").asNondeterministic()(text)
@@ -215,10 +242,11 @@ class ByteLevelTokenizer:
         return F.arrow_udf(decoded, "binary")(ids)
 
 
-def packed_lists(packed: Iterable[bytes]) -> pa.Array:
-    """An Arrow list array from packed 32-bit integers, which are held once."""
-    values, ends = bytearray(), [0]
-    for own in packed:
-        values += own
-        ends.append(len(values) // 4)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(values)]))
+def packed_lists(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """An Arrow list array from runs of 32-bit integers and the ends of the lists in them; the integers are held once."""
+    values, ends = bytearray(), [np.zeros(1, np.int64)]
+    for own, own_ends in runs:
+        ends.append(own_ends + len(values) // 4)
+        values += own.data
+    ends = np.concatenate(ends)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(values)]))

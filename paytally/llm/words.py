@@ -74,7 +74,8 @@ class WordRuns:
     data: np.ndarray
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and where each text starts and the last one ends."""
     if texts.null_count:
         texts = pc.fill_null(texts, "")
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
@@ -93,7 +94,7 @@ def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Itera
             continue
         if piece.null_count:
             piece = pc.fill_null(piece, "")
-        _, at = _bytes_of(piece)
+        _, at = bytes_of(piece)
         start = 0
         while start < len(piece):
             stop = max(start + 1, int(np.searchsorted(at, at[start] + limit, side="right")) - 1)
@@ -104,7 +105,7 @@ def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Itera
 
 def word_runs(texts: pa.Array, table: np.ndarray) -> WordRuns:
     """Find and hash every word of ``texts`` (null: no words); words never span two texts."""
-    raw, at = _bytes_of(texts)
+    raw, at = bytes_of(texts)
     data = table[raw]
     n = len(data)
     if n == 0:

@@ -174,6 +174,38 @@ def test_coded_blocks_round_trip_and_damage_shows():
         token_files.decode_blocks([damaged])
 
 
+def test_frequent_ids_take_few_bits():
+    common = np.arange(30_000, 60_000, 500)
+    ids = common[np.random.default_rng(7).integers(len(common), size=100_000)]
+    coded = token_files.encode_blocks([ids])
+    assert len(coded[0]) < 1.1 * len(ids) and np.array_equal(token_files.decode_blocks(coded)[0], ids)
+    with pytest.raises(ValueError, match="65536"):
+        token_files.encode_blocks([np.array([65_536])])
+
+
+def test_texts_in_parts_get_the_ids_of_whole_texts():
+    signs = ["a", "Zb", "don't", "é", "ß", "×", "÷", "ė", "中", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\u2003", "\x85", "\u0301", "7", "'s", ",", "\x00", "\x1c", "_", "😀"]
+    own = random.Random(7)
+    strings = [None, "", *("".join(own.choices(signs, k=own.randint(1, 12))) for _ in range(5_000)), "x <|endoftext|> y", "<|endoftext|>"]
+    with open(queries.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as definition:
+        text = definition.read()
+    ranks = byte_pairs.read_ranks(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    whole, plain = Tokenizer.from_str(text), tiktoken.Encoding("own", pat_str=byte_pairs.PIECES, mergeable_ranks=ranks, special_tokens={})
+    given = pa.array(["cut off", *strings])[1:]
+    for encoder, expected in ((token_files._Encoder(text), lambda t: whole.encode(t, add_special_tokens=False).ids),
+                              (byte_pairs._Vocabulary(ranks).encoder(), plain.encode_ordinary)):
+        assert byte_pairs.packed_lists(encoder.encode(given)).to_pylist() == [expected(t or "") for t in strings]
+
+
+def test_each_different_part_is_encoded_once():
+    seen = []
+    encoder = byte_pairs.PartWise(lambda parts: seen.extend(parts) or [b"\1\0\0\0"] * len(parts))
+    for _ in range(2):
+        (ids, ends), = encoder.encode(pa.array(["to be, or not to be", "", " to be"]))
+        assert len(ids) == 9 and ends.tolist() == [7, 7, 9]
+    assert sorted(seen) == [b" be", b" not", b" or", b" to", b",", b"to"]
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), (1 + F.col("id") % 97).alias("size"), F.when(F.col("id") % 3 > 0, 7).alias("kind"))
     found = sharding.with_slots(sharding.kd_shards(rows, "size", [F.col("kind"), F.col("size")], F.xxhash64("doc_id"), 11), "doc_id").collect()
